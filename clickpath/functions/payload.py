@@ -48,9 +48,10 @@ def parsed(c: Column) -> Column:
 
 def extracted_ids(event_type: Column, payload: Column) -> list[Column]:
     """``campaignId``/``channelId`` on exact ``app_open`` rows, ``purchaseId`` on exact ``purchase`` rows."""
-    j = parsed(payload)
     is_open = event_type == F.lit(APP_OPEN)
     is_purchase = event_type == F.lit(PURCHASE)
+    # Only opens and purchases can yield ids, so only their payloads are parsed.
+    j = parsed(F.when(is_open | is_purchase, payload))
     return [
         F.when(is_open, j[CAMPAIGN_KEY]).alias("campaignId"),
         F.when(is_open, j[CHANNEL_KEY]).alias("channelId"),

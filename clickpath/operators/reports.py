@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions.money import exact_sum, exact_sum_where, to_double
+from clickpath.functions.timeutil import utc_date
 from clickpath.operators.clicks import filter_confirmed
 
 # Report sizes of the marketing job.
@@ -88,7 +89,7 @@ def campaign_channel_revenue(facts: DataFrame) -> DataFrame:
 
 def daily_revenue_exact(facts: DataFrame) -> DataFrame:
     conf = filter_confirmed(facts).where(F.col("purchaseTime").isNotNull())
-    return conf.groupBy(F.to_date("purchaseTime").alias("day"), "campaignId").agg(
+    return conf.groupBy(utc_date(F.col("purchaseTime")).alias("day"), "campaignId").agg(
         exact_sum(F.col("billingCost")).alias("revenue"), F.count(F.lit(1)).alias("purchases")
     )
 
@@ -136,3 +137,33 @@ def campaign_revenue_share(facts: DataFrame) -> DataFrame:
         F.col("revenue").cast("double") / F.col("_total").cast("double"),
     )
     return per.select("campaignId", "channelId", to_double(F.col("revenue")).alias("revenue"), share.alias("share"))
+
+
+def approx_cost_quantiles_per_campaign(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Exact count and approximate median / 90th percentile of confirmed costs per campaign.
+
+    ``percentile_approx`` keeps a bounded quantile sketch per group (rank
+    error at most ``n / accuracy``), merged across partitions.
+    """
+    f = filter_confirmed(facts).where(F.col("billingCost").isNotNull())
+    q = F.percentile_approx("billingCost", [0.5, 0.9], accuracy)
+    out = f.groupBy("campaignId").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return out.select("campaignId", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def approx_distinct_sessions_per_channel(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct attributed sessions per campaign and channel."""
+    return facts.groupBy("campaignId", "channelId").agg(
+        F.approx_count_distinct("sessionId", rsd).cast("double").alias("sessions_est")
+    )
+
+
+def attribution_strategy_diff(interval: DataFrame, sequence: DataFrame) -> DataFrame:
+    """Attribution tuples whose multiplicity differs between the interval and the stack rule."""
+    keys = ["purchaseId", "sessionId", "campaignId", "channelId"]
+    both = interval.select(*keys, F.lit(1).alias("_i")).unionByName(sequence.select(*keys, F.lit(0).alias("_i")))
+    both = both.where(F.col("purchaseId").isNotNull())
+    out = both.groupBy(*keys).agg(
+        F.sum("_i").cast("long").alias("interval_rows"), F.sum(1 - F.col("_i")).cast("long").alias("sequence_rows")
+    )
+    return out.where(F.col("interval_rows") != F.col("sequence_rows"))

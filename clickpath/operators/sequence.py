@@ -32,6 +32,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpath.functions.lineage import cut_lineage
 from clickpath.operators import timeline as T
 from clickpath.operators.clicks import sessionizable
 from clickpath.schemas import APP_CLOSE, APP_OPEN, PURCHASE, TIMELINE_TYPES
@@ -100,6 +101,7 @@ def attribute_sequence(clicks: DataFrame, collapse_ties: bool = False) -> DataFr
         ],
         totals=["seg"],
     )
+    ev = cut_lineage(ev)
 
     pids = ev.where(F.col("_k") == "P").select(
         T.USER, T.TIME, "seg", "pos", "eventId", "purchaseId", F.col("V").alias("Vp")

@@ -57,6 +57,11 @@ def _combine(op: str, a: Column, b: Column) -> Column:
     return F.greatest(a, b)
 
 
+def hour_bucket(ts: Column) -> Column:
+    """Whole UTC hours since the epoch; independent of the session time zone."""
+    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("long")
+
+
 def _before(key: Sequence[str], order: Sequence[Column | str]) -> Window:
     return Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -65,12 +70,13 @@ def seconds_prefix(seconds: DataFrame, counts: Sequence[str], key: str = USER, t
     """For a table with one row per ``(key, time)``, add ``<c>_before``: the sum of ``c`` over earlier times.
 
     Two bounded windows (instants within an hour, hours within a user) replace
-    one window over the whole user.
+    one window over the whole user.  The hour totals are aggregated from the
+    hour-partitioned window output, so they need no extra exchange.
     """
-    s = seconds.withColumn(_HOUR, F.date_trunc("hour", F.col(time)))
+    s = seconds.withColumn(_HOUR, hour_bucket(F.col(time)))
     w_in = _before([key, _HOUR], [time])
     local = s.select("*", *[F.sum(c).over(w_in).alias(f"_lb_{c}") for c in counts])
-    hours = s.groupBy(key, _HOUR).agg(*[F.sum(c).alias(f"_ht_{c}") for c in counts])
+    hours = local.groupBy(key, _HOUR).agg(*[F.sum(c).alias(f"_ht_{c}") for c in counts])
     w_h = _before([key], [_HOUR])
     hours = hours.select(key, _HOUR, *[F.sum(f"_ht_{c}").over(w_h).alias(f"_ho_{c}") for c in counts])
     out = local.join(hours, [key, _HOUR])
@@ -97,12 +103,17 @@ def running(
     vals = df.select("*", *[s.value.alias(f"_v_{s.name}") for s in scans])
     w_i = Window.partitionBy(key, time).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     w_e = Window.partitionBy(key, time).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    w_t = Window.partitionBy(key, time).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
     local = vals.select(
         "*",
         *[_AGG[s.op](f"_v_{s.name}").over(w_i if s.inclusive else w_e).alias(f"_l_{s.name}") for s in scans],
+        *[_AGG[s.op](f"_v_{s.name}").over(w_t).alias(f"_t_{s.name}") for s in scans],
     )
-    sec = vals.groupBy(key, time).agg(*[_AGG[s.op](f"_v_{s.name}").alias(f"_s_{s.name}") for s in scans])
-    sec = sec.withColumn(_HOUR, F.date_trunc("hour", F.col(time)))
+    # Per-instant totals, taken from the (key, time)-partitioned window output.
+    sec = local.groupBy(key, time).agg(*[F.first(f"_t_{s.name}").alias(f"_s_{s.name}") for s in scans])
+    sec = sec.withColumn(_HOUR, hour_bucket(F.col(time)))
     w_s = _before([key, _HOUR], [time])
     sec = sec.select(
         key, time, _HOUR,

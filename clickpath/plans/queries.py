@@ -11,10 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.operators import attribution as A
 from clickpath.operators import clicks as C
+from clickpath.operators import quality as QL
 from clickpath.operators import reports as R
 from clickpath.operators import sequence as Q
+from clickpath.operators import session_metrics as SM
 from clickpath.operators import sessions as S
+from clickpath.plans import job as JOB
+from clickpath.plans import sql_reports as SQL
+from clickpath.sources import csv_files as CSV
 from clickpath.sources.tables import read_table
+from clickpath.streaming import incremental as INC
 
 
 def app_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +134,159 @@ def confirmation_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.campaign_revenue_share(facts(spark, data_dir))
+
+
+def top_campaigns_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top campaigns after dropping repeated event deliveries and repeated ledger rows."""
+    events = QL.dedup_events(app_events(spark, data_dir))
+    clean_ledger = ledger(spark, data_dir).distinct()
+    return R.top_campaigns(A.attributed_purchases(C.prepare_clicks(events), clean_ledger))
+
+
+def approx_cost_quantiles_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.approx_cost_quantiles_per_campaign(facts(spark, data_dir))
+
+
+def approx_distinct_sessions_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.approx_distinct_sessions_per_channel(facts(spark, data_dir))
+
+
+def approx_distinct_users_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SM.approx_distinct_users_per_campaign(prepared(spark, data_dir))
+
+
+def attribution_strategy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = prepared(spark, data_dir)
+    return R.attribution_strategy_diff(S.attribute_interval(c), Q.attribute_sequence(c))
+
+
+# --- sessions --------------------------------------------------------------
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SM.session_summary(prepared(spark, data_dir))
+
+
+def sessions_without_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SM.sessions_without_purchase(prepared(spark, data_dir))
+
+
+def campaign_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SM.campaign_conversion(prepared(spark, data_dir))
+
+
+def session_duration_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SM.session_duration_by_campaign(prepared(spark, data_dir))
+
+
+def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SM.time_to_purchase(prepared(spark, data_dir))
+
+
+def marker_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SM.marker_anomalies(prepared(spark, data_dir))
+
+
+def user_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SM.user_timelines(prepared(spark, data_dir))
+
+
+def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = prepared(spark, data_dir)
+    return SM.channel_summary(c, A.attributed_purchases(c, ledger(spark, data_dir)))
+
+
+def user_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SM.user_revenue_summary(prepared(spark, data_dir), ledger(spark, data_dir))
+
+
+# --- data quality ----------------------------------------------------------
+
+def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QL.dedup_events(app_events(spark, data_dir))
+
+
+def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QL.duplicate_event_ids(app_events(spark, data_dir))
+
+
+def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QL.quarantine_events(app_events(spark, data_dir))
+
+
+def ledger_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QL.ledger_quality(ledger(spark, data_dir))
+
+
+def ledger_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QL.ledger_conflicts(ledger(spark, data_dir))
+
+
+def payload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QL.payload_quality(app_events(spark, data_dir))
+
+
+def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QL.daily_event_counts(app_events(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QL.late_arrivals(app_events(spark, data_dir))
+
+
+def user_activity_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QL.user_activity_skew(app_events(spark, data_dir))
+
+
+def orphan_purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QL.orphan_purchase_events(prepared(spark, data_dir), ledger(spark, data_dir))
+
+
+def unattributed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = prepared(spark, data_dir)
+    return QL.unattributed_purchases(c, ledger(spark, data_dir), S.attribute_interval(c))
+
+
+def purchase_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QL.purchase_fanout(S.attribute_interval(prepared(spark, data_dir)))
+
+
+# --- SQL form, CSV reports and exports -------------------------------------
+
+def sql_top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SQL.sql_top_campaigns(facts(spark, data_dir))
+
+
+def sql_top_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SQL.sql_top_channel(facts(spark, data_dir))
+
+
+def marketing_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: str = "overwrite") -> DataFrame:
+    """The marketing job over the event log and ledger tables; returns both report folders read back."""
+    out = out_dir or JOB.run_folder(spark, "marketing-reports")
+    camp, chan = f"{out}/top_campaigns", f"{out}/top_channel"
+    JOB.write_reports(facts(spark, data_dir), camp, chan, mode)
+    return JOB.read_reports(spark, camp, chan)
+
+
+def write_report_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: str = "overwrite") -> DataFrame:
+    """Top campaigns written as a CSV folder to a fresh location and read back."""
+    path = out_dir or JOB.run_folder(spark, "top-campaigns-csv")
+    CSV.write_report_csv(R.top_campaigns(facts(spark, data_dir)), path, mode)
+    return CSV.read_report_csv(spark, path, JOB.TOP_CAMPAIGNS_REPORT)
+
+
+def export_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CSV.export_schema_check(read_table(spark, data_dir, "export_files"))
+
+
+def csv_facts(spark: SparkSession, clickstream_path: str, purchases_path: str, strategy: A.Strategy) -> DataFrame:
+    """The fact table built from exported click and ledger CSV folders."""
+    clicks = CSV.read_clickstream_csv(spark, clickstream_path)
+    led = CSV.read_purchases_csv(spark, purchases_path)
+    return A.attributed_purchases(clicks, led, strategy)
+
+
+def incremental_attribution_merge(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The fact table maintained from daily arrival batches merged by user (see ``streaming.incremental``)."""
+    root = state_dir or JOB.run_folder(spark, "incremental-merge")
+    return INC.incremental_attribution_merge(app_events(spark, data_dir), ledger(spark, data_dir), root)
