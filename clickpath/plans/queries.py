@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.operators import attribution as A
 from clickpath.operators import clicks as C
+from clickpath.operators import propensity as PR
 from clickpath.operators import quality as QL
 from clickpath.operators import reports as R
 from clickpath.operators import sequence as Q
@@ -290,3 +291,8 @@ def incremental_attribution_merge(spark: SparkSession, data_dir: str, state_dir:
     """The fact table maintained from daily arrival batches merged by user (see ``streaming.incremental``)."""
     root = state_dir or JOB.run_folder(spark, "incremental-merge")
     return INC.incremental_attribution_merge(app_events(spark, data_dir), ledger(spark, data_dir), root)
+
+
+def confirmation_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out purchase ids scored with the probability of confirmation."""
+    return PR.confirmation_propensity(prepared(spark, data_dir), ledger(spark, data_dir))
