@@ -53,3 +53,30 @@ def purchase_events(df: DataFrame) -> DataFrame:
 def filter_confirmed(df: DataFrame) -> DataFrame:
     """Rows whose ``isConfirmed`` is true; false and NULL are dropped."""
     return df.where(F.col("isConfirmed"))
+
+
+# Reference SQL (DuckDB) for the prepared clicks, as a CTE named ``clicks`` over
+# the ``app_events`` table.  Other reference queries start from it.
+PREPARED_CLICKS_SQL = r"""
+WITH trimmed AS (
+  SELECT *, trim(attributes, ' ' || chr(9) || chr(10) || chr(13)) AS _t FROM app_events
+), repaired AS (
+  SELECT userId, eventId, eventTime, eventType, receivedAt,
+         CASE WHEN attributes IS NULL THEN NULL
+              WHEN _t LIKE '{{%}}' THEN substr(_t, 2, length(_t) - 2)
+              ELSE attributes END AS attributes
+  FROM trimmed
+), parsed AS (
+  SELECT *, CASE WHEN eventType IN ('app_open', 'purchase') AND json_valid(attributes)
+                 THEN CASE WHEN json_type(attributes::JSON) = 'OBJECT' THEN attributes::JSON END END AS _j
+  FROM repaired
+), clicks AS (
+  SELECT userId, eventId, eventTime, eventType, attributes, receivedAt,
+         CASE WHEN eventType = 'app_open' THEN json_extract_string(_j, '$.campaign_id') END AS campaignId,
+         CASE WHEN eventType = 'app_open' THEN json_extract_string(_j, '$.channel_id') END AS channelId,
+         CASE WHEN eventType = 'purchase' THEN json_extract_string(_j, '$.purchase_id') END AS purchaseId
+  FROM parsed
+)"""
+
+PREPARE_CLICKS_SQL = PREPARED_CLICKS_SQL + """
+SELECT userId, eventId, eventTime, eventType, attributes, campaignId, channelId, purchaseId FROM clicks"""

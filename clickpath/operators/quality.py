@@ -190,3 +190,50 @@ def purchase_fanout(attributions: DataFrame) -> DataFrame:
         F.count_distinct("campaignId").alias("campaigns"),
     )
     return out.where(F.col("sessions") >= 2)
+
+
+# Reference SQL (DuckDB) for the table-level checks.
+DEDUP_EVENTS_SQL = """
+SELECT userId, eventId, eventTime, eventType, attributes, MIN(receivedAt) AS receivedAt
+FROM app_events GROUP BY userId, eventId, eventTime, eventType, attributes"""
+
+DUPLICATE_EVENT_IDS_SQL = """
+SELECT eventId, CAST(SUM(n) AS BIGINT) AS "rows", CAST(COUNT(*) AS BIGINT) AS versions, COUNT(*) > 1 AS conflict
+FROM (SELECT eventId, userId, eventTime, eventType, attributes, COUNT(*) AS n
+      FROM app_events WHERE eventId IS NOT NULL GROUP BY ALL) v
+GROUP BY eventId HAVING SUM(n) >= 2"""
+
+LEDGER_CONFLICTS_SQL = """
+SELECT purchaseId, CAST(SUM(n) AS BIGINT) AS "rows", CAST(COUNT(*) AS BIGINT) AS versions,
+       MIN(billingCost) AS min_cost, MAX(billingCost) AS max_cost,
+       COALESCE(BOOL_OR(isConfirmed = TRUE), FALSE) AS any_confirmed,
+       COALESCE(BOOL_OR(isConfirmed = FALSE), FALSE) AS any_unconfirmed
+FROM (SELECT purchaseId, purchaseTime, billingCost, isConfirmed, COUNT(*) AS n FROM purchase_ledger GROUP BY ALL) v
+GROUP BY purchaseId HAVING COUNT(*) >= 2"""
+
+DAILY_EVENT_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', eventTime) AS DATE) AS day, eventType,
+       CAST(COUNT(*) AS BIGINT) AS events, CAST(COUNT(DISTINCT userId) AS BIGINT) AS users
+FROM app_events WHERE eventTime IS NOT NULL GROUP BY ALL"""
+
+LATE_ARRIVALS_SQL = """
+SELECT day, CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(COUNT(*) FILTER (WHERE lag > 3600000000) AS BIGINT) AS late_1h,
+       CAST(COUNT(*) FILTER (WHERE lag > 86400000000) AS BIGINT) AS late_1d,
+       CAST(COUNT(*) FILTER (WHERE lag < 0) AS BIGINT) AS early,
+       CAST(FLOOR(MAX(lag) / 1000000) AS BIGINT) AS max_lag_s
+FROM (SELECT CAST(timezone('UTC', eventTime) AS DATE) AS day, epoch_us(receivedAt) - epoch_us(eventTime) AS lag
+      FROM app_events WHERE eventTime IS NOT NULL) t
+GROUP BY day"""
+
+LEDGER_QUALITY_SQL = """
+WITH v AS (SELECT purchaseId, purchaseTime, billingCost, isConfirmed, COUNT(*) AS n FROM purchase_ledger GROUP BY ALL),
+ids AS (SELECT purchaseId, SUM(n) AS r, COUNT(*) AS versions FROM v GROUP BY purchaseId)
+SELECT (SELECT CAST(COUNT(*) AS BIGINT) FROM purchase_ledger) AS "rows",
+       (SELECT CAST(COUNT(purchaseId) AS BIGINT) FROM ids) AS distinct_ids,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM ids WHERE r >= 2) AS repeated_ids,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM ids WHERE versions >= 2) AS conflicting_ids,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM purchase_ledger WHERE purchaseTime IS NULL) AS null_time,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM purchase_ledger WHERE billingCost IS NULL) AS null_cost,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM purchase_ledger WHERE isConfirmed IS NULL) AS null_flag,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM purchase_ledger WHERE billingCost = 0) AS zero_cost"""

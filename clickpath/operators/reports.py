@@ -167,3 +167,44 @@ def attribution_strategy_diff(interval: DataFrame, sequence: DataFrame) -> DataF
         F.sum("_i").cast("long").alias("interval_rows"), F.sum(1 - F.col("_i")).cast("long").alias("sequence_rows")
     )
     return out.where(F.col("interval_rows") != F.col("sequence_rows"))
+
+
+# Reference SQL (DuckDB) for the reports over the interval fact table.
+def _facts_sql(body: str) -> str:
+    from clickpath.operators.clicks import PREPARED_CLICKS_SQL
+    from clickpath.operators.sessions import INTERVAL_FACTS_SQL_CTE
+
+    return PREPARED_CLICKS_SQL + INTERVAL_FACTS_SQL_CTE + body
+
+
+_REVENUE_CTE = """, revenue AS (
+  SELECT campaignId, SUM(CAST(billingCost AS DECIMAL(28, 4))) AS revenue, COUNT(*) AS purchases
+  FROM facts WHERE isConfirmed GROUP BY campaignId
+)"""
+
+CAMPAIGN_REVENUE_SQL = _facts_sql(_REVENUE_CTE + """
+SELECT campaignId, CAST(revenue AS DOUBLE) AS revenue, CAST(purchases AS BIGINT) AS purchases FROM revenue""")
+
+TOP_CAMPAIGNS_SQL = _facts_sql(_REVENUE_CTE + """
+SELECT campaignId, revenue, rate FROM (
+  SELECT campaignId, CAST(revenue AS DOUBLE) AS revenue,
+         CAST(RANK() OVER (ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS rate
+  FROM revenue) ranked
+WHERE rate <= 10""")
+
+CHANNEL_COUNTS_SQL = _facts_sql("""
+SELECT campaignId, channelId, CAST(COUNT(sessionId) AS BIGINT) AS sessions FROM facts GROUP BY campaignId, channelId""")
+
+TOP_CHANNEL_PER_CAMPAIGN_SQL = _facts_sql("""
+SELECT channelId, campaignId, channelRate FROM (
+  SELECT channelId, campaignId,
+         CAST(ROW_NUMBER() OVER (PARTITION BY campaignId ORDER BY COUNT(sessionId) DESC, channelId ASC NULLS LAST)
+              AS INTEGER) AS channelRate
+  FROM facts GROUP BY campaignId, channelId) ranked
+WHERE channelRate = 1""")
+
+CAMPAIGN_CHANNEL_REVENUE_SQL = _facts_sql("""
+SELECT campaignId, channelId, CAST(COUNT(*) AS BIGINT) AS "rows",
+       CAST(COUNT(*) FILTER (WHERE isConfirmed) AS BIGINT) AS confirmed_rows,
+       CAST(SUM(CAST(billingCost AS DECIMAL(28, 4))) FILTER (WHERE isConfirmed) AS DOUBLE) AS confirmed_revenue
+FROM facts GROUP BY campaignId, channelId""")

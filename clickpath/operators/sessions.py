@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath.operators import timeline as T
-from clickpath.operators.clicks import markers, purchase_events, sessionizable
+from clickpath.operators.clicks import PREPARED_CLICKS_SQL, markers, purchase_events, sessionizable
 from clickpath.schemas import APP_OPEN, TIMELINE_TYPES
 
 MARKER_COLUMNS = ["userId", "eventId", "eventTime", "eventType", "campaignId", "channelId", "num", "nextTime"]
@@ -102,3 +102,55 @@ def interval_matches(clicks: DataFrame) -> DataFrame:
 def attribute_interval(clicks: DataFrame) -> DataFrame:
     """Interval attribution: ``purchaseId, sessionId, campaignId, channelId`` per matching pair."""
     return interval_matches(clicks).select("purchaseId", "sessionId", "campaignId", "channelId")
+
+
+# Reference SQL (DuckDB): markers numbered with one window per user, the plain
+# formulation of what the bounded scans above compute.
+_MARKERS_SQL_CTE = """, markers AS (
+  SELECT * FROM clicks
+  WHERE userId IS NOT NULL AND eventTime IS NOT NULL AND eventType IN ('app_open', 'app_close')
+), marker_instants AS (
+  SELECT userId, eventTime,
+         COALESCE(SUM(n) OVER (PARTITION BY userId ORDER BY eventTime
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM (SELECT userId, eventTime, COUNT(*) AS n FROM markers GROUP BY userId, eventTime) per_instant
+), numbered AS (
+  SELECT m.userId, m.eventId, m.eventTime, m.eventType, m.campaignId, m.channelId,
+         CAST(i.before + ROW_NUMBER() OVER (
+           PARTITION BY m.userId, m.eventTime
+           ORDER BY CASE WHEN i.before % 2 = 1 THEN (CASE WHEN m.eventType = 'app_close' THEN 1 ELSE 2 END)
+                         ELSE (CASE WHEN m.eventType = 'app_open' THEN 0 ELSE 2 END) END,
+                    m.eventId ASC NULLS LAST, m.campaignId ASC NULLS LAST, m.channelId ASC NULLS LAST,
+                    m.attributes ASC NULLS LAST) AS INTEGER) AS num
+  FROM markers m JOIN marker_instants i ON m.userId = i.userId AND m.eventTime = i.eventTime
+), session_markers AS (
+  SELECT *, CASE WHEN eventType = 'app_open' THEN LEAD(eventTime) OVER (PARTITION BY userId ORDER BY num) END AS nextTime
+  FROM numbered
+), sessions AS (
+  SELECT userId, eventId AS sessionId, campaignId, channelId, eventTime AS "start", nextTime AS "end"
+  FROM session_markers
+  WHERE eventType = 'app_open' AND num % 2 = 1 AND eventId IS NOT NULL
+), interval_matches AS (
+  SELECT p.userId, p.eventId, p.eventTime, p.purchaseId, s.sessionId, s.campaignId, s.channelId, s."start", s."end"
+  FROM clicks p JOIN sessions s
+    ON p.userId = s.userId AND s."end" IS NOT NULL AND p.eventTime BETWEEN s."start" AND s."end"
+  WHERE p.eventType = 'purchase' AND p.eventTime IS NOT NULL
+)"""
+
+SESSION_MARKERS_SQL = PREPARED_CLICKS_SQL + _MARKERS_SQL_CTE + """
+SELECT userId, eventId, eventTime, eventType, campaignId, channelId, num, nextTime FROM session_markers"""
+
+BUILD_SESSIONS_SQL = PREPARED_CLICKS_SQL + _MARKERS_SQL_CTE + """
+SELECT userId, sessionId, campaignId, channelId, "start", "end" FROM sessions"""
+
+ATTRIBUTE_INTERVAL_SQL = PREPARED_CLICKS_SQL + _MARKERS_SQL_CTE + """
+SELECT purchaseId, sessionId, campaignId, channelId FROM interval_matches"""
+
+# Interval fact table: ledger rows joined to interval attributions on purchase id.
+INTERVAL_FACTS_SQL_CTE = _MARKERS_SQL_CTE + """, facts AS (
+  SELECT l.purchaseId, l.purchaseTime, l.billingCost, l.isConfirmed, a.sessionId, a.campaignId, a.channelId
+  FROM purchase_ledger l JOIN interval_matches a ON l.purchaseId = a.purchaseId
+)"""
+
+ATTRIBUTED_PURCHASES_INTERVAL_SQL = PREPARED_CLICKS_SQL + INTERVAL_FACTS_SQL_CTE + """
+SELECT * FROM facts"""
