@@ -81,23 +81,33 @@ def ledger_conflicts(ledger: DataFrame) -> DataFrame:
 
 
 def ledger_quality(ledger: DataFrame) -> DataFrame:
-    """One-row summary of ledger defects."""
-    per_id = ledger_versions(ledger).agg(
-        F.count("purchaseId").alias("distinct_ids"),
-        F.count(F.when(F.col("rows") >= 2, 1)).alias("repeated_ids"),
-        F.count(F.when(F.col("versions") >= 2, 1)).alias("conflicting_ids"),
-    )
-    per_row = ledger.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("purchaseTime").isNull(), 1)).alias("null_time"),
-        F.count(F.when(F.col("billingCost").isNull(), 1)).alias("null_cost"),
-        F.count(F.when(F.col("isConfirmed").isNull(), 1)).alias("null_flag"),
-        F.count(F.when(F.col("billingCost") == 0, 1)).alias("zero_cost"),
+    """One-row summary of ledger defects.
+
+    Row-level counts are carried through the per-version and per-id
+    aggregates as weighted sums, so the whole summary is one aggregation chain.
+    """
+    v = ledger.groupBy("purchaseId", *LEDGER_VERSION).agg(F.count(F.lit(1)).alias("_n"))
+
+    def weighted(cond: F.Column) -> F.Column:
+        return F.sum(F.when(cond, F.col("_n")).otherwise(F.lit(0)))
+
+    per_id = v.groupBy("purchaseId").agg(
+        F.sum("_n").alias("_rows"),
+        F.count(F.lit(1)).alias("_versions"),
+        weighted(F.col("purchaseTime").isNull()).alias("_null_time"),
+        weighted(F.col("billingCost").isNull()).alias("_null_cost"),
+        weighted(F.col("isConfirmed").isNull()).alias("_null_flag"),
+        weighted(F.col("billingCost") == 0).alias("_zero_cost"),
     )
-    # Both sides are single global aggregates (one row each).
-    out = per_row.withColumn("_k", F.lit(1)).join(per_id.withColumn("_k", F.lit(1)), "_k")
-    return out.select(
-        "rows", "distinct_ids", "repeated_ids", "conflicting_ids", "null_time", "null_cost", "null_flag", "zero_cost"
+    return per_id.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
+        F.count("purchaseId").alias("distinct_ids"),
+        F.count(F.when(F.col("_rows") >= 2, 1)).alias("repeated_ids"),
+        F.count(F.when(F.col("_versions") >= 2, 1)).alias("conflicting_ids"),
+        F.coalesce(F.sum("_null_time"), F.lit(0)).cast("long").alias("null_time"),
+        F.coalesce(F.sum("_null_cost"), F.lit(0)).cast("long").alias("null_cost"),
+        F.coalesce(F.sum("_null_flag"), F.lit(0)).cast("long").alias("null_flag"),
+        F.coalesce(F.sum("_zero_cost"), F.lit(0)).cast("long").alias("zero_cost"),
     )
 
 
@@ -149,14 +159,10 @@ def late_arrivals(events: DataFrame) -> DataFrame:
 def user_activity_skew(events: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` users with most rows (ties kept) and their share of all rows, NULL users included."""
     per_user = events.groupBy("userId").agg(F.count(F.lit(1)).alias("events"))
-    total = per_user.agg(F.sum("events").alias("_all"))
+    total = per_user.agg(F.sum("events")).scalar()
     w = Window.orderBy(F.col("events").desc())
     top = per_user.where(F.col("userId").isNotNull()).withColumn("rank", F.rank().over(w)).where(F.col("rank") <= n)
-    # ``total`` is one row and ``top`` at most a few dozen.
-    out = top.withColumn("_k", F.lit(1)).join(total.withColumn("_k", F.lit(1)), "_k")
-    return out.select(
-        "userId", "events", (F.col("events") / F.col("_all")).alias("share"), F.col("rank").cast("int")
-    )
+    return top.select("userId", "events", (F.col("events") / total).alias("share"), F.col("rank").cast("int"))
 
 
 def orphan_purchase_events(prepared: DataFrame, ledger: DataFrame) -> DataFrame:
