@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.lineage import cut_lineage
 from clickpath.operators import timeline as T
-from clickpath.operators.clicks import sessionizable
-from clickpath.schemas import APP_CLOSE, APP_OPEN, PURCHASE, TIMELINE_TYPES
+from clickpath.operators.sessions import timeline_events
+from clickpath.schemas import APP_CLOSE, APP_OPEN, PURCHASE
 
 OUTPUT = ["purchaseId", "sessionId", "campaignId", "channelId"]
 
@@ -46,8 +46,7 @@ def ordered_timeline(clicks: DataFrame, collapse_ties: bool = False) -> tuple[Da
     With ``collapse_ties`` only the first event of each ``(user, time)`` in tie
     order is kept, which is how a time-keyed sorted set treats ties.
     """
-    tl = sessionizable(clicks, TIMELINE_TYPES)
-    tl = T.with_marker_parity(tl)
+    tl = T.with_marker_parity(timeline_events(clicks))
     order = T.tie_order(F.col("_mk_before"))
     if collapse_ties:
         w = Window.partitionBy(T.USER, T.TIME).orderBy(*order)

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpath.functions.lineage import cut_lineage
 from clickpath.operators import timeline as T
 from clickpath.operators.clicks import PREPARED_CLICKS_SQL, markers, purchase_events, sessionizable
 from clickpath.schemas import APP_OPEN, TIMELINE_TYPES
@@ -28,6 +29,24 @@ MARKER_COLUMNS = ["userId", "eventId", "eventTime", "eventType", "campaignId", "
 SESSION_COLUMNS = ["userId", "sessionId", "campaignId", "channelId", "start", "end"]
 
 
+TIMELINE_COLUMNS = ["userId", "eventId", "eventTime", "eventType", "attributes", "campaignId", "channelId", "purchaseId"]
+
+
+def timeline_events(clicks: DataFrame) -> DataFrame:
+    """Opens, purchases and closes with a known user and time, materialized once.
+
+    Sessionization reads this set in several branches (instant counts, marker
+    numbering, the next-marker join, purchase lookups).  Writing it once keeps
+    the wide event log to a single scan and a single payload parse, and the
+    written copy keeps its ``(userId, eventTime)`` partitioning, so the
+    per-instant aggregations and joins that follow need no further exchange.
+    """
+    tl = sessionizable(clicks, TIMELINE_TYPES).select(*TIMELINE_COLUMNS)
+    # Hash-partitioned on the key of every first-level grouping; including the
+    # time spreads one heavy user over all partitions.
+    return cut_lineage(tl.repartition(T.USER, T.TIME))
+
+
 def marker_seconds(clicks: DataFrame) -> DataFrame:
     """One row per ``(userId, eventTime)`` holding a marker or a purchase event.
 
@@ -40,7 +59,10 @@ def marker_seconds(clicks: DataFrame) -> DataFrame:
 
 def numbered_markers(clicks: DataFrame, seconds: DataFrame | None = None) -> DataFrame:
     """Markers with ``num`` (1-based position among the user's markers) and ``nextTime`` on opens."""
-    sec = marker_seconds(clicks) if seconds is None else seconds
+    if seconds is None:
+        clicks = timeline_events(clicks)
+        seconds = marker_seconds(clicks)
+    sec = seconds
     mk = markers(clicks).join(sec.select(T.USER, T.TIME, "_mk_before"), [T.USER, T.TIME])
     w = Window.partitionBy(T.USER, T.TIME).orderBy(*T.tie_order(F.col("_mk_before")))
     mk = mk.withColumn("num", (F.col("_mk_before") + F.row_number().over(w)).cast("int"))
@@ -81,6 +103,7 @@ def interval_matches(clicks: DataFrame) -> DataFrame:
     Columns: the purchase event's ``userId, eventId, eventTime, purchaseId``,
     then the session's ``sessionId, campaignId, channelId, start, end``.
     """
+    clicks = timeline_events(clicks)
     sec = marker_seconds(clicks)
     sessions = sessions_with_num(clicks, sec)
     pe = purchase_events(clicks).join(sec.select(T.USER, T.TIME, "_mk_before", "_mk"), [T.USER, T.TIME])
@@ -120,8 +143,7 @@ _MARKERS_SQL_CTE = """, markers AS (
            PARTITION BY m.userId, m.eventTime
            ORDER BY CASE WHEN i.before % 2 = 1 THEN (CASE WHEN m.eventType = 'app_close' THEN 1 ELSE 2 END)
                          ELSE (CASE WHEN m.eventType = 'app_open' THEN 0 ELSE 2 END) END,
-                    m.eventId ASC NULLS LAST, m.campaignId ASC NULLS LAST, m.channelId ASC NULLS LAST,
-                    m.attributes ASC NULLS LAST) AS INTEGER) AS num
+                    m.eventId ASC NULLS LAST, m.attributes ASC NULLS LAST) AS INTEGER) AS num
   FROM markers m JOIN marker_instants i ON m.userId = i.userId AND m.eventTime = i.eventTime
 ), session_markers AS (
   SELECT *, CASE WHEN eventType = 'app_open' THEN LEAD(eventTime) OVER (PARTITION BY userId ORDER BY num) END AS nextTime

@@ -154,8 +154,8 @@ def tie_order(markers_before: Column) -> list[Column]:
     open), a purchase comes first, then a close, then an open; otherwise an open
     comes first, then a purchase, then a close.  This keeps both back-to-back
     sessions (close and next open in one second) and zero-length sessions
-    paired.  Then event id ascending, NULL last; the remaining columns only make
-    the order total.
+    paired.  Then event id ascending, NULL last; the payload text only makes
+    the order total (rows equal up to it are interchangeable).
     """
     et = F.col("eventType")
     odd = (markers_before % 2) == 1
@@ -165,9 +165,6 @@ def tie_order(markers_before: Column) -> list[Column]:
     return [
         rank.asc(),
         F.col("eventId").asc_nulls_last(),
-        F.col("purchaseId").asc_nulls_last(),
-        F.col("campaignId").asc_nulls_last(),
-        F.col("channelId").asc_nulls_last(),
         F.col("attributes").asc_nulls_last(),
     ]
 

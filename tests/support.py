@@ -69,8 +69,7 @@ def order_user(evs: list[dict]) -> list[dict]:
                 return {"purchase": 0, "app_close": 1}.get(et, 2)
             return {"app_open": 0, "purchase": 1}.get(et, 2)
 
-        grp.sort(key=lambda e: (rank(e), _nl(e["eventId"]), _nl(e.get("purchaseId")), _nl(e.get("campaignId")),
-                                _nl(e.get("channelId")), _nl(e.get("attributes"))))
+        grp.sort(key=lambda e: (rank(e), _nl(e["eventId"]), _nl(e.get("attributes"))))
         out.extend(grp)
         before += sum(1 for e in grp if e["eventType"] in ("app_open", "app_close"))
     return out
