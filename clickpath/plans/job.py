@@ -73,10 +73,13 @@ def read_reports(spark: SparkSession, top_campaigns_path: str, top_channel_path:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run's outputs under the session's checkpoint folder."""
-    base = spark.sparkContext.getCheckpointDir()
-    if base is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+    """A new, unique folder for one run's outputs.
+
+    It lies under the session's checkpoint folder, or under the SQL warehouse
+    folder when no checkpoint folder is set; both are shared locations on a
+    cluster.
+    """
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
     return os.path.join(base, "clickpath-runs", f"{name}-{uuid.uuid4().hex}")
 
 
