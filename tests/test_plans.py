@@ -21,11 +21,17 @@ def test_no_python_or_cartesian(spark, data_root, name):
         assert bad not in plan, f"{name} plan has {bad}"
 
 
-def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
-    df = Q.session_markers(spark, os.path.join(data_root, "sf0.001"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "receivedAt" not in plan.split("ReadSchema")[1].split("\n")[0]
-    assert "PushedFilters: [IsNotNull(userId), IsNotNull(eventTime)" in plan or "IsNotNull(userId)" in plan
+def test_timeline_scan_prunes_columns_and_pushes_filters(spark, data_root):
+    from clickpath.operators.clicks import sessionizable
+    from clickpath.operators.sessions import TIMELINE_COLUMNS
+    from clickpath.schemas import TIMELINE_TYPES
+
+    df = sessionizable(Q.prepared(spark, os.path.join(data_root, "sf0.001")), TIMELINE_TYPES).select(*TIMELINE_COLUMNS)
+    plan = _plan(df)
+    read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
+    assert "receivedAt" not in read_schema
+    pushed = plan.split("PushedFilters:")[1].split("\n")[0]
+    assert "IsNotNull(userId)" in pushed and "IsNotNull(eventTime)" in pushed and "eventType" in pushed
 
 
 def test_interval_join_is_an_equi_join_on_user_and_marker_number(spark, data_root):
