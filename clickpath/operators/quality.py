@@ -243,3 +243,72 @@ SELECT (SELECT CAST(COUNT(*) AS BIGINT) FROM purchase_ledger) AS "rows",
        (SELECT CAST(COUNT(*) AS BIGINT) FROM purchase_ledger WHERE billingCost IS NULL) AS null_cost,
        (SELECT CAST(COUNT(*) AS BIGINT) FROM purchase_ledger WHERE isConfirmed IS NULL) AS null_flag,
        (SELECT CAST(COUNT(*) AS BIGINT) FROM purchase_ledger WHERE billingCost = 0) AS zero_cost"""
+
+
+def _clicks_sql(body: str) -> str:
+    from clickpath.operators.clicks import PREPARED_CLICKS_SQL
+    from clickpath.operators.sessions import INTERVAL_FACTS_SQL_CTE
+
+    return PREPARED_CLICKS_SQL + INTERVAL_FACTS_SQL_CTE + body
+
+
+ORPHAN_PURCHASE_EVENTS_SQL = _clicks_sql("""
+SELECT userId, eventId, eventTime, purchaseId, CASE WHEN purchaseId IS NULL THEN 'no_id' ELSE 'not_billed' END AS reason
+FROM clicks c
+WHERE eventType = 'purchase'
+  AND (purchaseId IS NULL OR NOT EXISTS (SELECT 1 FROM purchase_ledger l WHERE l.purchaseId = c.purchaseId))""")
+
+UNATTRIBUTED_PURCHASES_SQL = _clicks_sql("""
+SELECT purchaseId, purchaseTime, billingCost, isConfirmed,
+       CASE WHEN EXISTS (SELECT 1 FROM clicks c WHERE c.eventType = 'purchase' AND c.purchaseId = l.purchaseId)
+            THEN 'no_session' ELSE 'no_event' END AS reason
+FROM purchase_ledger l
+WHERE purchaseId IS NULL OR NOT EXISTS (SELECT 1 FROM interval_matches m WHERE m.purchaseId = l.purchaseId)""")
+
+PURCHASE_FANOUT_SQL = _clicks_sql("""
+SELECT purchaseId, CAST(COUNT(DISTINCT sessionId) AS BIGINT) AS sessions,
+       list_sort(list(DISTINCT sessionId) FILTER (WHERE sessionId IS NOT NULL)) AS sessionIds,
+       CAST(COUNT(DISTINCT campaignId) AS BIGINT) AS campaigns
+FROM interval_matches WHERE purchaseId IS NOT NULL
+GROUP BY purchaseId HAVING COUNT(DISTINCT sessionId) >= 2""")
+
+QUARANTINE_EVENTS_SQL = _clicks_sql("""
+SELECT eventId, userId, eventTime, eventType, receivedAt,
+       CASE WHEN userId IS NULL THEN 'no_user'
+            WHEN eventTime IS NULL THEN 'no_time'
+            WHEN eventId IS NULL THEN 'no_event_id'
+            WHEN eventType NOT IN ('app_open', 'search_product', 'view_product_details', 'purchase', 'app_close')
+              THEN 'unknown_type'
+            WHEN (eventType = 'app_open' AND (campaignId IS NULL OR channelId IS NULL))
+              OR (eventType = 'purchase' AND purchaseId IS NULL) THEN 'bad_payload' END AS reason
+FROM clicks""")
+
+USER_ACTIVITY_SKEW_SQL = """
+WITH per_user AS (SELECT userId, COUNT(*) AS events FROM app_events GROUP BY userId),
+ranked AS (SELECT userId, events, RANK() OVER (ORDER BY events DESC) AS r FROM per_user WHERE userId IS NOT NULL)
+SELECT userId, CAST(events AS BIGINT) AS events, events / (SELECT COUNT(*) FROM app_events) AS share,
+       CAST(r AS INTEGER) AS rank
+FROM ranked WHERE r <= 20"""
+
+PAYLOAD_QUALITY_SQL = r"""
+WITH t AS (
+  SELECT eventType, attributes, trim(attributes, ' ' || chr(9) || chr(10) || chr(13)) AS tr FROM app_events
+), r AS (
+  SELECT *, CASE WHEN attributes IS NULL THEN NULL WHEN tr LIKE '{{%}}' THEN substr(tr, 2, length(tr) - 2)
+                 ELSE attributes END AS rep
+  FROM t
+), j AS (
+  SELECT *,
+         CASE WHEN json_valid(rep) THEN json_type(rep::JSON) = 'OBJECT' ELSE FALSE END AS rep_obj,
+         CASE WHEN json_valid(attributes) THEN json_type(attributes::JSON) = 'OBJECT' ELSE FALSE END AS raw_obj
+  FROM r
+)
+SELECT eventType,
+       CASE WHEN attributes IS NULL THEN 'null' WHEN length(tr) = 0 THEN 'empty'
+            WHEN tr LIKE '{{%}}' AND rep_obj THEN 'double' WHEN raw_obj THEN 'single' ELSE 'broken' END AS form,
+       CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(COUNT(*) FILTER (WHERE rep_obj AND json_extract_string(CASE WHEN rep_obj THEN rep END, '$.campaign_id') IS NOT NULL)
+            AS BIGINT) AS with_campaign,
+       CAST(COUNT(*) FILTER (WHERE rep_obj AND json_extract_string(CASE WHEN rep_obj THEN rep END, '$.purchase_id') IS NOT NULL)
+            AS BIGINT) AS with_purchase
+FROM j GROUP BY ALL"""

@@ -208,3 +208,57 @@ SELECT campaignId, channelId, CAST(COUNT(*) AS BIGINT) AS "rows",
        CAST(COUNT(*) FILTER (WHERE isConfirmed) AS BIGINT) AS confirmed_rows,
        CAST(SUM(CAST(billingCost AS DECIMAL(28, 4))) FILTER (WHERE isConfirmed) AS DOUBLE) AS confirmed_revenue
 FROM facts GROUP BY campaignId, channelId""")
+
+CONFIRMATION_BY_CAMPAIGN_SQL = _facts_sql("""
+SELECT campaignId,
+       CAST(COUNT(*) FILTER (WHERE isConfirmed) AS BIGINT) AS confirmed_rows,
+       CAST(COUNT(*) FILTER (WHERE NOT isConfirmed) AS BIGINT) AS unconfirmed_rows,
+       CAST(COUNT(*) FILTER (WHERE isConfirmed IS NULL) AS BIGINT) AS unknown_rows,
+       CAST(SUM(CAST(billingCost AS DECIMAL(28, 4))) FILTER (WHERE isConfirmed) AS DOUBLE) AS confirmed_amount,
+       CAST(SUM(CAST(billingCost AS DECIMAL(28, 4))) FILTER (WHERE NOT isConfirmed) AS DOUBLE) AS unconfirmed_amount,
+       CASE WHEN COUNT(isConfirmed) > 0
+            THEN COUNT(*) FILTER (WHERE isConfirmed) / COUNT(isConfirmed) END AS confirmation_rate
+FROM facts GROUP BY campaignId""")
+
+CAMPAIGN_REVENUE_SHARE_SQL = _facts_sql("""
+, per AS (
+  SELECT campaignId, channelId, SUM(CAST(billingCost AS DECIMAL(28, 4))) AS revenue
+  FROM facts WHERE isConfirmed GROUP BY campaignId, channelId
+)
+SELECT campaignId, channelId, CAST(revenue AS DOUBLE) AS revenue,
+       CASE WHEN revenue IS NOT NULL AND SUM(revenue) OVER (PARTITION BY campaignId) <> 0
+            THEN CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY campaignId) AS DOUBLE) END AS share
+FROM per""")
+
+_DAILY_CTE = """, daily AS (
+  SELECT CAST(timezone('UTC', purchaseTime) AS DATE) AS day, campaignId,
+         SUM(CAST(billingCost AS DECIMAL(28, 4))) AS revenue, COUNT(*) AS purchases
+  FROM facts WHERE isConfirmed AND purchaseTime IS NOT NULL GROUP BY ALL
+)"""
+
+DAILY_CAMPAIGN_REVENUE_SQL = _facts_sql(_DAILY_CTE + """
+SELECT day, campaignId, CAST(revenue AS DOUBLE) AS revenue, CAST(purchases AS BIGINT) AS purchases FROM daily""")
+
+DAILY_TOP_CAMPAIGNS_SQL = _facts_sql(_DAILY_CTE + """
+SELECT day, campaignId, revenue, rate FROM (
+  SELECT day, campaignId, CAST(revenue AS DOUBLE) AS revenue,
+         CAST(RANK() OVER (PARTITION BY day ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS rate
+  FROM daily) r
+WHERE rate <= 3""")
+
+TOP_CHANNELS_PER_CAMPAIGN_SQL = _facts_sql("""
+SELECT channelId, campaignId, channelRate, sessions FROM (
+  SELECT channelId, campaignId, CAST(COUNT(sessionId) AS BIGINT) AS sessions,
+         CAST(ROW_NUMBER() OVER (PARTITION BY campaignId ORDER BY COUNT(sessionId) DESC, channelId ASC NULLS LAST)
+              AS INTEGER) AS channelRate
+  FROM facts GROUP BY campaignId, channelId) r
+WHERE channelRate <= 3""")
+
+TOP_CHANNEL_BY_DISTINCT_SESSIONS_SQL = _facts_sql("""
+SELECT channelId, campaignId, channelRate, sessions FROM (
+  SELECT channelId, campaignId, CAST(COUNT(DISTINCT sessionId) AS BIGINT) AS sessions,
+         CAST(ROW_NUMBER() OVER (PARTITION BY campaignId
+                                 ORDER BY COUNT(DISTINCT sessionId) DESC, channelId ASC NULLS LAST) AS INTEGER)
+           AS channelRate
+  FROM facts GROUP BY campaignId, channelId) r
+WHERE channelRate = 1""")

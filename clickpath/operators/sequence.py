@@ -158,9 +158,10 @@ def attribute_sequence(clicks: DataFrame, collapse_ties: bool = False) -> DataFr
         flagged, [F.col("pos")], [T.Scan("src", F.when(F.col("_good"), F.col("seg")), "max")]
     )
     out = flagged.join(found.withColumnRenamed("seg", "src"), [T.USER, "src"])
-    return out.select(
+    out = out.select(
         "purchaseId",
         F.col("info.sessionId").alias("sessionId"),
         F.col("info.campaignId").alias("campaignId"),
         F.col("info.channelId").alias("channelId"),
     )
+    return out.select(*OUTPUT)

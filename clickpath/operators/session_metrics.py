@@ -170,3 +170,87 @@ def approx_distinct_users_per_campaign(clicks: DataFrame, rsd: float = 0.01) ->
     """HyperLogLog++ estimate of distinct users starting sessions of each campaign."""
     s = build_sessions(clicks)
     return s.groupBy("campaignId").agg(F.approx_count_distinct("userId", rsd).cast("double").alias("users_est"))
+
+
+# Reference SQL (DuckDB): session contents counted with correlated subqueries.
+def _sessions_sql(body: str) -> str:
+    from clickpath.operators.clicks import PREPARED_CLICKS_SQL
+    from clickpath.operators.sessions import INTERVAL_FACTS_SQL_CTE
+
+    return PREPARED_CLICKS_SQL + INTERVAL_FACTS_SQL_CTE + body
+
+
+_SUMMARY_CTE = """, summary AS (
+  SELECT s.*,
+         CASE WHEN s."end" IS NOT NULL
+              THEN CAST(FLOOR((epoch_us(s."end") - epoch_us(s."start")) / 1000000) AS BIGINT) END AS duration_s,
+         CAST((SELECT COUNT(*) FROM app_events e
+               WHERE e.userId = s.userId AND e.eventTime BETWEEN s."start" AND s."end") AS BIGINT) AS events,
+         CAST((SELECT COUNT(*) FROM app_events e
+               WHERE e.userId = s.userId AND e.eventType = 'purchase'
+                 AND e.eventTime BETWEEN s."start" AND s."end") AS BIGINT) AS purchases
+  FROM sessions s
+)"""
+
+SESSION_SUMMARY_SQL = _sessions_sql(_SUMMARY_CTE + """
+SELECT userId, sessionId, campaignId, channelId, "start", "end", duration_s, events, purchases FROM summary""")
+
+SESSIONS_WITHOUT_PURCHASE_SQL = _sessions_sql(_SUMMARY_CTE + """
+SELECT userId, sessionId, campaignId, channelId, "start", "end" FROM summary WHERE purchases = 0""")
+
+CAMPAIGN_CONVERSION_SQL = _sessions_sql(_SUMMARY_CTE + """
+SELECT campaignId, CAST(COUNT(*) AS BIGINT) AS sessions, CAST(COUNT(*) FILTER (WHERE purchases > 0) AS BIGINT) AS converting,
+       COUNT(*) FILTER (WHERE purchases > 0) / COUNT(*) AS rate
+FROM summary GROUP BY campaignId""")
+
+SESSION_DURATION_BY_CAMPAIGN_SQL = _sessions_sql("""
+, d AS (
+  SELECT campaignId, CAST(FLOOR((epoch_us("end") - epoch_us("start")) / 1000000) AS BIGINT) AS d
+  FROM sessions WHERE "end" IS NOT NULL
+), ranked AS (
+  SELECT campaignId, d, ROW_NUMBER() OVER (PARTITION BY campaignId ORDER BY d) AS pos,
+         COUNT(*) OVER (PARTITION BY campaignId) AS n
+  FROM d
+)
+SELECT campaignId, CAST(COUNT(*) AS BIGINT) AS sessions, AVG(d) AS avg_s, MIN(d) AS min_s, MAX(d) AS max_s,
+       MAX(CASE WHEN pos = CAST(CEIL(n / 2.0) AS BIGINT) THEN d END) AS median_s
+FROM ranked GROUP BY campaignId""")
+
+TIME_TO_PURCHASE_SQL = _sessions_sql("""
+SELECT userId, eventId, purchaseId, sessionId, campaignId,
+       CAST(FLOOR((epoch_us(eventTime) - epoch_us("start")) / 1000000) AS BIGINT) AS seconds
+FROM interval_matches""")
+
+CHANNEL_SUMMARY_SQL = _sessions_sql("""
+, s AS (SELECT channelId, COUNT(*) AS sessions FROM sessions GROUP BY channelId),
+f AS (SELECT channelId, COUNT(*) AS fact_rows,
+             CAST(SUM(CAST(billingCost AS DECIMAL(28, 4))) FILTER (WHERE isConfirmed) AS DOUBLE) AS confirmed_revenue
+      FROM facts GROUP BY channelId)
+SELECT s.channelId, CAST(s.sessions AS BIGINT) AS sessions, CAST(COALESCE(f.fact_rows, 0) AS BIGINT) AS fact_rows,
+       f.confirmed_revenue
+FROM s LEFT JOIN f ON s.channelId IS NOT DISTINCT FROM f.channelId""")
+
+USER_REVENUE_SUMMARY_SQL = _sessions_sql("""
+, s AS (SELECT userId, COUNT(*) AS sessions FROM sessions GROUP BY userId),
+f AS (SELECT m.userId, COUNT(*) AS fact_rows,
+             CAST(SUM(CAST(l.billingCost AS DECIMAL(28, 4))) FILTER (WHERE l.isConfirmed) AS DOUBLE) AS confirmed_revenue
+      FROM interval_matches m JOIN purchase_ledger l ON m.purchaseId = l.purchaseId GROUP BY m.userId)
+SELECT s.userId, CAST(s.sessions AS BIGINT) AS sessions, CAST(COALESCE(f.fact_rows, 0) AS BIGINT) AS fact_rows,
+       f.confirmed_revenue
+FROM s LEFT JOIN f ON s.userId = f.userId""")
+
+MARKER_ANOMALIES_SQL = _sessions_sql("""
+, p AS (
+  SELECT userId, num, eventType, LAG(eventType) OVER (PARTITION BY userId ORDER BY num) AS prev,
+         MAX(num) OVER (PARTITION BY userId) AS last_num
+  FROM session_markers
+)
+SELECT userId, CAST(COUNT(*) AS BIGINT) AS markers,
+       CAST(COUNT(*) FILTER (WHERE eventType = 'app_open') AS BIGINT) AS opens,
+       CAST(COUNT(*) FILTER (WHERE eventType = 'app_close') AS BIGINT) AS closes,
+       CAST(COUNT(*) FILTER (WHERE eventType = 'app_open' AND prev = 'app_open') AS BIGINT) AS double_opens,
+       CAST(COUNT(*) FILTER (WHERE eventType = 'app_close' AND (prev IS NULL OR prev = 'app_close')) AS BIGINT)
+         AS double_closes,
+       CAST(MAX(CASE WHEN num = last_num AND eventType = 'app_open' THEN 1 ELSE 0 END) AS INTEGER) AS unclosed,
+       CAST(COUNT(*) FILTER (WHERE eventType = 'app_open' AND num % 2 = 0) AS BIGINT) AS even_opens
+FROM p GROUP BY userId""")

@@ -169,12 +169,8 @@ def tie_order(markers_before: Column) -> list[Column]:
     ]
 
 
-def with_marker_parity(events: DataFrame, seconds_from: DataFrame | None = None) -> DataFrame:
-    """Add ``_mk_before``: the number of the user's markers strictly earlier than each row.
-
-    ``seconds_from`` is the row set whose markers are counted (default ``events``).
-    """
-    src = events if seconds_from is None else seconds_from
-    sec = src.groupBy(USER, TIME).agg(F.sum(is_marker().cast("long")).alias("_mk"))
+def with_marker_parity(events: DataFrame) -> DataFrame:
+    """Add ``_mk_before`` (the user's markers strictly earlier than each row) and ``_mk`` (markers at its time)."""
+    sec = events.groupBy(USER, TIME).agg(F.sum(is_marker().cast("long")).alias("_mk"))
     sec = seconds_prefix(sec, ["_mk"])
     return events.join(sec.select(USER, TIME, "_mk_before", "_mk"), [USER, TIME])

@@ -69,7 +69,7 @@ def read_reports(spark: SparkSession, top_campaigns_path: str, top_channel_path:
         F.lit("top_channel").alias("report"), "campaignId", "channelId",
         F.lit(None).cast("double").alias("revenue"), F.col("channelRate").alias("rank"),
     )
-    return camp.unionByName(chan)
+    return camp.unionByName(chan).select(*REPORT_ROWS)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

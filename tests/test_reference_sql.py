@@ -8,6 +8,7 @@ import pytest
 from clickpath.operators import clicks as C
 from clickpath.operators import quality as QL
 from clickpath.operators import reports as R
+from clickpath.operators import session_metrics as SM
 from clickpath.operators import sessions as S
 from clickpath.plans import queries as Q
 from tests.support import diff, duckdb_rows, spark_rows
@@ -29,6 +30,26 @@ CASES = {
     "ledger_quality": (Q.ledger_quality, QL.LEDGER_QUALITY_SQL),
     "daily_event_counts": (Q.daily_event_counts, QL.DAILY_EVENT_COUNTS_SQL),
     "late_arrivals": (Q.late_arrivals, QL.LATE_ARRIVALS_SQL),
+    "session_summary": (Q.session_summary, SM.SESSION_SUMMARY_SQL),
+    "sessions_without_purchase": (Q.sessions_without_purchase, SM.SESSIONS_WITHOUT_PURCHASE_SQL),
+    "campaign_conversion": (Q.campaign_conversion, SM.CAMPAIGN_CONVERSION_SQL),
+    "session_duration_by_campaign": (Q.session_duration_by_campaign, SM.SESSION_DURATION_BY_CAMPAIGN_SQL),
+    "time_to_purchase": (Q.time_to_purchase, SM.TIME_TO_PURCHASE_SQL),
+    "channel_summary": (Q.channel_summary, SM.CHANNEL_SUMMARY_SQL),
+    "user_revenue_summary": (Q.user_revenue_summary, SM.USER_REVENUE_SUMMARY_SQL),
+    "marker_anomalies": (Q.marker_anomalies, SM.MARKER_ANOMALIES_SQL),
+    "confirmation_by_campaign": (Q.confirmation_by_campaign, R.CONFIRMATION_BY_CAMPAIGN_SQL),
+    "campaign_revenue_share": (Q.campaign_revenue_share, R.CAMPAIGN_REVENUE_SHARE_SQL),
+    "daily_campaign_revenue": (Q.daily_campaign_revenue, R.DAILY_CAMPAIGN_REVENUE_SQL),
+    "daily_top_campaigns": (Q.daily_top_campaigns, R.DAILY_TOP_CAMPAIGNS_SQL),
+    "top_channels_per_campaign": (Q.top_channels_per_campaign, R.TOP_CHANNELS_PER_CAMPAIGN_SQL),
+    "top_channel_by_distinct_sessions": (Q.top_channel_by_distinct_sessions, R.TOP_CHANNEL_BY_DISTINCT_SESSIONS_SQL),
+    "orphan_purchase_events": (Q.orphan_purchase_events, QL.ORPHAN_PURCHASE_EVENTS_SQL),
+    "unattributed_purchases": (Q.unattributed_purchases, QL.UNATTRIBUTED_PURCHASES_SQL),
+    "purchase_fanout": (Q.purchase_fanout, QL.PURCHASE_FANOUT_SQL),
+    "quarantine_events": (Q.quarantine_events, QL.QUARANTINE_EVENTS_SQL),
+    "user_activity_skew": (Q.user_activity_skew, QL.USER_ACTIVITY_SKEW_SQL),
+    "payload_quality": (Q.payload_quality, QL.PAYLOAD_QUALITY_SQL),
 }
 
 
