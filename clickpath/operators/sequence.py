@@ -40,13 +40,15 @@ from clickpath.schemas import APP_CLOSE, APP_OPEN, PURCHASE
 OUTPUT = ["purchaseId", "sessionId", "campaignId", "channelId"]
 
 
-def ordered_timeline(clicks: DataFrame, collapse_ties: bool = False) -> tuple[DataFrame, list]:
+def ordered_timeline(
+    clicks: DataFrame, collapse_ties: bool = False, materialized: bool = False
+) -> tuple[DataFrame, list]:
     """Opens, purchases and closes of known users and times, with their tie order.
 
     With ``collapse_ties`` only the first event of each ``(user, time)`` in tie
     order is kept, which is how a time-keyed sorted set treats ties.
     """
-    tl = T.with_marker_parity(timeline_events(clicks))
+    tl = T.with_marker_parity(clicks if materialized else timeline_events(clicks))
     order = T.tie_order(F.col("_mk_before"))
     if collapse_ties:
         w = Window.partitionBy(T.USER, T.TIME).orderBy(*order)
@@ -83,9 +85,12 @@ def _q(k: F.Column, last: F.Column) -> F.Column:
     return F.when(last == k, F.lit(1)).otherwise(F.pmod(k - last - 1, F.lit(2)))
 
 
-def attribute_sequence(clicks: DataFrame, collapse_ties: bool = False) -> DataFrame:
-    """Stack attribution: one ``purchaseId, sessionId, campaignId, channelId`` row per purchase with an id."""
-    tl, order = ordered_timeline(clicks, collapse_ties)
+def attribute_sequence(clicks: DataFrame, collapse_ties: bool = False, materialized: bool = False) -> DataFrame:
+    """Stack attribution: one ``purchaseId, sessionId, campaignId, channelId`` row per purchase with an id.
+
+    ``materialized=True`` says ``clicks`` already is the output of ``sessions.timeline_events``.
+    """
+    tl, order = ordered_timeline(clicks, collapse_ties, materialized)
     kind = _kind()
     tl = tl.withColumn("_k", kind)
     step = F.when(F.col("_k") == "O", 1).when(F.col("_k") == "C", -1).otherwise(0)

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from clickpath.functions.money import exact_sum_where, to_double
 from clickpath.functions.timeutil import whole_seconds_between
 from clickpath.operators import timeline as T
-from clickpath.operators.sessions import SESSION_COLUMNS, build_sessions, interval_matches, numbered_markers
+from clickpath.operators.sessions import (
+    SESSION_COLUMNS,
+    build_sessions,
+    interval_matches,
+    numbered_markers,
+    timeline_events,
+)
 from clickpath.schemas import APP_CLOSE, APP_OPEN, PURCHASE, TIMELINE_TYPES
 
 
@@ -136,9 +142,9 @@ def user_timelines(clicks: DataFrame) -> DataFrame:
     return out.select(T.USER, events.alias("events"), F.size("_items").cast("long").alias("n"))
 
 
-def channel_summary(clicks: DataFrame, facts: DataFrame) -> DataFrame:
+def channel_summary(clicks: DataFrame, facts: DataFrame, materialized: bool = False) -> DataFrame:
     """Per session channel: sessions started, fact rows and confirmed revenue."""
-    s = build_sessions(clicks).groupBy("channelId").agg(F.count(F.lit(1)).alias("sessions"))
+    s = build_sessions(clicks, materialized).groupBy("channelId").agg(F.count(F.lit(1)).alias("sessions"))
     f = facts.groupBy(F.col("channelId").alias("_ch")).agg(
         F.count(F.lit(1)).alias("fact_rows"),
         to_double(exact_sum_where(F.coalesce(F.col("isConfirmed"), F.lit(False)), F.col("billingCost"))).alias(
@@ -153,8 +159,9 @@ def channel_summary(clicks: DataFrame, facts: DataFrame) -> DataFrame:
 
 def user_revenue_summary(clicks: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per user with a session: sessions, attributed fact rows and confirmed revenue."""
-    s = build_sessions(clicks).groupBy(T.USER).agg(F.count(F.lit(1)).alias("sessions"))
-    m = interval_matches(clicks).where(F.col("purchaseId").isNotNull()).select(T.USER, "purchaseId")
+    tl = timeline_events(clicks)
+    s = build_sessions(tl, materialized=True).groupBy(T.USER).agg(F.count(F.lit(1)).alias("sessions"))
+    m = interval_matches(tl, materialized=True).where(F.col("purchaseId").isNotNull()).select(T.USER, "purchaseId")
     led = ledger.where(F.col("purchaseId").isNotNull()).select("purchaseId", "billingCost", "isConfirmed")
     f = m.join(led, "purchaseId").groupBy(T.USER).agg(
         F.count(F.lit(1)).alias("fact_rows"),

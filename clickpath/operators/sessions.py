@@ -57,10 +57,13 @@ def marker_seconds(clicks: DataFrame) -> DataFrame:
     return T.seconds_prefix(sec, ["_mk"])
 
 
-def numbered_markers(clicks: DataFrame, seconds: DataFrame | None = None) -> DataFrame:
-    """Markers with ``num`` (1-based position among the user's markers) and ``nextTime`` on opens."""
+def numbered_markers(clicks: DataFrame, seconds: DataFrame | None = None, materialized: bool = False) -> DataFrame:
+    """Markers with ``num`` (1-based position among the user's markers) and ``nextTime`` on opens.
+
+    ``materialized=True`` says ``clicks`` already is the output of :func:`timeline_events`.
+    """
     if seconds is None:
-        clicks = timeline_events(clicks)
+        clicks = clicks if materialized else timeline_events(clicks)
         seconds = marker_seconds(clicks)
     sec = seconds
     mk = markers(clicks).join(sec.select(T.USER, T.TIME, "_mk_before"), [T.USER, T.TIME])
@@ -71,13 +74,13 @@ def numbered_markers(clicks: DataFrame, seconds: DataFrame | None = None) -> Dat
     return mk.withColumn("nextTime", F.when(F.col("eventType") == APP_OPEN, F.col("_next")))
 
 
-def session_markers(clicks: DataFrame) -> DataFrame:
+def session_markers(clicks: DataFrame, materialized: bool = False) -> DataFrame:
     """Each user's markers numbered in time order, with the next marker's time on opens."""
-    return numbered_markers(clicks).select(*MARKER_COLUMNS)
+    return numbered_markers(clicks, materialized=materialized).select(*MARKER_COLUMNS)
 
 
-def sessions_with_num(clicks: DataFrame, seconds: DataFrame | None = None) -> DataFrame:
-    mk = numbered_markers(clicks, seconds)
+def sessions_with_num(clicks: DataFrame, seconds: DataFrame | None = None, materialized: bool = False) -> DataFrame:
+    mk = numbered_markers(clicks, seconds, materialized)
     opens = mk.where(
         (F.col("eventType") == APP_OPEN) & (F.col("num") % 2 == 1) & F.col("eventId").isNotNull()
     )
@@ -92,18 +95,18 @@ def sessions_with_num(clicks: DataFrame, seconds: DataFrame | None = None) -> Da
     )
 
 
-def build_sessions(clicks: DataFrame) -> DataFrame:
+def build_sessions(clicks: DataFrame, materialized: bool = False) -> DataFrame:
     """Sessions started by odd-numbered opens, each ending at the user's next marker."""
-    return sessions_with_num(clicks).select(*SESSION_COLUMNS)
+    return sessions_with_num(clicks, materialized=materialized).select(*SESSION_COLUMNS)
 
 
-def interval_matches(clicks: DataFrame) -> DataFrame:
+def interval_matches(clicks: DataFrame, materialized: bool = False) -> DataFrame:
     """Every (purchase event, session) pair with ``start <= eventTime <= end``.
 
     Columns: the purchase event's ``userId, eventId, eventTime, purchaseId``,
     then the session's ``sessionId, campaignId, channelId, start, end``.
     """
-    clicks = timeline_events(clicks)
+    clicks = clicks if materialized else timeline_events(clicks)
     sec = marker_seconds(clicks)
     sessions = sessions_with_num(clicks, sec)
     pe = purchase_events(clicks).join(sec.select(T.USER, T.TIME, "_mk_before", "_mk"), [T.USER, T.TIME])
@@ -122,9 +125,9 @@ def interval_matches(clicks: DataFrame) -> DataFrame:
     )
 
 
-def attribute_interval(clicks: DataFrame) -> DataFrame:
+def attribute_interval(clicks: DataFrame, materialized: bool = False) -> DataFrame:
     """Interval attribution: ``purchaseId, sessionId, campaignId, channelId`` per matching pair."""
-    return interval_matches(clicks).select("purchaseId", "sessionId", "campaignId", "channelId")
+    return interval_matches(clicks, materialized).select("purchaseId", "sessionId", "campaignId", "channelId")
 
 
 # Reference SQL (DuckDB): markers numbered with one window per user, the plain

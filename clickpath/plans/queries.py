@@ -157,8 +157,10 @@ def approx_distinct_users_per_campaign(spark: SparkSession, data_dir: str) -> Da
 
 
 def attribution_strategy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = prepared(spark, data_dir)
-    return R.attribution_strategy_diff(S.attribute_interval(c), Q.attribute_sequence(c))
+    tl = S.timeline_events(prepared(spark, data_dir))
+    return R.attribution_strategy_diff(
+        S.attribute_interval(tl, materialized=True), Q.attribute_sequence(tl, materialized=True)
+    )
 
 
 # --- sessions --------------------------------------------------------------
@@ -192,8 +194,9 @@ def user_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = prepared(spark, data_dir)
-    return SM.channel_summary(c, A.attributed_purchases(c, ledger(spark, data_dir)))
+    tl = S.timeline_events(prepared(spark, data_dir))
+    facts_ = A.join_purchases(ledger(spark, data_dir), S.attribute_interval(tl, materialized=True))
+    return SM.channel_summary(tl, facts_, materialized=True)
 
 
 def user_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
