@@ -6,6 +6,11 @@ open with an odd number and an event id starts a session that lasts until the
 user's next marker of either kind, both bounds inclusive.  One missing or
 extra marker flips the parity, hiding later sessions until it flips back.
 
+The next marker of an open is found without a join: it shares the open's
+instant unless the open is the instant's last marker, else it is the first
+later instant holding a marker, found with "following" window frames on the
+per-instant table.
+
 Because sessions run from one marker to the next, the sessions of one user
 never overlap.  A purchase at time ``t`` can only lie in the session that
 starts at marker ``L`` (the last marker strictly before ``t``) or in one that
@@ -50,11 +55,12 @@ def timeline_events(clicks: DataFrame) -> DataFrame:
 def marker_seconds(clicks: DataFrame) -> DataFrame:
     """One row per ``(userId, eventTime)`` holding a marker or a purchase event.
 
-    ``_mk`` counts markers at that instant and ``_mk_before`` markers strictly earlier.
+    ``_mk`` counts markers at that instant, ``_mk_before`` markers strictly
+    earlier, and ``_next_time`` is the next later instant holding a marker.
     """
     tl = sessionizable(clicks, TIMELINE_TYPES)
     sec = tl.groupBy(T.USER, T.TIME).agg(F.sum(T.is_marker().cast("long")).alias("_mk"))
-    return T.seconds_prefix(sec, ["_mk"])
+    return T.seconds_prefix(sec, ["_mk"], next_where="_mk")
 
 
 def numbered_markers(clicks: DataFrame, seconds: DataFrame | None = None, materialized: bool = False) -> DataFrame:
@@ -66,12 +72,13 @@ def numbered_markers(clicks: DataFrame, seconds: DataFrame | None = None, materi
         clicks = clicks if materialized else timeline_events(clicks)
         seconds = marker_seconds(clicks)
     sec = seconds
-    mk = markers(clicks).join(sec.select(T.USER, T.TIME, "_mk_before"), [T.USER, T.TIME])
+    mk = markers(clicks).join(sec.select(T.USER, T.TIME, "_mk_before", "_mk", "_next_time"), [T.USER, T.TIME])
     w = Window.partitionBy(T.USER, T.TIME).orderBy(*T.tie_order(F.col("_mk_before")))
-    mk = mk.withColumn("num", (F.col("_mk_before") + F.row_number().over(w)).cast("int"))
-    following = mk.select(T.USER, (F.col("num") - 1).alias("num"), F.col(T.TIME).alias("_next"))
-    mk = mk.join(following, [T.USER, "num"], "left")
-    return mk.withColumn("nextTime", F.when(F.col("eventType") == APP_OPEN, F.col("_next")))
+    mk = mk.withColumn("_r", F.row_number().over(w))
+    mk = mk.withColumn("num", (F.col("_mk_before") + F.col("_r")).cast("int"))
+    # The next marker shares this instant unless this is the instant's last one.
+    following = F.when(F.col("_r") < F.col("_mk"), F.col(T.TIME)).otherwise(F.col("_next_time"))
+    return mk.withColumn("nextTime", F.when(F.col("eventType") == APP_OPEN, following))
 
 
 def session_markers(clicks: DataFrame, materialized: bool = False) -> DataFrame:
