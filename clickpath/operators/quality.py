@@ -312,3 +312,17 @@ SELECT eventType,
        CAST(COUNT(*) FILTER (WHERE rep_obj AND json_extract_string(CASE WHEN rep_obj THEN rep END, '$.purchase_id') IS NOT NULL)
             AS BIGINT) AS with_purchase
 FROM j GROUP BY ALL"""
+
+
+def write_quarantine_split(events: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Write clean rows to ``clean_path`` and rows with a reason to ``quarantine_path``.
+
+    Both tables are overwritten, so a rerun gives the same tables.  Returns
+    both read back, clean rows with a NULL reason, together equal to the input.
+    """
+    checked = quarantine_events(events)
+    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
+    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    spark = events.sparkSession
+    clean = spark.read.parquet(clean_path).withColumn("reason", F.lit(None).cast("string"))
+    return clean.unionByName(spark.read.parquet(quarantine_path))

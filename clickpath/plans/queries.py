@@ -213,8 +213,10 @@ def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return QL.duplicate_event_ids(app_events(spark, data_dir))
 
 
-def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return QL.quarantine_events(app_events(spark, data_dir))
+def quarantine_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and quarantined event rows, written as two tables and read back."""
+    out = out_dir or JOB.run_folder(spark, "quarantine")
+    return QL.write_quarantine_split(app_events(spark, data_dir), f"{out}/events", f"{out}/quarantine")
 
 
 def ledger_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,3 +98,13 @@ def test_late_arrivals_and_skew(spark):
     assert late["max_lag_s"] == 2 * 86400 + 1
     skew = {r["userId"]: (r["events"], r["share"], r["rank"]) for r in QL.user_activity_skew(ev).collect()}
     assert skew == {"u1": (2, 0.5, 1), "u2": (1, 0.25, 2)}
+
+
+def test_quarantine_split_writes_both_tables(spark, workdir):
+    import os
+
+    rows = [(None, "e1", T0, "app_open", None, T0), ("u", "e7", T0, "app_open", '{{"campaign_id": "c", "channel_id": "x"}}', T0)]
+    out = QL.write_quarantine_split(_events(spark, rows), os.path.join(workdir, "clean"), os.path.join(workdir, "bad"))
+    assert sorted((r["eventId"], r["reason"]) for r in out.collect()) == [("e1", "no_user"), ("e7", None)]
+    assert spark.read.parquet(os.path.join(workdir, "clean")).count() == 1
+    assert spark.read.parquet(os.path.join(workdir, "bad")).count() == 1
