@@ -128,7 +128,10 @@ def attribute_sequence(clicks: DataFrame, collapse_ties: bool = False, materiali
 
     # The first purchase: the stack may have emptied before it.
     first = ev.where((F.col("seg") == 0) & (F.col("seg_total") > 0))
-    first = T.running(first, order, [T.Scan("_mn", F.col("V"), "min"), T.Scan("_mnx", F.col("V"), "min", False)])
+    # Later scans follow the positions the first scan assigned, so rows that
+    # are identical up to those positions keep one consistent order.
+    by_pos = [F.col("pos")]
+    first = T.running(first, by_pos, [T.Scan("_mn", F.col("V"), "min"), T.Scan("_mnx", F.col("V"), "min", False)])
     first = (
         first.withColumn("m", F.least(F.lit(0), F.col("_mn")))
         .withColumn("mx", F.least(F.lit(0), F.coalesce(F.col("_mnx"), F.lit(0))))
@@ -136,7 +139,7 @@ def attribute_sequence(clicks: DataFrame, collapse_ties: bool = False, materiali
         .withColumn("kx", -F.col("mx"))
         .withColumn("_pam", F.when((F.col("_k") == "N") & (F.col("V") == F.col("m")), F.col("kk")))
     )
-    first = T.running(first, order, [T.Scan("_L", F.col("_pam"), "max"), T.Scan("_Lx", F.col("_pam"), "max", False)])
+    first = T.running(first, by_pos, [T.Scan("_L", F.col("_pam"), "max"), T.Scan("_Lx", F.col("_pam"), "max", False)])
     b = F.when(F.col("_k") == "O", 1).when(F.col("_k") == "C", -1).otherwise(0)
     first = (
         first.withColumn("L", F.coalesce(F.col("_L"), F.lit(-1)))
@@ -159,9 +162,7 @@ def attribute_sequence(clicks: DataFrame, collapse_ties: bool = False, materiali
     flagged = pids.join(later.select(T.USER, "seg", "depth"), [T.USER, "seg"], "left").withColumn(
         "_good", (F.col("seg") == 0) | (F.col("depth") > 0)
     )
-    flagged = T.running(
-        flagged, [F.col("pos")], [T.Scan("src", F.when(F.col("_good"), F.col("seg")), "max")]
-    )
+    flagged = T.running(flagged, by_pos, [T.Scan("src", F.when(F.col("_good"), F.col("seg")), "max")])
     out = flagged.join(found.withColumnRenamed("seg", "src"), [T.USER, "src"])
     out = out.select(
         "purchaseId",
