@@ -23,7 +23,7 @@ from clickpath.operators.sessions import (
     numbered_markers,
     timeline_events,
 )
-from clickpath.schemas import APP_CLOSE, APP_OPEN, PURCHASE, TIMELINE_TYPES
+from clickpath.schemas import APP_CLOSE, APP_OPEN, PURCHASE, SEARCH_PRODUCT, TIMELINE_TYPES, VIEW_PRODUCT_DETAILS
 
 
 def _event_prefix(clicks: DataFrame) -> DataFrame:
@@ -261,3 +261,76 @@ SELECT userId, CAST(COUNT(*) AS BIGINT) AS markers,
        CAST(MAX(CASE WHEN num = last_num AND eventType = 'app_open' THEN 1 ELSE 0 END) AS INTEGER) AS unclosed,
        CAST(COUNT(*) FILTER (WHERE eventType = 'app_open' AND num % 2 = 0) AS BIGINT) AS even_opens
 FROM p GROUP BY userId""")
+
+
+BROWSE_TYPES = (SEARCH_PRODUCT, VIEW_PRODUCT_DETAILS)
+
+
+def session_event_counts(clicks: DataFrame, counts: dict[str, F.Column]) -> DataFrame:
+    """Sessions with, per named condition, the number of the user's events inside ``[start, end]``.
+
+    Uses per-instant prefix counts and two equi-joins on ``(userId, time)``,
+    like :func:`session_summary`; open-ended sessions count 0.
+    """
+    tl = timeline_events(clicks)
+    sessions = build_sessions(tl, materialized=True)
+    ev = clicks.where(F.col("userId").isNotNull() & F.col("eventTime").isNotNull())
+    names = list(counts)
+    sec = ev.groupBy(T.USER, T.TIME).agg(*[F.count(F.when(counts[n], 1)).alias(f"_c{i}") for i, n in enumerate(names)])
+    cols = [f"_c{i}" for i in range(len(names))]
+    sec = T.seconds_prefix(sec, cols)
+    lo = sec.select(T.USER, F.col(T.TIME).alias("start"), *[F.col(f"{c}_before").alias(f"{c}_lo") for c in cols])
+    hi = sec.select(T.USER, F.col(T.TIME).alias("end"), *[(F.col(f"{c}_before") + F.col(c)).alias(f"{c}_hi") for c in cols])
+    out = sessions.join(lo, [T.USER, "start"], "left").join(hi, [T.USER, "end"], "left")
+    closed = F.col("end").isNotNull()
+    return out.select(
+        *SESSION_COLUMNS,
+        *[
+            F.when(closed, F.col(f"{c}_hi") - F.col(f"{c}_lo")).otherwise(F.lit(0)).cast("long").alias(n)
+            for c, n in zip(cols, names)
+        ],
+    )
+
+
+def campaign_funnel(clicks: DataFrame) -> DataFrame:
+    """Per campaign: sessions, sessions that browsed products, sessions with a purchase, and their rates.
+
+    Browsing is a ``search_product`` or ``view_product_details`` event inside
+    the session, a purchase an exact ``purchase`` event, both by the session
+    bounds of :func:`build_sessions`.
+    """
+    et = F.col("eventType")
+    s = session_event_counts(clicks, {"browse": et.isin(list(BROWSE_TYPES)), "purchases": et == PURCHASE})
+    out = s.groupBy("campaignId").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when(F.col("browse") > 0, 1)).alias("browsing"),
+        F.count(F.when(F.col("purchases") > 0, 1)).alias("purchasing"),
+        F.count(F.when((F.col("browse") > 0) & (F.col("purchases") > 0), 1)).alias("browsing_purchasing"),
+    )
+    return out.select(
+        "*",
+        (F.col("browsing") / F.col("sessions")).alias("browse_rate"),
+        (F.col("purchasing") / F.col("sessions")).alias("purchase_rate"),
+        F.when(F.col("browsing") > 0, F.col("browsing_purchasing") / F.col("browsing")).alias("browse_to_purchase"),
+    )
+
+
+CAMPAIGN_FUNNEL_SQL = _sessions_sql("""
+, c AS (
+  SELECT s.campaignId,
+         (SELECT COUNT(*) FROM app_events e WHERE e.userId = s.userId AND e.eventTime BETWEEN s."start" AND s."end"
+            AND e.eventType IN ('search_product', 'view_product_details')) AS browse,
+         (SELECT COUNT(*) FROM app_events e WHERE e.userId = s.userId AND e.eventTime BETWEEN s."start" AND s."end"
+            AND e.eventType = 'purchase') AS purchases
+  FROM sessions s
+)
+SELECT campaignId, CAST(COUNT(*) AS BIGINT) AS sessions,
+       CAST(COUNT(*) FILTER (WHERE browse > 0) AS BIGINT) AS browsing,
+       CAST(COUNT(*) FILTER (WHERE purchases > 0) AS BIGINT) AS purchasing,
+       CAST(COUNT(*) FILTER (WHERE browse > 0 AND purchases > 0) AS BIGINT) AS browsing_purchasing,
+       COUNT(*) FILTER (WHERE browse > 0) / COUNT(*) AS browse_rate,
+       COUNT(*) FILTER (WHERE purchases > 0) / COUNT(*) AS purchase_rate,
+       CASE WHEN COUNT(*) FILTER (WHERE browse > 0) > 0
+            THEN COUNT(*) FILTER (WHERE browse > 0 AND purchases > 0) / COUNT(*) FILTER (WHERE browse > 0) END
+         AS browse_to_purchase
+FROM c GROUP BY campaignId""")

@@ -301,3 +301,8 @@ def incremental_attribution_merge(spark: SparkSession, data_dir: str, state_dir:
 def confirmation_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out purchase ids scored with the probability of confirmation."""
     return PR.confirmation_propensity(prepared(spark, data_dir), ledger(spark, data_dir))
+
+
+def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, browsing sessions and purchasing sessions per campaign."""
+    return SM.campaign_funnel(prepared(spark, data_dir))

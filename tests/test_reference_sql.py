@@ -50,6 +50,7 @@ CASES = {
     "quarantine_events": (Q.quarantine_events, QL.QUARANTINE_EVENTS_SQL),
     "user_activity_skew": (Q.user_activity_skew, QL.USER_ACTIVITY_SKEW_SQL),
     "payload_quality": (Q.payload_quality, QL.PAYLOAD_QUALITY_SQL),
+    "campaign_funnel": (Q.campaign_funnel, SM.CAMPAIGN_FUNNEL_SQL),
 }
 
 
