@@ -6,8 +6,8 @@ folders.  The fact table is computed once (written to the checkpoint folder)
 and feeds both reports.  With the default ``overwrite`` mode a rerun after a
 stop replaces both folders with the same content.
 
-Run it with ``spark-submit -m clickpath.plans.job --clickstream-path ...`` or
-``python -m clickpath.plans.job ...``.
+Run it with ``spark-submit --py-files clickpath.zip clickpath/plans/job.py
+--clickstream-path ...`` or ``python -m clickpath.plans.job ...``.
 """
 
 from __future__ import annotations
