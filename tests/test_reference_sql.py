@@ -70,3 +70,19 @@ def test_matches_reference_sql(spark, data_root, name, scale):
     got = spark_rows(query(spark, data_dir))
     want = duckdb_rows(_duck(data_dir), sql)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("name", ["daily_event_counts", "daily_campaign_revenue", "session_duration_by_campaign"])
+def test_results_do_not_depend_on_time_zones(spark, data_root, name):
+    data_dir = os.path.join(data_root, "sf0.01")
+    query, sql = CASES[name]
+    con = _duck(data_dir)
+    con.execute("SET TimeZone = 'Asia/Tokyo'")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark_rows(query(spark, data_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = duckdb_rows(con, sql)
+    assert got == want, diff(got, want)
