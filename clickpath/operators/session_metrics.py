@@ -334,3 +334,55 @@ SELECT campaignId, CAST(COUNT(*) AS BIGINT) AS sessions,
             THEN COUNT(*) FILTER (WHERE browse > 0 AND purchases > 0) / COUNT(*) FILTER (WHERE browse > 0) END
          AS browse_to_purchase
 FROM c GROUP BY campaignId""")
+
+
+# Gap buckets of the re-engagement report: upper bounds in seconds.
+GAP_HOUR = 3_600
+GAP_DAY = 86_400
+GAP_WEEK = 7 * 86_400
+
+
+def session_gaps(clicks: DataFrame) -> DataFrame:
+    """Sessions with ``gap_s``: whole seconds since the same user's previous session started.
+
+    Sessions are ordered per user by marker number; the first has a NULL gap.
+    The previous start is a running maximum over the user's sessions, computed
+    with the bounded levels of :func:`timeline.running` on the session start.
+    """
+    from clickpath.operators.sessions import sessions_with_num
+
+    s = sessions_with_num(timeline_events(clicks), materialized=True)
+    s = T.running(s, [F.col("num")], [T.Scan("_prev", F.unix_micros("start"), "max", inclusive=False)], time="start")
+    gap = F.floor((F.unix_micros("start") - F.col("_prev")) / F.lit(1_000_000)).cast("long")
+    return s.select(*SESSION_COLUMNS, gap.alias("gap_s"))
+
+
+def session_gap_report(clicks: DataFrame) -> DataFrame:
+    """Per campaign: sessions by the gap since the user's previous session (first, <=1h, <=1d, <=7d, later)."""
+    g = session_gaps(clicks)
+    gap = F.col("gap_s")
+    return g.groupBy("campaignId").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when(gap.isNull(), 1)).alias("first_sessions"),
+        F.count(F.when(gap <= GAP_HOUR, 1)).alias("within_hour"),
+        F.count(F.when((gap > GAP_HOUR) & (gap <= GAP_DAY), 1)).alias("within_day"),
+        F.count(F.when((gap > GAP_DAY) & (gap <= GAP_WEEK), 1)).alias("within_week"),
+        F.count(F.when(gap > GAP_WEEK, 1)).alias("later"),
+    )
+
+
+SESSION_GAP_REPORT_SQL = _sessions_sql("""
+, ordered AS (
+  SELECT campaignId,
+         CAST(FLOOR((epoch_us(eventTime) - epoch_us(LAG(eventTime) OVER (PARTITION BY userId ORDER BY num)))
+                    / 1000000) AS BIGINT) AS gap_s
+  FROM session_markers
+  WHERE eventType = 'app_open' AND num % 2 = 1 AND eventId IS NOT NULL
+)
+SELECT campaignId, CAST(COUNT(*) AS BIGINT) AS sessions,
+       CAST(COUNT(*) FILTER (WHERE gap_s IS NULL) AS BIGINT) AS first_sessions,
+       CAST(COUNT(*) FILTER (WHERE gap_s <= 3600) AS BIGINT) AS within_hour,
+       CAST(COUNT(*) FILTER (WHERE gap_s > 3600 AND gap_s <= 86400) AS BIGINT) AS within_day,
+       CAST(COUNT(*) FILTER (WHERE gap_s > 86400 AND gap_s <= 604800) AS BIGINT) AS within_week,
+       CAST(COUNT(*) FILTER (WHERE gap_s > 604800) AS BIGINT) AS later
+FROM ordered GROUP BY campaignId""")

@@ -306,3 +306,8 @@ def confirmation_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, browsing sessions and purchasing sessions per campaign."""
     return SM.campaign_funnel(prepared(spark, data_dir))
+
+
+def session_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per campaign by the time since the user's previous session."""
+    return SM.session_gap_report(prepared(spark, data_dir))

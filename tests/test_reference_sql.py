@@ -51,6 +51,7 @@ CASES = {
     "user_activity_skew": (Q.user_activity_skew, QL.USER_ACTIVITY_SKEW_SQL),
     "payload_quality": (Q.payload_quality, QL.PAYLOAD_QUALITY_SQL),
     "campaign_funnel": (Q.campaign_funnel, SM.CAMPAIGN_FUNNEL_SQL),
+    "session_gap_report": (Q.session_gap_report, SM.SESSION_GAP_REPORT_SQL),
 }
 
 
