@@ -108,3 +108,14 @@ def test_quarantine_split_writes_both_tables(spark, workdir):
     assert sorted((r["eventId"], r["reason"]) for r in out.collect()) == [("e1", "no_user"), ("e7", None)]
     assert spark.read.parquet(os.path.join(workdir, "clean")).count() == 1
     assert spark.read.parquet(os.path.join(workdir, "bad")).count() == 1
+
+
+def test_session_gaps_and_report(spark):
+    ev = [open_("u", "O1", 0, "c1"), close("u", "C1", 10), open_("u", "O2", 10, "c1"), close("u", "C2", 20),
+          open_("u", "O3", 20 + 2 * 3600, "c2"), close("u", "C3", 30 + 2 * 3600),
+          open_("u", "O4", 8 * 86400, "c2"), close("u", "C4", 8 * 86400 + 5), open_("v", "P1", 50, "c1")]
+    clicks = prepare_clicks(events_df(spark, ev))
+    gaps = {r["sessionId"]: r["gap_s"] for r in SM.session_gaps(clicks).collect()}
+    assert gaps == {"O1": None, "O2": 10, "O3": 2 * 3600 + 10, "O4": 8 * 86400 - (20 + 2 * 3600), "P1": None}
+    rep = {r["campaignId"]: tuple(r)[1:] for r in SM.session_gap_report(clicks).collect()}
+    assert rep == {"c1": (3, 2, 1, 0, 0, 0), "c2": (2, 0, 0, 1, 0, 1)}
