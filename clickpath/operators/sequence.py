@@ -13,6 +13,12 @@ Every remaining entry with a purchase id is an output row.  Filled entries are
 never popped, so each purchase with an id yields exactly one row, attributed
 to the session of the top entry at that moment (itself on an empty stack).
 
+Copies never change which session is on top: a filled copy sits on a filled
+entry of the same session, and an id-less purchase on a filled top pushes an
+unfilled copy that a close can only pop back to the same session.  So only
+opens, closes, purchases with an id, and id-less purchases on an empty stack
+(which push themselves) matter, and the stack can be tracked by its height.
+
 The fold is evaluated with prefix sums instead of a per-user loop.  Purchases
 with an id split a user's timeline into segments.  After such a purchase the
 top is filled and nothing below it can surface again, so inside a segment the
