@@ -134,6 +134,6 @@ def test_ingest_partitions_by_date_and_quarantines(spark, exports, workdir):
 
 def test_header_with_byte_order_mark(spark, workdir):
     folder = os.path.join(workdir, "bom")
-    _write(folder, "x.csv", "﻿purchaseId,purchaseTime,billingCost,isConfirmed\r\np9,2019-01-01 0:00:00,1.5,TRUE")
+    _write(folder, "x.csv", "\ufeffpurchaseId,purchaseTime,billingCost,isConfirmed\r\np9,2019-01-01 0:00:00,1.5,TRUE")
     rows = CSV.read_purchases_csv(spark, folder).collect()
     assert [(r["purchaseId"], r["billingCost"], r["isConfirmed"]) for r in rows] == [("p9", 1.5, True)]
