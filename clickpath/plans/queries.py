@@ -25,10 +25,12 @@ from clickpath.streaming import incremental as INC
 
 
 def app_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log table of ``data_dir``."""
     return read_table(spark, data_dir, "app_events")
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billing ledger table of ``data_dir``."""
     return read_table(spark, data_dir, "purchase_ledger")
 
 
@@ -38,6 +40,7 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts(spark: SparkSession, data_dir: str, strategy: A.Strategy = "interval") -> DataFrame:
+    """The attributed-purchase fact table by the given attribution rule."""
     return A.attributed_purchases(prepared(spark, data_dir), ledger(spark, data_dir), strategy)
 
 
@@ -54,86 +57,106 @@ def prepare_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's markers numbered in time order, with the next marker's time on opens."""
     return S.session_markers(prepared(spark, data_dir))
 
 
 def build_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions started by odd-numbered opens, ending at the user's next marker."""
     return S.build_sessions(prepared(spark, data_dir))
 
 
 def attribute_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (purchase event, session) pair whose session time range holds the purchase."""
     return S.attribute_interval(prepared(spark, data_dir))
 
 
 def attribute_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases attributed by folding each user's timeline through a stack of sessions."""
     return Q.attribute_sequence(prepared(spark, data_dir))
 
 
 def attribute_sequence_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stack attribution with events sharing a user and timestamp collapsed to one."""
     return Q.attribute_sequence(prepared(spark, data_dir), collapse_ties=True)
 
 
 # --- fact tables -----------------------------------------------------------
 
 def attributed_purchases_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows joined to interval attributions: the seven-column fact table."""
     return facts(spark, data_dir, "interval")
 
 
 def attributed_purchases_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows joined to stack attributions: the seven-column fact table."""
     return facts(spark, data_dir, "sequence")
 
 
 # --- reports ---------------------------------------------------------------
 
 def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed revenue and confirmed fact rows per campaign."""
     return R.campaign_revenue(facts(spark, data_dir))
 
 
 def channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributed fact rows per campaign and channel, confirmed or not."""
     return R.channel_counts(facts(spark, data_dir))
 
 
 def top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns ranked by confirmed revenue, rank 10 and better, ties kept."""
     return R.top_campaigns(facts(spark, data_dir))
 
 
 def top_channel_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's channel with the most fact rows."""
     return R.top_channel_per_campaign(facts(spark, data_dir))
 
 
 def top_campaigns_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-campaign report over the stack-attributed fact table."""
     return R.top_campaigns(facts(spark, data_dir, "sequence"))
 
 
 def top_channel_per_campaign_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-channel report over the stack-attributed fact table."""
     return R.top_channel_per_campaign(facts(spark, data_dir, "sequence"))
 
 
 def top_channel_by_distinct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's channel with the most distinct attributed sessions."""
     return R.top_channels_with_counts(facts(spark, data_dir), 1, metric="sessions")
 
 
 def top_channels_per_campaign(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` leading channels of each campaign by fact rows, numbered without ties."""
     return R.top_channels_with_counts(facts(spark, data_dir), k)
 
 
 def campaign_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows, confirmed rows and confirmed revenue per campaign and channel."""
     return R.campaign_channel_revenue(facts(spark, data_dir))
 
 
 def daily_campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed revenue per campaign and UTC billing day."""
     return R.daily_campaign_revenue(facts(spark, data_dir))
 
 
 def daily_top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three leading campaigns of each billing day by confirmed revenue, ties kept."""
     return R.daily_top_campaigns(facts(spark, data_dir))
 
 
 def confirmation_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed, unconfirmed and unknown fact rows and amounts per campaign."""
     return R.confirmation_by_campaign(facts(spark, data_dir))
 
 
 def campaign_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's share of its campaign's confirmed revenue."""
     return R.campaign_revenue_share(facts(spark, data_dir))
 
 
@@ -145,18 +168,22 @@ def top_campaigns_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cost_quantiles_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of confirmed costs per campaign."""
     return R.approx_cost_quantiles_per_campaign(facts(spark, data_dir))
 
 
 def approx_distinct_sessions_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct attributed sessions per campaign and channel."""
     return R.approx_distinct_sessions_per_channel(facts(spark, data_dir))
 
 
 def approx_distinct_users_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct users starting sessions of each campaign."""
     return SM.approx_distinct_users_per_campaign(prepared(spark, data_dir))
 
 
 def attribution_strategy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribution tuples whose counts differ between the interval and the stack rule."""
     tl = S.timeline_events(prepared(spark, data_dir))
     return R.attribution_strategy_diff(
         S.attribute_interval(tl, materialized=True), Q.attribute_sequence(tl, materialized=True)
@@ -166,50 +193,61 @@ def attribution_strategy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sessions --------------------------------------------------------------
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session with its duration and the events and purchase events inside it."""
     return SM.session_summary(prepared(spark, data_dir))
 
 
 def sessions_without_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that hold no purchase event."""
     return SM.sessions_without_purchase(prepared(spark, data_dir))
 
 
 def campaign_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, converting sessions and conversion rate per campaign."""
     return SM.campaign_conversion(prepared(spark, data_dir))
 
 
 def session_duration_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed-session duration statistics per campaign."""
     return SM.session_duration_by_campaign(prepared(spark, data_dir))
 
 
 def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds from session start to each purchase event inside the session."""
     return SM.time_to_purchase(prepared(spark, data_dir))
 
 
 def marker_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, marker patterns that break open/close alternation."""
     return SM.marker_anomalies(prepared(spark, data_dir))
 
 
 def user_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's opens, purchases and closes as one ordered list."""
     return SM.user_timelines(prepared(spark, data_dir))
 
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: sessions started, fact rows and confirmed revenue."""
     tl = S.timeline_events(prepared(spark, data_dir))
     facts_ = A.join_purchases(ledger(spark, data_dir), S.attribute_interval(tl, materialized=True))
     return SM.channel_summary(tl, facts_, materialized=True)
 
 
 def user_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: sessions, attributed fact rows and confirmed revenue."""
     return SM.user_revenue_summary(prepared(spark, data_dir), ledger(spark, data_dir))
 
 
 # --- data quality ----------------------------------------------------------
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event rows without repeated deliveries, keeping the earliest arrival."""
     return QL.dedup_events(app_events(spark, data_dir))
 
 
 def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids used by several rows, with how many distinct versions."""
     return QL.duplicate_event_ids(app_events(spark, data_dir))
 
 
@@ -220,49 +258,60 @@ def quarantine_events(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def ledger_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of ledger defects."""
     return QL.ledger_quality(ledger(spark, data_dir))
 
 
 def ledger_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase ids whose ledger rows disagree."""
     return QL.ledger_conflicts(ledger(spark, data_dir))
 
 
 def payload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload forms per event type, with how many yield ids."""
     return QL.payload_quality(app_events(spark, data_dir))
 
 
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and distinct users per UTC day and event type."""
     return QL.daily_event_counts(app_events(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day, how late rows reach the collector."""
     return QL.late_arrivals(app_events(spark, data_dir))
 
 
 def user_activity_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users with most events and their share of all events."""
     return QL.user_activity_skew(app_events(spark, data_dir))
 
 
 def orphan_purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase events with no id or no ledger row."""
     return QL.orphan_purchase_events(prepared(spark, data_dir), ledger(spark, data_dir))
 
 
 def unattributed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows the interval attribution leaves out, with the reason."""
     c = prepared(spark, data_dir)
     return QL.unattributed_purchases(c, ledger(spark, data_dir), S.attribute_interval(c))
 
 
 def purchase_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase ids attributed to two or more sessions."""
     return QL.purchase_fanout(S.attribute_interval(prepared(spark, data_dir)))
 
 
 # --- SQL form, CSV reports and exports -------------------------------------
 
 def sql_top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-campaign report answered as SQL over a view of the fact table."""
     return SQL.sql_top_campaigns(facts(spark, data_dir))
 
 
 def sql_top_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-channel report answered as SQL over a view of the fact table."""
     return SQL.sql_top_channel(facts(spark, data_dir))
 
 
@@ -282,6 +331,7 @@ def write_report_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def export_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exported CSV file: header, missing and reordered columns, record count."""
     return CSV.export_schema_check(read_table(spark, data_dir, "export_files"))
 
 
