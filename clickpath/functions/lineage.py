@@ -1,37 +1,36 @@
 """Lineage cuts for intermediates that several branches of a plan reuse.
 
 A DataFrame used by several downstream branches is re-planned and
-re-computed once per branch.  For the multi-pass sessionization plans this
-multiplies both planning time and work, so those intermediates are written
-once with ``checkpoint()`` to the session's checkpoint folder
+re-computed once per branch.  For multi-pass plans this multiplies both
+planning time and work, so those intermediates are written once with
+``checkpoint()`` to the session's checkpoint folder
 (``spark.checkpoint.dir``, a shared, reliable location on a cluster).  The
 written copy also survives the loss of executors without recomputation.
 """
 
 from __future__ import annotations
 
-import logging
+import tempfile
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
 
-def checkpoint_dir(df: DataFrame) -> str | None:
-    return df.sparkSession.sparkContext.getCheckpointDir()
+    A session in local mode without one gets a new temporary folder.  On a
+    cluster the folder has to be shared by all machines, so a missing setting
+    is an error there.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="clickpath-checkpoints-"))
+    return context.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` and return a DataFrame reading the materialized copy.
-
-    Uses ``checkpoint()`` when the session has a checkpoint folder; otherwise
-    falls back to a memory-and-disk ``persist()`` and logs that the copy will
-    not survive executor loss.
-    """
-    if checkpoint_dir(df) is not None:
-        return df.checkpoint(eager=True)
-    log.warning("spark.checkpoint.dir is not set; persisting an intermediate instead of checkpointing it")
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    """Write ``df`` to the checkpoint folder and return a DataFrame reading the written copy."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from clickpath.functions.lineage import cut_lineage
+from clickpath.functions.lineage import cut_lineage, ensure_checkpoint_dir
 from clickpath.operators import reports as R
 from clickpath.operators.attribution import attributed_purchases
 from clickpath.sources import csv_files as CSV
@@ -75,12 +75,10 @@ def read_reports(spark: SparkSession, top_campaigns_path: str, top_channel_path:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run's outputs.
 
-    It lies under the session's checkpoint folder, or under the SQL warehouse
-    folder when no checkpoint folder is set; both are shared locations on a
+    It lies under the session's checkpoint folder, a shared location on a
     cluster.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
-    return os.path.join(base, "clickpath-runs", f"{name}-{uuid.uuid4().hex}")
+    return os.path.join(ensure_checkpoint_dir(spark), "clickpath-runs", f"{name}-{uuid.uuid4().hex}")
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
