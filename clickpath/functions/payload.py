@@ -43,7 +43,16 @@ def parsed(c: Column) -> Column:
     String values come back decoded, numbers and nested values as their JSON
     text; a missing key, a JSON null or text that is not a JSON object gives NULL.
     """
-    return F.from_json(c, PAYLOAD_STRUCT)
+    return _objects(c)[0]
+
+
+def _objects(c: Column) -> Column:
+    """The text as the only element of a JSON array; NULL unless it is exactly one JSON value.
+
+    Parsed on its own, a text would also pass with anything after the object.
+    """
+    found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<struct<{PAYLOAD_STRUCT}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, found)
 
 
 def extracted_ids(event_type: Column, payload: Column) -> list[Column]:
@@ -61,4 +70,4 @@ def extracted_ids(event_type: Column, payload: Column) -> list[Column]:
 
 def is_json_object(c: Column) -> Column:
     """True when ``c`` parses as a JSON object (NULL input gives false)."""
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    return F.coalesce(_objects(c)[0].isNotNull(), F.lit(False))

@@ -8,8 +8,8 @@ Features, all computed with Spark expressions:
 
 * amount: ``log1p(billingCost)`` and a large-amount flag;
 * channel: its smoothed confirmation rate over training rows only;
-* user: log of the user's event count in the whole event log (label-free),
-  which singles out shared device ids whose purchases confirm less often.
+* user: whether it is the id that is sent before a user is known, whose
+  purchases confirm less often.
 
 Campaign one-hot, time of day and per-user target rates were tried and left
 out: with a few hundred training rows they added variance, not accuracy.
@@ -39,6 +39,10 @@ CHANNEL_PRIOR_WEIGHT = 20.0
 LARGE_AMOUNT = 300.0
 
 
+#: Sent by the app before a user id is known, so many people share it.
+SHARED_USER = "u0000000000"
+
+
 def labelled_rows(clicks: DataFrame, ledger: DataFrame) -> DataFrame:
     """Fact rows with a known confirmation flag, with the purchase event's user and time."""
     m = interval_matches(clicks).where(F.col("purchaseId").isNotNull()).select(
@@ -52,14 +56,7 @@ def labelled_rows(clicks: DataFrame, ledger: DataFrame) -> DataFrame:
     return rows.withColumn("holdout", holdout).withColumn("label", F.col("isConfirmed").cast("double"))
 
 
-def user_activity(clicks: DataFrame) -> DataFrame:
-    ev = clicks.where(F.col("userId").isNotNull())
-    return ev.groupBy("userId").agg(
-        F.log1p(F.count(F.lit(1))).alias("user_events"),
-    )
-
-
-def _features(rows: DataFrame, activity: DataFrame, train: DataFrame) -> DataFrame:
+def _features(rows: DataFrame, train: DataFrame) -> DataFrame:
     prior = train.agg(F.avg("label")).first()[0]
     prior = 0.5 if prior is None else float(prior)
     channel = F.coalesce(F.col("channelId"), F.lit("<null>"))
@@ -68,19 +65,20 @@ def _features(rows: DataFrame, activity: DataFrame, train: DataFrame) -> DataFra
             "channel_rate"
         )
     )
-    out = rows.withColumn("_ch", channel).join(rate, "_ch", "left").join(activity, "userId", "left")
+    out = rows.withColumn("_ch", channel).join(rate, "_ch", "left")
     cost = F.coalesce(F.col("billingCost"), F.lit(0.0))
     return out.select(
         "*",
         F.log1p(F.greatest(cost, F.lit(0.0))).alias("log_cost"),
+        F.coalesce(F.col("userId") == SHARED_USER, F.lit(False)).cast("double").alias("shared_user"),
         (cost > LARGE_AMOUNT).cast("double").alias("large"),
-    ).fillna({"user_events": 0.0, "channel_rate": prior})
+    ).fillna({"channel_rate": prior})
 
 
 def pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            VectorAssembler(inputCols=["channel_rate", "user_events", "large", "log_cost"], outputCol="features"),
+            VectorAssembler(inputCols=["channel_rate", "shared_user", "large", "log_cost"], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
@@ -90,8 +88,7 @@ def confirmation_propensity(clicks: DataFrame, ledger: DataFrame) -> DataFrame:
     """``purchaseId, score`` for every held-out purchase id: predicted probability of confirmation."""
     rows = cut_lineage(labelled_rows(clicks, ledger))
     train = rows.where(~F.col("holdout"))
-    activity = user_activity(clicks)
-    feats = cut_lineage(_features(rows, activity, train))
+    feats = cut_lineage(_features(rows, train))
     model = pipeline().fit(feats.where(~F.col("holdout")))
     scored = model.transform(feats.where(F.col("holdout")).drop("label"))
     p = vector_to_array(F.col("probability"))[1]

@@ -151,10 +151,10 @@ def approx_cost_quantiles_per_campaign(facts: DataFrame, accuracy: int = 10_000)
     return out.select("campaignId", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def approx_distinct_sessions_per_channel(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct attributed sessions per campaign and channel."""
+def approx_distinct_sessions_per_channel(facts: DataFrame, precision: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct attributed sessions per campaign and channel."""
     return facts.groupBy("campaignId", "channelId").agg(
-        F.approx_count_distinct("sessionId", rsd).cast("double").alias("sessions_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("sessionId", precision)).cast("double").alias("sessions_est")
     )
 
 

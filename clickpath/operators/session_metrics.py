@@ -173,10 +173,10 @@ def user_revenue_summary(clicks: DataFrame, ledger: DataFrame) -> DataFrame:
     return out.select(T.USER, "sessions", F.coalesce(F.col("fact_rows"), F.lit(0)).alias("fact_rows"), "confirmed_revenue")
 
 
-def approx_distinct_users_per_campaign(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users starting sessions of each campaign."""
+def approx_distinct_users_per_campaign(clicks: DataFrame, precision: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct users starting sessions of each campaign."""
     s = build_sessions(clicks)
-    return s.groupBy("campaignId").agg(F.approx_count_distinct("userId", rsd).cast("double").alias("users_est"))
+    return s.groupBy("campaignId").agg(F.hll_sketch_estimate(F.hll_sketch_agg("userId", precision)).cast("double").alias("users_est"))
 
 
 # Reference SQL (DuckDB): session contents counted with correlated subqueries.

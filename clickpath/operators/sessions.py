@@ -75,7 +75,7 @@ def numbered_markers(clicks: DataFrame, seconds: DataFrame | None = None, materi
     mk = markers(clicks).join(sec.select(T.USER, T.TIME, "_mk_before", "_mk", "_next_time"), [T.USER, T.TIME])
     w = Window.partitionBy(T.USER, T.TIME).orderBy(*T.tie_order(F.col("_mk_before")))
     mk = mk.withColumn("_r", F.row_number().over(w))
-    mk = mk.withColumn("num", (F.col("_mk_before") + F.col("_r")).cast("int"))
+    mk = mk.withColumn("num", F.col("_mk_before") + F.col("_r"))
     # The next marker shares this instant unless this is the instant's last one.
     following = F.when(F.col("_r") < F.col("_mk"), F.col(T.TIME)).otherwise(F.col("_next_time"))
     return mk.withColumn("nextTime", F.when(F.col("eventType") == APP_OPEN, following))
@@ -83,7 +83,9 @@ def numbered_markers(clicks: DataFrame, seconds: DataFrame | None = None, materi
 
 def session_markers(clicks: DataFrame, materialized: bool = False) -> DataFrame:
     """Each user's markers numbered in time order, with the next marker's time on opens."""
-    return numbered_markers(clicks, materialized=materialized).select(*MARKER_COLUMNS)
+    markers_ = numbered_markers(clicks, materialized=materialized)
+    # The table's column is a 32-bit one; everything else works with the long number.
+    return markers_.withColumn("num", F.col("num").cast("int")).select(*MARKER_COLUMNS)
 
 
 def sessions_with_num(clicks: DataFrame, seconds: DataFrame | None = None, materialized: bool = False) -> DataFrame:
@@ -119,10 +121,11 @@ def interval_matches(clicks: DataFrame, materialized: bool = False) -> DataFrame
     pe = purchase_events(clicks).join(sec.select(T.USER, T.TIME, "_mk_before", "_mk"), [T.USER, T.TIME])
     cand = pe.select(
         T.USER, "eventId", T.TIME, "purchaseId",
+        # Only odd markers start sessions.
         F.explode(
-            F.sequence(F.col("_mk_before").cast("int"), (F.col("_mk_before") + F.col("_mk")).cast("int"))
+            F.filter(F.sequence(F.col("_mk_before"), F.col("_mk_before") + F.col("_mk")), lambda n: n % 2 == 1)
         ).alias("num"),
-    ).where(F.col("num") >= 1)
+    )
     joined = cand.join(sessions, [T.USER, "num"])
     joined = joined.where(
         F.col("end").isNotNull() & (F.col("start") <= F.col(T.TIME)) & (F.col(T.TIME) <= F.col("end"))

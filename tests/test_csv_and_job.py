@@ -11,23 +11,23 @@ from clickpath.sources import csv_files as CSV
 
 CLICKS_A = (
     "userId,eventId,eventTime,eventType,attributes\r\n"
-    'u1,u1_e1,2019-01-01 0:00:00,app_open,"{{""campaign_id"": ""cmp1"",  ""channel_id"": ""Google, Ads""}}"\r\n'
-    "u1,u1_e2,2019-01-01 0:01:00,purchase,\"{{\"\"purchase_id\"\": \"\"p1\"\"}}\"\r\n"
-    "u1,u1_e3,2019-01-01 0:02:00,app_close,\r\n"
-    "u9,u9_e1,not a time,app_open,"
+    'mia,m-open,2026-03-09 7:15:00,app_open,"{{""campaign_id"": ""snow"", ""channel_id"": ""Posters, Trams""}}"\r\n'
+    'mia,m-buy,2026-03-09 7:20:30,purchase,"{{""purchase_id"": ""sled""}}"\r\n'
+    "mia,m-close,2026-03-09 7:31:00,app_close,\r\n"
+    "noa,n-open,some day,app_open,"
 )
 # Same kind of file with its columns in another order and a quoted line break.
 CLICKS_B = (
     "eventType,userId,attributes,eventId,eventTime\r\n"
-    'app_open,u2,"{{""campaign_id"": ""cmp2"",\r\n ""channel_id"": "" Yandex Ads ""}}",u2_e1,2019-01-01 13:00:10\r\n'
-    'purchase,u2,"{{""purchase_id"": ""p2""}}",u2_e2,2019-01-01 13:03:00\r\n'
-    "app_close,u2,,u2_e3,2019-01-01 13:06:00"
+    'app_open,oli,"{{""campaign_id"": ""thaw"",\r\n ""channel_id"": "" Town Crier ""}}",o-open,2026-03-09 22:40:00\r\n'
+    'purchase,oli,"{{""purchase_id"": ""boots""}}",o-buy,2026-03-09 22:41:10\r\n'
+    "app_close,oli,,o-close,2026-03-09 22:59:59"
 )
 PURCHASES = (
     "purchaseId,purchaseTime,billingCost,isConfirmed\r\n"
-    "p1,2019-01-01 0:01:05,100.5,TRUE\r\n"
-    "p2,2019-01-02 1:12:15,200,false\r\n"
-    "p3,2019-01-01 1:12:15,300,TRUE"
+    "sled,2026-03-09 8:00:00,64.75,TRUE\r\n"
+    "boots,2026-03-10 0:10:00,81,false\r\n"
+    "scarf,2026-03-11 9:09:09,15,TRUE"
 )
 
 
@@ -49,18 +49,18 @@ def exports(workdir):
 def test_read_clicks_binds_by_header_name(spark, exports):
     rows = {r["eventId"]: r for r in CSV.read_clickstream_csv(spark, exports[0]).collect()}
     assert len(rows) == 7
-    assert rows["u1_e1"]["channelId"] == "Google, Ads"
-    assert rows["u2_e1"]["channelId"] == " Yandex Ads "
-    assert rows["u2_e1"]["userId"] == "u2" and rows["u2_e2"]["purchaseId"] == "p2"
-    assert rows["u1_e3"]["attributes"] is None
-    assert rows["u9_e1"]["eventTime"] is None
-    assert str(rows["u1_e2"]["eventTime"]) == "2019-01-01 00:01:00"
+    assert rows["m-open"]["channelId"] == "Posters, Trams"
+    assert rows["o-open"]["channelId"] == " Town Crier "
+    assert rows["o-open"]["userId"] == "oli" and rows["o-buy"]["purchaseId"] == "boots"
+    assert rows["m-close"]["attributes"] is None
+    assert rows["n-open"]["eventTime"] is None
+    assert str(rows["m-buy"]["eventTime"]) == "2026-03-09 07:20:30"
 
 
 def test_read_purchases(spark, exports):
     rows = {r["purchaseId"]: r for r in CSV.read_purchases_csv(spark, exports[1]).collect()}
-    assert rows["p2"]["isConfirmed"] is False and rows["p1"]["isConfirmed"] is True
-    assert rows["p2"]["billingCost"] == 200.0
+    assert rows["boots"]["isConfirmed"] is False and rows["sled"]["isConfirmed"] is True
+    assert rows["boots"]["billingCost"] == 81.0
 
 
 def test_missing_required_column_fails(spark, workdir):
@@ -98,9 +98,9 @@ def test_job_end_to_end_and_rerun(spark, exports, workdir):
         JOB.run(spark, ns.clickstream_path, ns.purchases_path, out_c, out_h, ns.output_save_mode)
         rows = sorted(tuple(r) for r in JOB.read_reports(spark, out_c, out_h).collect())
         assert rows == [
-            ("top_campaigns", "cmp1", None, 100.5, 1),
-            ("top_channel", "cmp1", "Google, Ads", None, 1),
-            ("top_channel", "cmp2", " Yandex Ads ", None, 1),
+            ("top_campaigns", "snow", None, 64.75, 1),
+            ("top_channel", "snow", "Posters, Trams", None, 1),
+            ("top_channel", "thaw", " Town Crier ", None, 1),
         ]
 
 
@@ -127,8 +127,8 @@ def test_ingest_partitions_by_date_and_quarantines(spark, exports, workdir):
         out = ingest_click_exports(spark, exports[0], table, quarantine)
         assert out.count() == 6
     assert spark.read.parquet(quarantine).count() == 1
-    assert {str(r["eventDate"]) for r in out.select("eventDate").distinct().collect()} == {"2019-01-01"}
-    assert os.path.isdir(os.path.join(table, "eventDate=2019-01-01"))
+    assert {str(r["eventDate"]) for r in out.select("eventDate").distinct().collect()} == {"2026-03-09"}
+    assert os.path.isdir(os.path.join(table, "eventDate=2026-03-09"))
 
 
 

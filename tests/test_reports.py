@@ -1,7 +1,5 @@
 """Reports over small hand-built fact tables, DataFrame and SQL forms."""
 
-from datetime import datetime
-
 import pytest
 
 from clickpath.operators import reports as R
@@ -9,44 +7,40 @@ from clickpath.operators.attribution import attributed_purchases
 from clickpath.operators.clicks import prepare_clicks
 from clickpath.plans import sql_reports as SQL
 from clickpath.schemas import FACT
-from tests.builders import buy, close, events_df, ledger_df, open_
+from tests.builders import buy, close, events_df, ledger_df, open_, t
 
 
-def _fixture_b(spark):
+def _garden_shop(spark):
+    """Three shoppers and two campaigns; one order is refused, one has no event, one session is empty."""
     ev = [
-        open_("u1", "u1_e1", 0, "cmp1", "Google Ads"), buy("u1", "u1_e2", 60, "p1"), close("u1", "u1_e3", 120),
-        open_("u2", "u2_e1", 0, "cmp1", "Yandex Ads"), buy("u2", "u2_e2", 180, "p2"), close("u2", "u2_e3", 240),
-        open_("u2", "u2_e6", 86400, "cmp2", "Yandex Ads"), close("u2", "u2_e7", 86640),
-        open_("u3", "u3_e19", 86400 + 46810, "cmp2", "Yandex Ads"), buy("u3", "u3_e20", 86400 + 46980, "p4"),
-        close("u3", "u3_e21", 86400 + 47160),
+        open_("ana", "a-open", 0, "spring", "Radio"), buy("ana", "a-buy", 45, "tulips"), buy("ana", "a-buy2", 50, "spade"),
+        close("ana", "a-close", 90),
+        open_("ben", "b-open", 30, "harvest", "Flyer"), close("ben", "b-close", 31),
+        open_("cho", "c-open", 500, "harvest", "Podcast"), buy("cho", "c-buy", 777, "cider"), close("cho", "c-close", 900),
     ]
     led = [
-        ("p1", datetime(2019, 1, 1, 0, 1, 5), 100.5, True),
-        ("p2", datetime(2019, 1, 1, 0, 3, 10), 200.0, True),
-        ("p3", datetime(2019, 1, 1, 1, 12, 15), 300.0, False),
-        ("p4", datetime(2019, 1, 2, 1, 12, 15), 200.0, True),
+        ("tulips", t(46), 12.25, True), ("spade", t(51), 40.0, False), ("cider", t(800), 17.5, True), ("rake", t(5), 9.0, True),
     ]
     return attributed_purchases(prepare_clicks(events_df(spark, ev)), ledger_df(spark, led))
 
 
 def test_fact_rows(spark):
-    facts = _fixture_b(spark)
-    rows = {r["purchaseId"]: r for r in facts.collect()}
-    assert set(rows) == {"p1", "p2", "p4"}
-    assert (rows["p2"]["sessionId"], rows["p2"]["campaignId"], rows["p2"]["channelId"]) == ("u2_e1", "cmp1", "Yandex Ads")
-    assert rows["p1"]["sessionId"] == "u1_e1"
+    rows = {r["purchaseId"]: (r["sessionId"], r["campaignId"], r["channelId"]) for r in _garden_shop(spark).collect()}
+    assert rows == {
+        "tulips": ("a-open", "spring", "Radio"), "spade": ("a-open", "spring", "Radio"), "cider": ("c-open", "harvest", "Podcast"),
+    }
 
 
 def test_top_campaigns_and_channels(spark):
-    facts = _fixture_b(spark)
+    facts = _garden_shop(spark)
     top = {r["campaignId"]: (r["revenue"], r["rate"]) for r in R.top_campaigns(facts).collect()}
-    assert top == {"cmp1": (300.5, 1), "cmp2": (200.0, 2)}
+    assert top == {"harvest": (17.5, 1), "spring": (12.25, 2)}
     ch = {r["campaignId"]: (r["channelId"], r["channelRate"]) for r in R.top_channel_per_campaign(facts).collect()}
-    assert ch == {"cmp1": ("Google Ads", 1), "cmp2": ("Yandex Ads", 1)}
+    assert ch == {"spring": ("Radio", 1), "harvest": ("Podcast", 1)}
 
 
 def test_sql_forms_equal_dataframe_forms(spark):
-    facts = _fixture_b(spark)
+    facts = _garden_shop(spark)
     df_top = sorted((r["rate"], r["campaignId"], r["revenue"]) for r in R.top_campaigns(facts).collect())
     sql_top = sorted(tuple(r) for r in SQL.sql_top_campaigns(facts).collect())
     assert df_top == sql_top
@@ -59,10 +53,9 @@ def _facts(spark, rows):
     return spark.createDataFrame(rows, FACT)
 
 
-@pytest.mark.parametrize("n,expected", [(1, 2), (8, 9), (10, 10)])
+@pytest.mark.parametrize("n,expected", [(1, 3), (4, 4), (5, 6)])
 def test_ties_at_the_cut_are_kept(spark, n, expected):
-    # Revenues 750, 750, 500, 455, 455, 450, 450, 400, 400, 300.5, 250, 125.2 (two ties straddle cuts).
-    revenue = [750, 750, 500, 455, 455, 450, 450, 400, 400, 300.5, 250, 125.2]
+    revenue = [64, 64, 64, 32, 8, 8, 2]  # ties at the top and in fifth place
     rows = [(f"p{i}", None, float(v), True, f"s{i}", f"cmp{i}", "ch") for i, v in enumerate(revenue)]
     assert R.top_campaigns(_facts(spark, rows), n).count() == expected
 
@@ -110,3 +103,11 @@ def test_duplicate_ids_fan_out(spark):
     assert facts.count() == 4
     rev = {r["campaignId"]: r["revenue"] for r in R.campaign_revenue(facts).collect()}
     assert rev == {"c1": 20.0, "c2": 20.0}
+
+
+def test_distinct_estimates_are_within_five_percent_on_every_row(spark):
+    sizes = [*range(1, 31)] * 20 + [20_000]
+    rows = spark.createDataFrame(list(enumerate(sizes)), "c int, n int").selectExpr("cast(c as string) campaignId", "'x' channelId", "n", "explode(sequence(1, n)) i")
+    facts = rows.selectExpr("campaignId", "channelId", "concat(campaignId, '-', i) sessionId", "n")
+    found = {r["campaignId"]: r["sessions_est"] for r in R.approx_distinct_sessions_per_channel(facts).collect()}
+    assert all(abs(found[str(c)] - n) <= 0.05 * n for c, n in enumerate(sizes))
