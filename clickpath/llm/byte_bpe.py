@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: A single space between other characters always starts a new match of the
 #: split pattern, so the text between two such spaces can be looked up whole.
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
-_REMEMBERED = 300_000
+_REMEMBERED = 120_000
 #: Children of a node of the segment tree, and the value of a pair that can't merge.
 _FAN, _NONE = 16, 1 << 62
 

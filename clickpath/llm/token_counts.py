@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from clickpath.llm.remembered import Remembered
 
 SPACE = "▁"
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _INSIDE = re.compile(f"[^{SPACE}]{SPACE}")
 

@@ -31,7 +31,9 @@ from clickpath.llm.remembered import Remembered
 
 _WORD = re.compile(r"\S+")
 _OTHER = re.compile(r"[\W\d_]+")
-_REMEMBERED = 400_000
+_REMEMBERED = 100_000
+#: Size of a rough table of feature counts, which bounds the memory of training.
+_ROUGH = 1 << 20
 _WINDOW = 48
 
 
@@ -47,13 +49,20 @@ def word_features(word: str) -> list[str]:
 def telling_features(texts: list[str], toxic: list[bool], min_share: float = 0.015, min_documents: int = 8, min_precision: float = 0.95) -> set[str]:
     """Features that nearly only toxic documents hold, and enough of the toxic ones that are unlike each other."""
     vocabularies = [set(text.split()) for text in texts]
+    rough = np.zeros(_ROUGH, np.int32)
+    for words, label in zip(vocabularies, toxic, strict=True):
+        if label and words:
+            rough[list({zlib.crc32(f.encode()) % _ROUGH for word in words for f in word_features(word)})] += 1
     holders: dict[str, set[int]] = defaultdict(set)
+    groups = set()
     for words, label in zip(vocabularies, toxic, strict=True):
         if label and words:
             alike = min(zlib.crc32(word.encode()) for word in words)  # near copies mostly agree on it
+            groups.add(alike)
             for feature in {f for word in words for f in word_features(word)}:
-                holders[feature].add(alike)
-    least = max(min_documents, min_share * len(set().union(*holders.values())))
+                if rough[zlib.crc32(feature.encode()) % _ROUGH] >= min_documents:
+                    holders[feature].add(alike)
+    least = max(min_documents, min_share * len(groups))
     counts = {feature: len(alike) for feature, alike in holders.items() if len(alike) >= least}
     clean: dict[str, int] = defaultdict(int)
     features_of = Remembered(lambda word: [f for f in word_features(word) if f in counts], _REMEMBERED)
@@ -211,7 +220,7 @@ def train(texts: list[str], toxic: list[bool], steps: int = 100) -> ToxicSpans:
     return ToxicSpans(dict(zip(telling, weights.tolist(), strict=False)), float(weights[-5]), weights[-4:].reshape(2, 2).tolist())
 
 
-def train_on(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic", max_rows: int = 5_000) -> ToxicSpans:
+def train_on(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic", max_rows: int = 4_000) -> ToxicSpans:
     """Train on at most ``max_rows`` labelled documents, picked by a hash of their keys."""
     labelled = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, F.col(label).alias("is_toxic"))
     picked = labelled.orderBy(F.xxhash64(key), key).limit(max_rows)
