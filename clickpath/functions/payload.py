@@ -55,6 +55,18 @@ def _objects(c: Column) -> Column:
     return F.when(F.size(found) == 1, found)
 
 
+def _as_written(payload: Column, key: str, value: Column) -> Column:
+    """``value`` of ``key``, but a number with a fraction or exponent as it stands in the text.
+
+    The JSON parser would give such a number a form of its own, ``1.1`` for ``1.10``.
+    """
+    number = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    written = F.regexp_extract_all(payload, F.lit(rf'"{key}"\s*:\s*({number})'), F.lit(1))
+    same = F.filter(written, lambda text: text.try_cast("double") == value.try_cast("double"))
+    has_fraction = payload.rlike(rf'"{key}"\s*:\s*-?[0-9]+[.eE]')
+    return F.when(has_fraction, F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
+
+
 def extracted_ids(event_type: Column, payload: Column) -> list[Column]:
     """``campaignId``/``channelId`` on exact ``app_open`` rows, ``purchaseId`` on exact ``purchase`` rows."""
     is_open = event_type == F.lit(APP_OPEN)
@@ -62,9 +74,9 @@ def extracted_ids(event_type: Column, payload: Column) -> list[Column]:
     # Only opens and purchases can yield ids, so only their payloads are parsed.
     j = parsed(F.when(is_open | is_purchase, payload))
     return [
-        F.when(is_open, j[CAMPAIGN_KEY]).alias("campaignId"),
-        F.when(is_open, j[CHANNEL_KEY]).alias("channelId"),
-        F.when(is_purchase, j[PURCHASE_KEY]).alias("purchaseId"),
+        F.when(is_open, _as_written(payload, CAMPAIGN_KEY, j[CAMPAIGN_KEY])).alias("campaignId"),
+        F.when(is_open, _as_written(payload, CHANNEL_KEY, j[CHANNEL_KEY])).alias("channelId"),
+        F.when(is_purchase, _as_written(payload, PURCHASE_KEY, j[PURCHASE_KEY])).alias("purchaseId"),
     ]
 
 

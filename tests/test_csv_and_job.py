@@ -63,6 +63,21 @@ def test_read_purchases(spark, exports):
     assert rows["boots"]["billingCost"] == 81.0
 
 
+def test_many_column_orders_and_file_names(spark, workdir):
+    folder = os.path.join(workdir, "orders")
+    columns = ["purchaseId", "purchaseTime", "billingCost", "isConfirmed"]
+    values = {"purchaseTime": "2026-04-01 6:00:00", "billingCost": "2.5", "isConfirmed": "TRUE", "note": '"two\r\nlines, one note"'}
+    for k in range(4):
+        order = columns[k:] + ["note"] * (k % 2) + columns[:k]  # every other file has a column more
+        lines = [",".join(order), *[",".join({**values, "purchaseId": f"p{k}-{n}"}[c] for c in order) for n in range(3)]]
+        _write(folder, f"part {k} é%20.csv", "\r\n".join(lines))
+    _write(folder, "copy.csv", ",".join(columns))  # a header and no record
+    _write(folder, "empty.csv", "")
+    rows = CSV.read_purchases_csv(spark, folder).collect()
+    assert sorted(r["purchaseId"] for r in rows) == [f"p{k}-{n}" for k in range(4) for n in range(3)]
+    assert {(str(r["purchaseTime"]), r["billingCost"], r["isConfirmed"]) for r in rows} == {("2026-04-01 06:00:00", 2.5, True)}
+
+
 def test_missing_required_column_fails(spark, workdir):
     folder = os.path.join(workdir, "bad")
     _write(folder, "x.csv", "userId,eventId,eventTime,attributes\r\nu,e,2019-01-01 0:00:00,")
