@@ -17,6 +17,7 @@ import base64
 import functools
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     # position, so the smallest value is the leftmost pair of the lowest rank.
     leaves = [_NONE if (rank := rank_of(piece[i : i + 2])) is None else rank << bits | i for i in range(n)]
     leaves[-1] = _NONE
-    levels = [leaves]
+    levels = [leaves]  # a piece of up to _FAN bytes is a single node
     while len(levels[-1]) > _FAN:
         below = levels[-1]
         levels.append([min(below[k : k + _FAN]) for k in range(0, len(below), _FAN)])
@@ -91,8 +92,18 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 def _words(path: str) -> Remembered:
     """Ids of the text between two word starts, as packed 32-bit integers."""
     ranks, find = read_ranks(path), regex.compile(SPLIT_PATTERN).findall
-    pieces = Remembered(lambda piece: np.array(merge_bytes(piece.encode(), ranks), np.int32).tobytes(), _REMEMBERED)
-    return Remembered(lambda word: b"".join(map(pieces.__getitem__, find(word))), _REMEMBERED)
+
+    def ids(piece: str) -> bytes:
+        return array("i", merge_bytes(piece.encode(), ranks)).tobytes()
+
+    pieces = Remembered(ids, _REMEMBERED)
+
+    def word_ids(word: str) -> bytes:
+        found = find(word)
+        # Mostly a word is one match, which need not be remembered twice.
+        return ids(word) if len(found) == 1 else b"".join(map(pieces.__getitem__, found))
+
+    return Remembered(word_ids, _REMEMBERED)
 
 
 @functools.cache
