@@ -1,8 +1,9 @@
 """Query functions of ``(spark, data_dir)`` over the event log and the ledger.
 
 ``data_dir`` holds ``app_events.parquet`` and ``purchase_ledger.parquet``.  Each
-function reads what it needs and returns a lazy DataFrame; nothing is
-collected or cached.  The names match the operators they run.
+function reads what it needs and returns a DataFrame.  Intermediates that
+several branches read are written to the checkpoint folder while the plan is
+built.  The names match the operators they run.
 """
 
 from __future__ import annotations
