@@ -16,7 +16,6 @@ from __future__ import annotations
 import base64
 import functools
 import os
-import re
 from array import array
 
 import numpy as np
@@ -30,9 +29,6 @@ from clickpath.llm.remembered import Remembered
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: A single space between other characters always starts a new match of the
-#: split pattern, so the text between two such spaces can be looked up whole.
-_WORD_START = re.compile(r"(?<=\S)(?= \S)")
 _REMEMBERED = 120_000
 #: Children of a node of the segment tree, and the value of a pair that can't merge.
 _FAN, _NONE = 16, 1 << 62
@@ -89,21 +85,10 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 @functools.cache
-def _words(path: str) -> Remembered:
-    """Ids of the text between two word starts, as packed 32-bit integers."""
-    ranks, find = read_ranks(path), regex.compile(SPLIT_PATTERN).findall
-
-    def ids(piece: str) -> bytes:
-        return array("i", merge_bytes(piece.encode(), ranks)).tobytes()
-
-    pieces = Remembered(ids, _REMEMBERED)
-
-    def word_ids(word: str) -> bytes:
-        found = find(word)
-        # Mostly a word is one match, which need not be remembered twice.
-        return ids(word) if len(found) == 1 else b"".join(map(pieces.__getitem__, found))
-
-    return Remembered(word_ids, _REMEMBERED)
+def _matches(path: str) -> Remembered:
+    """Ids of the matches of the split pattern, as packed 32-bit integers."""
+    ranks = read_ranks(path)
+    return Remembered(lambda match: array("i", merge_bytes(match.encode(), ranks)).tobytes(), _REMEMBERED)
 
 
 @functools.cache
@@ -122,8 +107,8 @@ def rank_file(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoke
 
 def encode_texts(texts: pa.Array, path: str) -> pa.Array:
     """Lists of ids, one for each text."""
-    ids_of = _words(path).__getitem__
-    packed = [b"".join(map(ids_of, _WORD_START.split(text.as_py() or ""))) for text in texts]
+    ids_of, find = _matches(path).__getitem__, regex.compile(SPLIT_PATTERN).findall
+    packed = [b"".join(map(ids_of, find(text.as_py() or ""))) for text in texts]
     ends = np.cumsum([0] + [len(ids) // 4 for ids in packed], dtype=np.int64)
     flat = np.frombuffer(b"".join(packed), np.int32)
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
