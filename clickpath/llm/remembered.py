@@ -30,3 +30,14 @@ class Remembered(dict):
             self.clear()
         self[text] = value
         return value
+
+    def unseen(self, texts: set[str]) -> list[str]:
+        """Those of ``texts`` that are not held."""
+        return [text for text in texts if text not in self and text not in self.older]
+
+    def keep(self, values: dict[str, Any]) -> None:
+        """Hold values that were worked out together."""
+        if len(self) + len(values) > self.size:
+            self.older = self.copy()
+            self.clear()
+        self.update(values)
