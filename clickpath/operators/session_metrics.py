@@ -34,9 +34,13 @@ def _event_prefix(clicks: DataFrame) -> DataFrame:
     return T.seconds_prefix(sec, ["_n", "_p"])
 
 
-def session_summary(clicks: DataFrame) -> DataFrame:
-    """Each session with its duration and the events and purchase events inside it."""
-    sessions = build_sessions(clicks)
+def session_summary(clicks: DataFrame, materialized: bool = False) -> DataFrame:
+    """Each session with its duration and the events and purchase events inside it.
+
+    ``materialized=True`` says ``clicks`` already is the output of
+    :func:`timeline_events`; ``events`` then counts markers and purchases only.
+    """
+    sessions = build_sessions(clicks, materialized)
     sec = _event_prefix(clicks)
     lo = sec.select(T.USER, F.col(T.TIME).alias("start"), F.col("_n_before").alias("_n0"), F.col("_p_before").alias("_p0"))
     hi = sec.select(
@@ -57,12 +61,13 @@ def session_summary(clicks: DataFrame) -> DataFrame:
 
 def sessions_without_purchase(clicks: DataFrame) -> DataFrame:
     """Sessions containing no purchase event (open-ended sessions always qualify)."""
-    return session_summary(clicks).where(F.col("purchases") == 0).select(*SESSION_COLUMNS)
+    s = session_summary(timeline_events(clicks), materialized=True)
+    return s.where(F.col("purchases") == 0).select(*SESSION_COLUMNS)
 
 
 def campaign_conversion(clicks: DataFrame) -> DataFrame:
     """Sessions, converting sessions and conversion rate per campaign."""
-    s = session_summary(clicks)
+    s = session_summary(timeline_events(clicks), materialized=True)
     out = s.groupBy("campaignId").agg(
         F.count(F.lit(1)).alias("sessions"), F.count(F.when(F.col("purchases") > 0, 1)).alias("converting")
     )

@@ -41,15 +41,10 @@ def timeline_events(clicks: DataFrame) -> DataFrame:
     """Opens, purchases and closes with a known user and time, materialized once.
 
     Sessionization reads this set in several branches (instant counts, marker
-    numbering, the next-marker join, purchase lookups).  Writing it once keeps
-    the wide event log to a single scan and a single payload parse, and the
-    written copy keeps its ``(userId, eventTime)`` partitioning, so the
-    per-instant aggregations and joins that follow need no further exchange.
+    numbering, purchase lookups).  Writing it once keeps the wide event log to
+    a single scan and a single payload parse.
     """
-    tl = sessionizable(clicks, TIMELINE_TYPES).select(*TIMELINE_COLUMNS)
-    # Hash-partitioned on the key of every first-level grouping; including the
-    # time spreads one heavy user over all partitions.
-    return cut_lineage(tl.repartition(T.USER, T.TIME))
+    return cut_lineage(sessionizable(clicks, TIMELINE_TYPES).select(*TIMELINE_COLUMNS))
 
 
 def marker_seconds(clicks: DataFrame) -> DataFrame:
