@@ -29,17 +29,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of close fingerprints."""
-    classes = simhash.near_duplicates(docs, words_each=3, max_bits=2)
-    return docs.join(classes.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each class of close fingerprints: the one with the smallest id.
+
+    Ids may be missing or occur twice, so rows are told apart by a number of
+    their own.  The numbered rows are written once, as the numbers could come
+    out differently when the input is read again.
+    """
+    path = os.path.join(ensure_checkpoint_dir(spark), f"numbered-{uuid.uuid4().hex}")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    classes = simhash.near_duplicates(rows, key="row_number", words_each=3, max_bits=2)
+    # A missing id comes after all others.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
+    first = classes.join(rows.select("row_number", "doc_id"), "row_number").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row_number"), "row_number", "left_semi").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts with every span of personal data replaced by its kind."""
-    found = personal_data.find_personal_data(docs).where(F.size("spans") > 0).select("doc_id", "spans")
-    text = F.when(F.col("spans").isNotNull(), personal_data.masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    masked = docs.join(found, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-    return masked.select(*docs.columns)
+    # The whole row goes along with its spans, as ids may be missing or occur twice.
+    found = personal_data.find_personal_data(docs.select(F.struct(*docs.columns).alias("row"), "text"), key="row")
+    masked = found.select("row.*", "spans").withColumn("text", personal_data.masked(F.col("text"), F.col("spans")))
+    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
