@@ -10,11 +10,13 @@ the most text in blocks above the threshold, or on pages without such an
 element the innermost container of nearly all that text.  All blocks of the
 region belong to the result, so headings and one-word paragraphs stay.
 
-Elements that never hold an article (menus, headers, footers, sidebars, forms,
-scripts, styles) and those whose class or id names a notice, advert or reader
-comments are left out.  A header inside an article stays if it holds the
-heading.  Null and empty pages, and pages without such text, give an empty
-text.
+Elements that never hold an article (menus, headers, footers, sidebars,
+scripts, styles) are left out, and so are forms and elements whose class or id
+names a notice, advert or reader comments.  But a form or a name such as
+"no-sidebar" may also belong to a wrapper around the whole story, so such an
+element stays if it holds the article or most of the dense text.  A header
+inside an article stays if it holds the heading.  Null and empty pages, and
+pages without such text, give an empty text.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Elements that are never part of an article.
-LEFT_OUT = frozenset("nav footer aside form script style noscript template iframe object svg canvas button select textarea dialog menu title head".split())
+LEFT_OUT = frozenset("nav footer aside script style noscript template iframe object svg canvas button select textarea dialog menu title head".split())
+#: Elements that may stand in the head; any other ends it, as its end tag may be omitted.
+OF_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that stand inside a line of text.
@@ -60,6 +64,8 @@ class _Blocks(HTMLParser):
         self.tags = self.elements = 0
         self.articles: set[int] = set()
         self.containers: set[int] = set()
+        self.furniture: set[int] = set()
+        self.in_head = False
         self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
 
     def updatepos(self, i: int, j: int) -> int:
@@ -77,12 +83,11 @@ class _Blocks(HTMLParser):
             return True
         if tag in ("html", "body", "main", "article"):
             return False
-        for name, value in attributes:
-            if name in ("hidden", "aria-hidden") and value in (None, "", "true", "hidden"):
-                return True
-            if name in ("class", "id", "role") and value and not FURNITURE.isdisjoint(map(str.lower, _NAME.findall(value))):
-                return True
-        return False
+        return any(name in ("hidden", "aria-hidden") and value in (None, "", "true", "hidden") for name, value in attributes)
+
+    def end_head(self) -> None:
+        self.close_to({"head"}, {"noscript", "template"})
+        self.in_head = any(name == "head" for name, *_ in self.open)
 
     def close_to(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``within`` stands in between."""
@@ -95,6 +100,8 @@ class _Blocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if self.in_head and tag not in OF_HEAD:
+            self.end_head()
         if tag not in INLINE:
             self.end_block()
             self.close_to({"p"}, {"article", "main", "section", "div", "td", "li", "body", "table"})
@@ -106,6 +113,10 @@ class _Blocks(HTMLParser):
             self.elements += 1
             out = bool(self.open and self.open[-1][1]) or self.left_out(tag, attrs)
             self.open.append((tag, out, self.elements))
+            if tag == "head":
+                self.in_head = True
+            if not out and _is_furniture(tag, attrs):
+                self.furniture.add(self.elements)
             if tag == "article":
                 self.articles.add(self.elements)
             elif tag in CONTAINERS:
@@ -124,10 +135,22 @@ class _Blocks(HTMLParser):
         self.close_to({tag}, stop)
 
     def handle_data(self, data: str) -> None:
+        if self.in_head and self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if not (self.open and self.open[-1][1]):
             self.parts.append(data)
 
 
+def _is_furniture(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+    """Whether an element is a form or named like page furniture."""
+    if tag in ("html", "body", "main", "article"):
+        return False
+    return tag == "form" or any(
+        name in ("class", "id", "role") and value and not FURNITURE.isdisjoint(map(str.lower, _NAME.findall(value)))
+        for name, value in attributes
+    )
+
+
 def _threshold(ratios: np.ndarray) -> float:
     """Middle between the means of the low and the high ratios."""
     low, high = ratios.min(), ratios.max()
@@ -142,20 +165,57 @@ def _threshold(ratios: np.ndarray) -> float:
         low, high = means
 
 
-def content_region(blocks: list[tuple[str, int, tuple[int, ...]]], articles: set[int], containers: set[int]) -> int | None:
-    """Number of the element whose blocks are the main text, or None for the whole page."""
-    lengths = np.array([len(text) for text, *_ in blocks], float)
+def dense_text(blocks: list[tuple[str, int, tuple[int, ...]]]) -> list[int]:
+    """Length of each block's text, zero for blocks below the threshold."""
+    lengths = np.array([len(text) for text, *_ in blocks])
     ratios = lengths / np.maximum(1, [tags for _, tags, _ in blocks])
     reach = np.convolve(np.ones(len(ratios)), _SMOOTH)[2:-2]
     smooth = np.convolve(ratios, _SMOOTH)[2:-2] / reach
-    content = np.flatnonzero(smooth >= _threshold(smooth))
+    return np.where(smooth >= _threshold(smooth), lengths, 0).tolist()
+
+
+def _held(blocks: list[tuple[str, int, tuple[int, ...]]], lengths: list[int]) -> Counter[int]:
+    """Sum of the lengths in each element that holds any."""
     held: Counter[int] = Counter()
-    for i in content:
-        for element in blocks[i][2]:
-            held[element] += lengths[i]
+    for (*_, path), length in zip(blocks, lengths, strict=True):
+        if length:
+            for element in path:
+                held[element] += length
+    return held
+
+
+def without_furniture(
+    blocks: list[tuple[str, int, tuple[int, ...]]], furniture: set[int], articles: set[int]
+) -> list[tuple[str, int, tuple[int, ...]]]:
+    """Blocks outside of ``furniture``, of which wrappers around the story are no part."""
+    if all(furniture.isdisjoint(path) for *_, path in blocks):
+        return blocks
+    dense, lengths = dense_text(blocks), [len(text) for text, *_ in blocks]
+    held, held_in_all = _held(blocks, dense), _held(blocks, lengths)
+    wrappers = {
+        element for element in furniture if held[element] >= _MOST * sum(dense) and 2 * held_in_all[element] > sum(lengths)
+    }
+    article = max((element for element in held if element in articles), key=lambda element: (held[element], -element), default=None)
+    outside = sum(length for (*_, path), length in zip(blocks, dense, strict=True) if furniture.isdisjoint(path))
+    if article is not None and held[article] > outside:
+        wrappers.update(next(path[: path.index(article)] for *_, path in blocks if article in path))
+    furniture = furniture - wrappers
+    kept, tags = [], 0
+    for text, before, path in blocks:
+        tags += before
+        if furniture.isdisjoint(path):
+            kept.append((text, tags, path))
+            tags = 0
+    return kept
+
+
+def content_region(blocks: list[tuple[str, int, tuple[int, ...]]], articles: set[int], containers: set[int]) -> int | None:
+    """Number of the element whose blocks are the main text, or None for the whole page."""
+    dense = dense_text(blocks)
+    held = _held(blocks, dense)
     if found := [element for element in held if element in articles]:
         return max(found, key=lambda element: (held[element], -element))  # of nested articles the outer one
-    found = [element for element in held if element in containers and held[element] >= _MOST * lengths[content].sum()]
+    found = [element for element in held if element in containers and held[element] >= _MOST * sum(dense)]
     return max(found, default=None)  # the innermost has the highest number
 
 
@@ -165,10 +225,11 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    if not page.blocks:
+    blocks = without_furniture(page.blocks, page.furniture, page.articles)
+    if not blocks:
         return ""
-    region = content_region(page.blocks, page.articles, page.containers)
-    return "\n\n".join(text for text, _, path in page.blocks if region is None or region in path)
+    region = content_region(blocks, page.articles, page.containers)
+    return "\n\n".join(text for text, _, path in blocks if region is None or region in path)
 
 
 def extract_main_text(html: Column) -> Column:

@@ -207,6 +207,25 @@ def test_main_text_leaves_page_furniture_out():
     assert [main_text.main_text(page) for page in ("", "<nav>a</nav>", "<", "plain")] == ["", "", "<", "plain"]
 
 
+STORY = "<h1>A long walk</h1>" + "<p>The river turns north behind the old mill and nobody follows it further.</p>" * 4
+STORY_TEXT = "\n\n".join(["A long walk", *["The river turns north behind the old mill and nobody follows it further."] * 4])
+
+
+def test_main_text_of_pages_without_the_end_of_their_head():
+    for start in ("<body>", "<div>", ""):
+        page = f"<html><head><meta charset=utf-8><title>T</title><noscript><img src=a>Off</noscript>{start}{STORY}"
+        assert main_text.main_text(page) == STORY_TEXT
+    assert main_text.main_text("<head><title>T</title>Only a line") == "Only a line"
+
+
+def test_main_text_in_wrappers_named_like_furniture():
+    comments = "<div id=comments><article><p>What a fine walk, I went there last year with my brother.</p></article></div>"
+    for wrapper in ("div class=content-sidebar-wrap", "div class=no-sidebar", "form id=page"):
+        for tag in ("article", "div"):
+            page = f"<body><{wrapper}><{tag}>{STORY}</{tag}><div class=sidebar><p>Read more</p></div>{comments}</{wrapper.split()[0]}></body>"
+            assert main_text.main_text(page) == STORY_TEXT
+
+
 def test_toxic_words_are_learnt_from_labelled_documents(spark):
     rng = random.Random(4)
     words = ["".join(rng.choice("aeioulmnrst") for _ in range(5)) for _ in range(300)]
