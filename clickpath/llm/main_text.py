@@ -5,9 +5,9 @@ events become blocks: the text between two block-level tags, with the number
 of tags met on the way and the element that holds it.  A block's ratio of text
 to tags, smoothed over its neighbours with a Gaussian, is high in running text
 and low in menus, link lists and forms.  Two-means clustering of the smoothed
-ratios finds the threshold between the two.  The content region is the article with
-the most text in blocks above the threshold, or on pages without such an
-element the innermost container of nearly all that text.  All blocks of the
+ratios finds the threshold between the two.  The content region is the
+innermost element that holds nearly all text in blocks above the threshold; if
+an article is among the elements that do, it is the region.  All blocks of the
 region belong to the result, so headings and one-word paragraphs stay.
 
 Elements that never hold an article (menus, headers, footers, sidebars,
@@ -48,7 +48,7 @@ _NAME = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 #: Elements that end an open paragraph or list item of their kind.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("main section div td blockquote center body".split())
-#: Share of the dense text that a container must hold.
+#: Share of the dense text that the region must hold.
 _MOST = 0.85
 #: Weights of a block's neighbours, a Gaussian with a standard deviation of one block.
 _SMOOTH = np.exp(-0.5 * np.square(np.arange(-2, 3)))
@@ -213,10 +213,10 @@ def content_region(blocks: list[tuple[str, int, tuple[int, ...]]], articles: set
     """Number of the element whose blocks are the main text, or None for the whole page."""
     dense = dense_text(blocks)
     held = _held(blocks, dense)
-    if found := [element for element in held if element in articles]:
-        return max(found, key=lambda element: (held[element], -element))  # of nested articles the outer one
-    found = [element for element in held if element in containers and held[element] >= _MOST * sum(dense)]
-    return max(found, default=None)  # the innermost has the highest number
+    most = [element for element in held if held[element] >= _MOST * sum(dense)]
+    if found := [element for element in most if element in articles]:
+        return min(found)  # of nested articles the outer one
+    return max((element for element in most if element in containers), default=None)  # the innermost has the highest number
 
 
 def main_text(html: str) -> str:

@@ -226,6 +226,14 @@ def test_main_text_in_wrappers_named_like_furniture():
             assert main_text.main_text(page) == STORY_TEXT
 
 
+def test_main_text_holds_the_whole_story_whatever_its_elements():
+    teasers = "<section>" + "<article><p>A lamp in the harbour</p></article>" * 2 + "</section>"
+    assert main_text.main_text(f"<body><div>{STORY}</div>{teasers}</body>") == STORY_TEXT
+    parts = f"<article>{STORY}</article>" * 2
+    assert main_text.main_text(f"<body><p>Menu</p><main>{parts}</main></body>") == f"{STORY_TEXT}\n\n{STORY_TEXT}"
+    assert main_text.main_text(f"<body><article><h1>Title</h1><div>{STORY}</div></article></body>") == f"Title\n\n{STORY_TEXT}"
+
+
 def test_toxic_words_are_learnt_from_labelled_documents(spark):
     rng = random.Random(4)
     words = ["".join(rng.choice("aeioulmnrst") for _ in range(5)) for _ in range(300)]
