@@ -4,10 +4,12 @@ Every text gets a few counts.  Texts that are too short or mostly repeat
 themselves fail the plain limits.  For the others the counts become a vector
 of transformed rates, and the vectors of one language and source are compared
 with that group's own centre and spread.  Both come from the minimum
-covariance determinant estimate: starting from the medians, the estimate is
-refined by concentration steps, each of which keeps the share of rows nearest
-to the current centre and takes mean and covariance from those alone, so junk
-doesn't shape the standard by which it is judged.  A small constant added to
+covariance determinant estimate: from each of several starts, medians and
+quartiles, the estimate is refined by concentration steps until it settles.  A
+step keeps the half of the rows nearest to the current centre and takes mean
+and covariance from those alone, and of the settled estimates the one with the
+smallest determinant counts.  So junk doesn't shape the standard by which it is
+judged, even where a third of a group is copies of one bad text.  A small constant added to
 the diagonal of the covariance keeps it invertible where most rows of a group
 agree.  A text is rejected when its squared Mahalanobis distance is beyond the
 chi-square quantile of ``confidence``.
@@ -22,6 +24,8 @@ from __future__ import annotations
 
 import string
 from collections import Counter
+from functools import reduce
+from operator import and_
 from statistics import NormalDist
 
 import numpy as np
@@ -39,8 +43,10 @@ _UPPER = string.ascii_uppercase.encode()
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_punctuation", "n_upper"]
 #: Added to the spread of each transformed rate, in the order of ``_rates``.
 _LEAST_SPREAD = [0.05, 0.15, 0.15, 0.1, 0.1]
-_STEPS = 5
-_KEPT_SHARE = 0.75
+#: Shares of a group that a concentration step may keep: half, and more of groups of a few dozen rows.
+_KEPT_SHARES = [0.5 + k / 20 for k in range(11)]
+#: An estimate has settled when a step lowers the logarithm of its determinant by less.
+_SETTLED = 1e-3
 
 
 def count_text(text: str) -> tuple[int, ...]:
@@ -107,39 +113,58 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 
 def _estimates(moments: DataFrame, size: int) -> DataFrame:
-    """Centre and inverse covariance of each group from its count, sums and sums of products."""
+    """Centre, inverse covariance and log determinant of each estimate from its count, sums and sums of products."""
     least = np.diag(np.square(_LEAST_SPREAD))
 
     def invert(batches):
         for batch in batches:
-            centres, inverses = [], []
-            for n, sums, products in zip(batch["n"], batch["sums"], batch["products"], strict=True):
+            centres, inverses, determinants = [], [], []
+            for n, total, sums, products in zip(batch["n"], batch["total"], batch["sums"], batch["products"], strict=True):
                 centre = np.asarray(sums, float) / n
                 spread = np.zeros((size, size))
                 spread[np.triu_indices(size)] = np.asarray(products, float) / n
                 spread = spread + np.triu(spread, 1).T - np.outer(centre, centre)
                 # The nearest rows alone show too small a spread.
-                inverses.append(np.linalg.inv(spread * _consistency(size) + least).ravel())
+                spread = spread * _consistency(size, n / total) + least
+                inverses.append(np.linalg.inv(spread).ravel())
+                determinants.append(np.linalg.slogdet(spread)[1])
                 centres.append(centre)
-            yield pd.DataFrame({"language": batch["language"], "origin": batch["origin"], "centre": centres, "precision": inverses})
+            found = batch[["language", "origin", "start", "before"]]
+            yield found.assign(centre=centres, precision=inverses, determinant=determinants)
 
-    return moments.mapInPandas(invert, "language string, origin string, centre array<double>, precision array<double>")
+    return moments.mapInPandas(
+        invert, "language string, origin string, start int, before double, centre array<double>, precision array<double>, determinant double"
+    )
 
 
-def _consistency(size: int) -> float:
-    """Covariance of a normal sample over that of its nearest ``_KEPT_SHARE``."""
-    return _KEPT_SHARE / _chi_square_share(chi_square_quantile(_KEPT_SHARE, size), size + 2)
+def _consistency(size: int, share: float) -> float:
+    """Covariance of a normal sample over that of its nearest ``share``."""
+    return share / _chi_square_share(chi_square_quantile(share, size), size + 2) if share < 1 else 1.0
 
 
 def _chi_square_share(value: float, degrees: int) -> float:
     return NormalDist().cdf(((value / degrees) ** (1 / 3) - 1 + 2 / (9 * degrees)) / (2 / (9 * degrees)) ** 0.5)
 
 
-def _by_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    same = [F.col(f"r.{name}").eqNullSafe(F.col(f"g.{name}")) for name in ("language", "origin")]
-    return rows.alias("r").join(groups.alias("g"), same[0] & same[1]).select(
-        "r.*", *[f"g.{name}" for name in groups.columns if name not in ("language", "origin")]
+def _by_group(rows: DataFrame, groups: DataFrame, keys: tuple[str, ...] = ("language", "origin")) -> DataFrame:
+    same = reduce(and_, [F.col(f"r.{name}").eqNullSafe(F.col(f"g.{name}")) for name in keys])
+    return rows.alias("r").join(groups.alias("g"), same).select("r.*", *[f"g.{name}" for name in groups.columns if name not in keys])
+
+
+def _starts(vectors: DataFrame, x: list[Column]) -> DataFrame:
+    """First centres and inverse covariances of each group: its medians with a fixed and with its own spread, and both quartiles."""
+    quartiles = vectors.groupBy("language", "origin").agg(
+        F.array(*[F.percentile_approx(value, [0.25, 0.5, 0.75], 1000) for value in x]).alias("quartiles")
     )
+    centre = lambda k: F.transform("quartiles", lambda of: of[k])
+    diagonal = lambda values: F.array(*[values[i] if i == j else F.lit(0.0) for i in range(len(x)) for j in range(len(x))])
+    fixed = diagonal([F.lit(float(1 / (least + 0.1) ** 2)) for least in _LEAST_SPREAD])
+    # Quartiles of a normal sample are 1.35 standard deviations apart.
+    width = [(F.col("quartiles")[i][2] - F.col("quartiles")[i][0]) / 1.35 for i in range(len(x))]
+    own = diagonal([1 / (width[i] * width[i] + least**2) for i, least in enumerate(_LEAST_SPREAD)])
+    starts = [(centre(1), fixed), (centre(1), own), (centre(0), fixed), (centre(2), fixed)]
+    each = F.explode(F.array(*[F.struct(F.lit(k).alias("start"), c.alias("centre"), p.alias("precision")) for k, (c, p) in enumerate(starts)]))
+    return quartiles.select("language", "origin", each.alias("s")).select("language", "origin", "s.*")
 
 
 def group_standards(vectors: DataFrame) -> DataFrame:
@@ -149,23 +174,31 @@ def group_standards(vectors: DataFrame) -> DataFrame:
     """
     size = len(_LEAST_SPREAD)
     x = [F.col("x")[i] for i in range(size)]
-    medians = vectors.groupBy("language", "origin").agg(
-        F.array(*[F.percentile_approx(value, 0.5, 1000) for value in x]).alias("centre")
-    )
-    start = np.diag(1 / np.square(np.add(_LEAST_SPREAD, 0.1))).ravel().tolist()
-    standards = medians.withColumn("precision", F.array(*map(F.lit, start)))
-    for _ in range(_STEPS):
-        far = _by_group(vectors, standards).withColumn("distance", _distance(x, F.col("centre"), F.col("precision")))
-        far = far.select("language", "origin", "x", "distance")
-        cut = far.groupBy("language", "origin").agg(F.percentile_approx("distance", _KEPT_SHARE, 1000).alias("cut"))
-        near = _by_group(far, cut).where("distance <= cut")
-        moments = near.groupBy("language", "origin").agg(
+    keys = ("language", "origin", "start")
+    going = cut_lineage(_starts(vectors, x).withColumn("determinant", F.lit(float("inf"))))
+    settled = []
+    while not going.isEmpty():
+        far = _by_group(vectors, going).withColumn("distance", _distance(x, F.col("centre"), F.col("precision")))
+        far = far.select(*keys, "x", "distance", "determinant")
+        cut = far.groupBy(*keys).agg(F.count("*").alias("total"), F.percentile_approx("distance", _KEPT_SHARES, 1000).alias("cuts"))
+        # Half of the rows and half of one more than the dimensions, as fewer show no spread.
+        more = F.least(F.lit(len(_KEPT_SHARES) - 1), F.round(10 * (size + 1) / F.col("total")).cast("int"))
+        near = _by_group(far, cut.select(*keys, "total", F.col("cuts")[more].alias("cut")), keys).where("distance <= cut")
+        moments = near.groupBy(*keys).agg(
+            F.max("determinant").alias("before"),
+            F.max("total").alias("total"),
             F.count("*").alias("n"),
             F.array(*map(F.sum, x)).alias("sums"),
             F.array(*[F.sum(x[i] * x[j]) for i in range(size) for j in range(i, size)]).alias("products"),
         )
-        standards = cut_lineage(_estimates(moments, size))
-    return standards
+        found = cut_lineage(_estimates(moments, size))
+        moving = F.col("determinant") < F.col("before") - _SETTLED
+        settled.append(found.where(~moving))
+        going = found.where(moving).drop("before")
+    if not settled:
+        return going.select("language", "origin", "centre", "precision")
+    best = F.min_by(F.struct("centre", "precision"), F.struct("determinant", "start")).alias("best")
+    return cut_lineage(reduce(DataFrame.unionByName, settled).groupBy("language", "origin").agg(best).select("language", "origin", "best.*"))
 
 
 def quality_verdicts(

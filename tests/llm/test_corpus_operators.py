@@ -91,6 +91,15 @@ def test_quality_rules_reject_outliers_and_keep_prose(spark):
     assert sum(kept[i] for i in range(300)) >= 299 and not any(kept[i] for i in range(300, 320 + len(ODD_TEXTS)))
 
 
+@pytest.mark.parametrize("copies", [True, False])
+def test_quality_rules_reject_junk_that_is_a_third_of_a_group(spark, copies):
+    rng = random.Random(6)
+    prose = [" ".join("".join(rng.choices("aeinrst", k=rng.randint(2, 9))) + rng.choice(["", "", "", ",", "."]) for _ in range(rng.randint(60, 200))) for _ in range(300)]
+    junk = [" ".join(f"{word}###" for word in prose[0 if copies else i].split()) for i in range(150)]
+    kept = {row["doc_id"]: row["kept"] for row in quality_rules.quality_verdicts(_docs(spark, [*prose, *junk])).collect()}
+    assert sum(kept[i] for i in range(300)) >= 297 and not any(kept[i] for i in range(300, 450))
+
+
 def _classes(fingerprints, max_bits=2):
     """Smallest index of each class, over all pairs."""
     root = list(range(len(fingerprints)))
