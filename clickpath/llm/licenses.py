@@ -58,6 +58,70 @@ RULES = [
     ("CC-BY-SA-4.0", ("cc-by-sa-4-short",)),
 ]
 
+#: Names of licences in short notices such as "Licensed under the GPL v2."
+SHORT_NAMES = {
+    "MIT": ["the MIT License", "the MIT Licence", "MIT"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License", "Apache-2.0"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License", "BSD-3-Clause"],
+    "ISC": ["the ISC License"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the Mozilla Public License, v. 2.0", "the MPL 2.0", "MPL-2.0"],
+    "EPL-1.0": ["the Eclipse Public License, version 1.0", "the Eclipse Public License 1.0", "the Eclipse Public License v1.0", "EPL-1.0"],
+    "EPL-2.0": ["the Eclipse Public License, version 2.0", "the Eclipse Public License 2.0", "the Eclipse Public License v2.0", "EPL-2.0"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0", "the Boost Software License 1.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "the CC0 1.0 Universal License", "a Creative Commons Zero v1.0 Universal License"],
+    "Unlicense": ["the Unlicense"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0"],
+    "CC-BY-4.0": ["CC BY 4.0"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0"],
+}
+#: Licence, full name, short name and version of the GNU licences.
+_GNU = [
+    ("GPL-2.0", "General", "GPL", "2"), ("GPL-3.0", "General", "GPL", "3"), ("AGPL-3.0", "Affero General", "AGPL", "3"),
+    ("LGPL-2.0", "Library General", "LGPL", "2"), ("LGPL-2.1", "Lesser General", "LGPL", "2.1"), ("LGPL-3.0", "Lesser General", "LGPL", "3"),
+]
+_WORKS = ["program", "library", "software", "file", "work", "project"]
+_UNDER = ["Released under", "Licensed under", "Distributed under", *(f"This {work} is {done} under" for work in _WORKS for done in ("licensed", "released", "distributed"))]
+
+for _licence, _name, _brief, _version in _GNU:
+    _numbers = {_version, _licence.split("-")[1]}
+    _names = [f"the GNU {_name} Public License{mark}{number}" for mark in (", version ", " version ", " v") for number in _numbers]
+    _names += [f"the {gnu}{_brief}{mark}{number}" for gnu in ("", "GNU ") for mark in (" v", "v", " version ", " ") for number in _numbers]
+    SHORT_NAMES[f"{_licence}-only"] = [*_names, f"{_licence}-only"]
+    SHORT_NAMES[f"{_licence}-or-later"] = [*(f"{name}{later}" for name in _names for later in (" or later", " or any later version")), f"{_licence}-or-later"]
+    _terms = [f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {_name} Public License" for work in _WORKS]
+    _published = "as published by the Free Software Foundation"
+    for _kind, _ends in {
+        "only": [f" version {_version} {_published}.", f", version {_version}, {_published}.", f" {_published}; version {_version} of the License.", f" {_published}; version {_version}."],
+        "or-later": [f" {_published}; either version {_version} of the License, or (at your option) any later version.", f" {_published}; either version {_version}, or (at your option) any later version."],
+    }.items():
+        _id = "gpl-free" if (_licence, _kind) == ("GPL-3.0", "or-later") else f"{_licence}-{_kind}-free".lower()
+        SENTENCES[_id] = [*SENTENCES.get(_id, []), *(terms + end for terms in _terms for end in _ends)]
+        RULES += [(f"{_licence}-{_kind}", (_id, "gpl-hope")), (f"{_licence}-{_kind}", (_id,))]
+
+SENTENCES["gpl-hope"] += [f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;" for work in _WORKS]
+SENTENCES |= {
+    "mpl-2-subject": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "mpl-2-copy": [f"If a copy of the MPL was not distributed with this file, You can obtain one at {url}://mozilla.org/MPL/2.0/." for url in ("http", "https")],
+    "epl-1-terms": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"],
+    "epl-2-terms": [
+        f"This program and the accompanying materials are made available under the terms of the Eclipse Public License {version} which is available at {url}://www.eclipse.org/legal/epl-2.0"
+        for version in ("2.0", "v2.0", "v. 2.0") for url in ("http", "https")
+    ],
+    "cc0-waiver": ["To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide."],
+    "cc0-copy": ["You should have received a copy of the CC0 Public Domain Dedication along with this software."],
+    "unlicense-free": ["This is free and unencumbered software released into the public domain."],
+}
+RULES += [
+    ("MPL-2.0", ("mpl-2-subject", "mpl-2-copy")), ("MPL-2.0", ("mpl-2-subject",)), ("EPL-1.0", ("epl-1-terms",)), ("EPL-2.0", ("epl-2-terms",)),
+    ("CC0-1.0", ("cc0-waiver", "cc0-copy")), ("CC0-1.0", ("cc0-waiver",)), ("Unlicense", ("unlicense-free",)),
+]
+for _licence, _names in SHORT_NAMES.items():
+    _id = next((rule[0] for name, rule in RULES if name == _licence and len(rule) == 1 and rule[0].endswith("-short")), f"{_licence}-short".lower())
+    SENTENCES[_id] = [*SENTENCES.get(_id, []), *(f"{under} {name}." for under in _UNDER for name in _names)]
+    if (_licence, (_id,)) not in RULES:
+        RULES.append((_licence, (_id,)))
+
 #: Unknown sentences that may stand between two sentences of a rule, such as list numbers.
 GAP = 2
 
@@ -70,14 +134,27 @@ def normalised(sentence: str) -> str:
     return " ".join(_WORDS.findall(sentence.lower()))
 
 
-_KNOWN = {normalised(sentence): name for name, sentences in SENTENCES.items() for sentence in sentences}
-_OPENINGS = re.compile("|".join(sorted({r"\W+".join(sentence.split()[:3]) for sentence in _KNOWN})), re.IGNORECASE)
-_LONGEST = max(map(len, _KNOWN))
 #: Every known sentence holds one of these, so other texts need no closer look.
-SIGNS = ("licen", "copyright", "permission", "redistribution", "warranty")
+SIGNS = ("licen", "copyright", "permission", "redistribution", "warranty", "released", "distributed", "cc0")
+
 
+class Notices:
+    """Sentences by identifier and rules over them, ready for the search."""
 
-def known_sentences(text: str) -> list[tuple[int, int, int, str]]:
+    def __init__(self, sentences: dict[str, list[str]], rules: list[tuple[str, tuple[str, ...]]]) -> None:
+        self.known = {normalised(sentence): name for name, those in sentences.items() for sentence in those}
+        self.known.pop("", None)
+        self.rules = sorted(rules, key=lambda rule: -len(rule[1]))
+        self.openings = re.compile("|".join(sorted({r"\W+".join(sentence.split()[:3]) for sentence in self.known})) or r"(?!)", re.IGNORECASE)
+        self.longest = max(map(len, self.known), default=0)
+        self.signs = SIGNS if all(any(sign in sentence for sign in SIGNS) for sentence in self.known) else ("",)
+
+
+_STANDARD = Notices(SENTENCES, RULES)
+_KNOWN = _STANDARD.known
+
+
+def known_sentences(text: str, notices: Notices = _STANDARD) -> list[tuple[int, int, int, str]]:
     """``(number, start, end, identifier)`` of the known sentences of a text.
 
     A sentence is looked at from where the opening words of a known one stand,
@@ -85,30 +162,30 @@ def known_sentences(text: str) -> list[tuple[int, int, int, str]]:
     """
     found: list[tuple[int, int, int, str]] = []
     lowered = text.lower()
-    if not any(sign in lowered for sign in SIGNS):
+    if not any(sign in lowered for sign in notices.signs):
         return found
     done = number = 0
-    for opening in _OPENINGS.finditer(text):
+    for opening in notices.openings.finditer(text):
         start = opening.start()
         if start < done or (start and text[start - 1].isalnum()):
             continue
         for end in _END.finditer(text, start):
             sentence = normalised(text[start : end.end()])
-            if sentence in _KNOWN:
+            if sentence in notices.known:
                 number += sum(1 for _ in _END.finditer(text, done, start)) + 1
                 done = end.end()
-                found.append((number, start, done, _KNOWN[sentence]))
+                found.append((number, start, done, notices.known[sentence]))
                 break
-            if len(sentence) > _LONGEST:
+            if len(sentence) > notices.longest:
                 break
     return found
 
 
-def licences(text: str) -> list[dict]:
+def licences(text: str, notices: Notices = _STANDARD) -> list[dict]:
     """Matches of the rules in a text, in order."""
-    sentences = known_sentences(text)
+    sentences = known_sentences(text, notices)
     found = []
-    for name, rule in RULES:
+    for name, rule in notices.rules if sentences else []:
         i = 0
         while i + len(rule) <= len(sentences):
             part = sentences[i : i + len(rule)]
@@ -122,7 +199,7 @@ def licences(text: str) -> list[dict]:
     return sorted(found, key=lambda match: match["start"])
 
 
-def find_licences(text: Column) -> Column:
+def find_licences(text: Column, notices: Notices = _STANDARD) -> Column:
     """Licence notices of a string column: array of ``licence, start, end, whole``, offsets in code points.
 
     ``whole`` is false for a sentence that completes no rule; ``licence`` is then the sentence's identifier.
@@ -131,11 +208,22 @@ def find_licences(text: Column) -> Column:
 
     @F.arrow_udf("array<struct<licence: string, start: bigint, end: bigint, whole: boolean>>")
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([licences(text.as_py() or "") for text in texts], kind)
+        return pa.array([licences(text.as_py() or "", notices) for text in texts], kind)
 
     return scan(text)
 
 
-def licence_matches(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each licence notice: ``key, licence, start, end, whole``."""
-    return docs.select(F.col(key), F.explode(find_licences(F.col(text))).alias("match")).select(key, "match.*")
+def licence_matches(
+    docs: DataFrame,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    sentences: dict[str, list[str]] = SENTENCES,
+    rules: list[tuple[str, tuple[str, ...]]] = RULES,
+) -> DataFrame:
+    """One row for each licence notice: ``key, licence, start, end, whole``.
+
+    ``sentences`` and ``rules`` have the form of ``SENTENCES`` and ``RULES``, which they may extend or replace.
+    """
+    found = find_licences(F.col(text), Notices(sentences, rules))
+    return docs.select(F.col(key), F.explode(found).alias("match")).select(key, "match.*")

@@ -160,6 +160,31 @@ def test_licence_rules_need_their_sentences_in_order(spark):
     assert all(any(sign in sentence for sign in licenses.SIGNS) for sentence in licenses._KNOWN)
 
 
+def test_licence_notices_of_common_licences():
+    gnu = "This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version.\n\nThis {} is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied warranty of\nMERCHANTABILITY."
+    notices = {
+        gnu.format("program", "General", "2", "program"): "GPL-2.0-or-later",
+        gnu.format("program", "General", "3", "program"): "GPL-3.0-or-later",
+        gnu.format("library", "Lesser General", "2.1", "library"): "LGPL-2.1-or-later",
+        gnu.format("program", "Affero General", "3", "program"): "AGPL-3.0-or-later",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.": "MPL-2.0",
+        "Licensed under the Eclipse Public License 2.0.": "EPL-2.0",
+        "This work is licensed under CC0 1.0.": "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "This project is licensed under the GPLv2.": "GPL-2.0-only",
+        "Released under the GNU General Public License, version 2 or later.": "GPL-2.0-or-later",
+    }
+    for text, licence in notices.items():
+        assert [(match["licence"], match["whole"]) for match in licenses.licences(text)] == [(licence, True)]
+
+
+def test_licence_sentences_of_the_caller(spark):
+    docs = _docs(spark, ["Free for all gardeners. Ask before you sell.", "Released under the MIT License."])
+    own = {"garden": ["Free for all gardeners."], "sell": ["Ask before you sell."]}
+    found = licenses.licence_matches(docs, sentences=own, rules=[("Garden", ("garden",)), ("Garden-Sale", ("garden", "sell"))])
+    assert [(row["doc_id"], row["licence"]) for row in found.collect()] == [(0, "Garden-Sale")]
+
+
 def test_mixing_reaches_the_target_weights(spark):
     english, german = "the quick brown fox jumps over the lazy dog ", "der schnelle braune Fuchs springt über den faulen Hund "
     model = mixing.train([english * k for k in range(1, 9)] + [german * k for k in range(1, 9)], ["en"] * 8 + ["de"] * 8)
