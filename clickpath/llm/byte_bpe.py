@@ -220,3 +220,14 @@ def decode(ids: Column, path: str) -> Column:
         return decode_ids(batch, path)
 
     return byte_bpe_decode(ids)
+
+
+def round_trip(text: Column, path: str) -> Column:
+    """A struct with the token ``ids`` of a string column and the bytes ``decoded`` from them."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def byte_bpe_round_trip(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts, path)
+        return pa.StructArray.from_arrays([ids, decode_ids(ids, path)], ["ids", "decoded"])
+
+    return byte_bpe_round_trip(text)

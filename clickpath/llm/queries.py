@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm import (
+    alignment,
     byte_bpe,
+    contamination,
+    fill_in_middle,
     licenses,
     main_text,
     mixing,
@@ -33,13 +36,12 @@ def _read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token ids of every document and the bytes decoded from them, as digests."""
-    path = byte_bpe.rank_file()
-    ids = _read(spark, sf_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), path).alias("ids"))
-    return ids.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), path).alias("decoded")).select(
+    found = byte_bpe.round_trip(F.col("text"), byte_bpe.rank_file()).alias("found")
+    return _read(spark, sf_dir, "documents").select("doc_id", found).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("found.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -119,3 +121,44 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.spans"
     )
+
+
+def fill_in_middle_forms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document in its fill-in-middle form, and the text restored from it, as digests."""
+    docs = _read(spark, sf_dir, "documents")
+    found = docs.select("doc_id", fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("found"))
+    back = fill_in_middle.restore(F.col("found.text"), F.col("found.form"))
+    return found.select("doc_id", "found", back.alias("back")).select(
+        "doc_id",
+        "found.n",
+        "found.form",
+        "found.prefix_chars",
+        "found.middle_chars",
+        F.col("found.sha256").alias("output_sha256"),
+        F.col("back.sha256").alias("restored_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of every document by two tokenizers, and how well the aligned ones correspond."""
+    found = alignment.aligned(F.col("text"), byte_bpe.rank_file(name="byte_bpe_50k.tiktoken"), token_counts.piece_file())
+    rows = _read(spark, sf_dir, "documents").select("doc_id", found.alias("found"))
+    groups = F.when(F.col("found.groups") == "", "").otherwise(F.sha2("found.groups", 256))
+    return alignment.with_link_counts(
+        rows.select("doc_id", "found.n_a", "found.n_b", "found.n_groups", groups.alias("groups_sha256"), "found.links")
+    )
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Test items whose passages occur in the documents."""
+    found = contamination.item_hits(F.col("text"), _read(spark, sf_dir, "benchmark"))
+    docs = _read(spark, sf_dir, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    items = F.array_sort(F.array_distinct(F.transform("hits", lambda hit: hit["item"])))
+    return docs.withColumn("items", items).select(
+        "doc_id",
+        "n_words",
+        contamination.words_hit(F.col("hits")).alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )

@@ -50,6 +50,10 @@ def test_byte_bpe_equals_the_public_tokenizer_and_decodes_back(spark):
     for row in rows:
         assert row["ids"] == public.encode_ordinary(row["text"] or "")
         assert bytes(row["bytes"]) == (row["text"] or "").encode()
+    both = _docs(spark, texts).select("text", byte_bpe.round_trip(F.col("text"), path).alias("found")).select("text", "found.ids", "found.decoded")
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("byte_bpe_round_trip") == 1
+    for row in both.collect():
+        assert row["ids"] == public.encode_ordinary(row["text"] or "") and bytes(row["decoded"]) == (row["text"] or "").encode()
     assert byte_bpe.decode_ids(pa.array([None, [-1], [10**6]], pa.list_(pa.int32())), path).to_pylist() == [b"", None, None]
 
 
