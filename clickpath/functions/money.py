@@ -1,6 +1,6 @@
 """Exact money arithmetic.
 
-Billing amounts arrive as doubles with at most a few decimals.  Summing doubles
+Billing amounts arrive as doubles.  Summing doubles
 makes totals, and therefore ranks and ties, depend on addition order, which on
 a cluster is the shuffle order.  Amounts are therefore summed as decimals and
 only the final total is reported as a double.
@@ -11,12 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type used while summing money: 24 integer digits, 4 decimals.
-MONEY = "decimal(28,4)"
+# Decimal type used while summing money: 20 integer digits, 18 decimals.
+MONEY = "decimal(38,18)"
 
 
 def as_money(c: Column) -> Column:
-    return c.try_cast(MONEY)
+    """A double as the decimal that stands for it.
+
+    An amount without one (NaN, infinite, 20 digits too large or too small) is an
+    error, as a total without it would be wrong.
+    """
+    amount = c.try_cast(MONEY)
+    message = F.concat(F.lit("not an amount of money that can be summed exactly: "), c.cast("string"))
+    return F.when(c.isNull() | (amount.cast("double") == c), amount).otherwise(F.raise_error(message))
 
 
 def exact_sum(c: Column) -> Column:

@@ -9,7 +9,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.schemas import APP_OPEN, CAMPAIGN_KEY, CHANNEL_KEY, PURCHASE, PURCHASE_KEY
@@ -37,49 +37,50 @@ def repaired(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(None).cast("string")).when(is_double_braced(c), inner).otherwise(c)
 
 
-def parsed(c: Column) -> Column:
-    """The repaired payload parsed to ``struct<campaign_id, channel_id, purchase_id>``.
-
-    String values come back decoded, numbers and nested values as their JSON
-    text; a missing key, a JSON null or text that is not a JSON object gives NULL.
-    """
-    return _objects(c)[0]
+#: Of JSON, numbers such as NaN and strings in single quotes are not part.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _objects(c: Column) -> Column:
-    """The text as the only element of a JSON array; NULL unless it is exactly one JSON value.
+def parsed(c: Column) -> Column:
+    """The repaired payload parsed to ``struct<campaign_id, channel_id, purchase_id>``.
 
-    Parsed on its own, a text would also pass with anything after the object.
+    String values come back decoded, numbers and nested values as JSON text; a
+    missing key, a JSON null or text that is not a JSON object gives NULL.
     """
-    found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<struct<{PAYLOAD_STRUCT}>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(found) == 1, found)
+    # Parsed on its own, a text would also pass with anything after the object,
+    # so it is read as the elements of an array, of which there must be one.
+    found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<struct<{PAYLOAD_STRUCT}>>", _STRICT)
+    return F.get(found, 1 - F.size(found))
 
 
 def _as_written(payload: Column, key: str, value: Column) -> Column:
-    """``value`` of ``key``, but a number with a fraction or exponent as it stands in the text.
+    """``value`` of ``key``, but a number as it stands in the text.
 
-    The JSON parser would give such a number a form of its own, ``1.1`` for ``1.10``.
+    The JSON parser gives some numbers a form of its own, ``1.1`` for ``1.10`` and
+    ``0`` for ``-0``.  Only values that look like numbers are read again, from
+    a text with all its numbers in quotes.
     """
-    number = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-    written = F.regexp_extract_all(payload, F.lit(rf'"{key}"\s*:\s*({number})'), F.lit(1))
-    same = F.filter(written, lambda text: text.try_cast("double") == value.try_cast("double"))
-    has_fraction = payload.rlike(rf'"{key}"\s*:\s*-?[0-9]+[.eE]')
-    return F.when(has_fraction, F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
-
-
-def extracted_ids(event_type: Column, payload: Column) -> list[Column]:
-    """``campaignId``/``channelId`` on exact ``app_open`` rows, ``purchaseId`` on exact ``purchase`` rows."""
-    is_open = event_type == F.lit(APP_OPEN)
-    is_purchase = event_type == F.lit(PURCHASE)
-    # Only opens and purchases can yield ids, so only their payloads are parsed.
-    j = parsed(F.when(is_open | is_purchase, payload))
-    return [
-        F.when(is_open, _as_written(payload, CAMPAIGN_KEY, j[CAMPAIGN_KEY])).alias("campaignId"),
-        F.when(is_open, _as_written(payload, CHANNEL_KEY, j[CHANNEL_KEY])).alias("channelId"),
-        F.when(is_purchase, _as_written(payload, PURCHASE_KEY, j[PURCHASE_KEY])).alias("purchaseId"),
-    ]
+    unescaped = F.regexp_replace(payload, r"\\.", "")
+    quoted = F.regexp_replace(unescaped, r'"([^"]*+)"|(-?[0-9][0-9.eE+-]*+)', '"$1$2"')
+    written = F.from_json(quoted, f"`{key}` string", _STRICT)[key]
+    same = written.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike("^-?[0-9]"), F.when(same, written).otherwise(value)).otherwise(value)
+
+
+def with_ids(df: DataFrame) -> DataFrame:
+    """Add ``campaignId``/``channelId`` of exact ``app_open`` rows and ``purchaseId`` of exact ``purchase`` rows."""
+    payload = F.col("attributes")
+    is_open, is_purchase = F.col("eventType") == APP_OPEN, F.col("eventType") == PURCHASE
+    # Only opens and purchases can yield ids, so only their payloads are parsed, each once.
+    found = df.select("*", parsed(F.when(is_open | is_purchase, payload)).alias("_payload"))
+    return found.select(
+        *df.columns,
+        F.when(is_open, _as_written(payload, CAMPAIGN_KEY, F.col(f"_payload.{CAMPAIGN_KEY}"))).alias("campaignId"),
+        F.when(is_open, _as_written(payload, CHANNEL_KEY, F.col(f"_payload.{CHANNEL_KEY}"))).alias("channelId"),
+        F.when(is_purchase, _as_written(payload, PURCHASE_KEY, F.col(f"_payload.{PURCHASE_KEY}"))).alias("purchaseId"),
+    )
 
 
 def is_json_object(c: Column) -> Column:
     """True when ``c`` parses as a JSON object (NULL input gives false)."""
-    return F.coalesce(_objects(c)[0].isNotNull(), F.lit(False))
+    return parsed(c).isNotNull()

@@ -18,7 +18,7 @@ def repair_attributes(df: DataFrame) -> DataFrame:
 
 def extract_attributes(df: DataFrame) -> DataFrame:
     """Add ``campaignId``, ``channelId`` (opens) and ``purchaseId`` (purchases) from ``attributes``."""
-    return df.select("*", *P.extracted_ids(F.col("eventType"), F.col("attributes")))
+    return P.with_ids(df)
 
 
 def prepare_clicks(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:

@@ -111,23 +111,22 @@ def ledger_quality(ledger: DataFrame) -> DataFrame:
     )
 
 
-def payload_form(attributes: F.Column) -> F.Column:
-    t = P.trimmed(attributes)
-    double = P.is_double_braced(attributes) & P.is_json_object(P.repaired(attributes))
-    return (
-        F.when(attributes.isNull(), F.lit("null"))
-        .when(F.length(t) == 0, F.lit("empty"))
-        .when(double, F.lit("double"))
-        .when(P.is_json_object(attributes), F.lit("single"))
-        .otherwise(F.lit("broken"))
-    )
-
-
 def payload_quality(events: DataFrame) -> DataFrame:
-    """Payload forms per event type, with how many yield a campaign id or a purchase id."""
-    j = P.parsed(P.repaired(F.col("attributes")))
-    ev = events.select("eventType", payload_form(F.col("attributes")).alias("form"), j.alias("_j"))
-    return ev.groupBy("eventType", "form").agg(
+    """Payload forms per event type, with how many yield a campaign id or a purchase id.
+
+    A payload in doubled braces is no JSON before its repair, and any other is
+    left as it is, so one parse of the repaired text tells all forms apart.
+    """
+    attributes = F.col("attributes")
+    ev = events.select("eventType", "attributes", P.parsed(P.repaired(attributes)).alias("_j"))
+    form = (
+        F.when(attributes.isNull(), "null")
+        .when(F.length(P.trimmed(attributes)) == 0, "empty")
+        .when(F.col("_j").isNull(), "broken")
+        .when(P.is_double_braced(attributes), "double")
+        .otherwise("single")
+    )
+    return ev.groupBy("eventType", form.alias("form")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.col(f"_j.{CAMPAIGN_KEY}")).alias("with_campaign"),
         F.count(F.col(f"_j.{PURCHASE_KEY}")).alias("with_purchase"),

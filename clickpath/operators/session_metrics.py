@@ -20,8 +20,10 @@ from clickpath.operators.sessions import (
     SESSION_COLUMNS,
     build_sessions,
     interval_matches,
+    matches,
     numbered_markers,
-    timeline_events,
+    numbered_sessions,
+    placed_events,
 )
 from clickpath.schemas import APP_CLOSE, APP_OPEN, PURCHASE, SEARCH_PRODUCT, TIMELINE_TYPES, VIEW_PRODUCT_DETAILS
 
@@ -34,13 +36,9 @@ def _event_prefix(clicks: DataFrame) -> DataFrame:
     return T.seconds_prefix(sec, ["_n", "_p"])
 
 
-def session_summary(clicks: DataFrame, materialized: bool = False) -> DataFrame:
-    """Each session with its duration and the events and purchase events inside it.
-
-    ``materialized=True`` says ``clicks`` already is the output of
-    :func:`timeline_events`; ``events`` then counts markers and purchases only.
-    """
-    sessions = build_sessions(clicks, materialized)
+def session_summary(clicks: DataFrame) -> DataFrame:
+    """Each session with its duration and the events and purchase events inside it."""
+    sessions = build_sessions(clicks)
     sec = _event_prefix(clicks)
     lo = sec.select(T.USER, F.col(T.TIME).alias("start"), F.col("_n_before").alias("_n0"), F.col("_p_before").alias("_p0"))
     hi = sec.select(
@@ -61,15 +59,14 @@ def session_summary(clicks: DataFrame, materialized: bool = False) -> DataFrame:
 
 def sessions_without_purchase(clicks: DataFrame) -> DataFrame:
     """Sessions containing no purchase event (open-ended sessions always qualify)."""
-    s = session_summary(timeline_events(clicks), materialized=True)
-    return s.where(F.col("purchases") == 0).select(*SESSION_COLUMNS)
+    return numbered_sessions(placed_events(clicks)).where(~F.col("converted")).select(*SESSION_COLUMNS)
 
 
 def campaign_conversion(clicks: DataFrame) -> DataFrame:
     """Sessions, converting sessions and conversion rate per campaign."""
-    s = session_summary(timeline_events(clicks), materialized=True)
+    s = numbered_sessions(placed_events(clicks))
     out = s.groupBy("campaignId").agg(
-        F.count(F.lit(1)).alias("sessions"), F.count(F.when(F.col("purchases") > 0, 1)).alias("converting")
+        F.count(F.lit(1)).alias("sessions"), F.count(F.when(F.col("converted"), 1)).alias("converting")
     )
     return out.withColumn("rate", F.col("converting") / F.col("sessions"))
 
@@ -98,7 +95,7 @@ def time_to_purchase(clicks: DataFrame) -> DataFrame:
 
 def marker_anomalies(clicks: DataFrame) -> DataFrame:
     """Per user: marker counts and the patterns that break open/close alternation."""
-    mk = numbered_markers(clicks).select(T.USER, "num", "eventType")
+    mk = numbered_markers(placed_events(clicks)).select(T.USER, "num", "eventType")
     prev = mk.select(T.USER, (F.col("num") + 1).alias("num"), F.col("eventType").alias("_prev"))
     mk = mk.join(prev, [T.USER, "num"], "left")
     is_open = F.col("eventType") == APP_OPEN
@@ -147,9 +144,12 @@ def user_timelines(clicks: DataFrame) -> DataFrame:
     return out.select(T.USER, events.alias("events"), F.size("_items").cast("long").alias("n"))
 
 
-def channel_summary(clicks: DataFrame, facts: DataFrame, materialized: bool = False) -> DataFrame:
-    """Per session channel: sessions started, fact rows and confirmed revenue."""
-    s = build_sessions(clicks, materialized).groupBy("channelId").agg(F.count(F.lit(1)).alias("sessions"))
+def channel_summary(clicks: DataFrame, facts: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+    """Per session channel: sessions started, fact rows and confirmed revenue.
+
+    ``sessions`` are those of ``clicks``, if the caller has them.
+    """
+    s = (build_sessions(clicks) if sessions is None else sessions).groupBy("channelId").agg(F.count(F.lit(1)).alias("sessions"))
     f = facts.groupBy(F.col("channelId").alias("_ch")).agg(
         F.count(F.lit(1)).alias("fact_rows"),
         to_double(exact_sum_where(F.coalesce(F.col("isConfirmed"), F.lit(False)), F.col("billingCost"))).alias(
@@ -164,9 +164,9 @@ def channel_summary(clicks: DataFrame, facts: DataFrame, materialized: bool = Fa
 
 def user_revenue_summary(clicks: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per user with a session: sessions, attributed fact rows and confirmed revenue."""
-    tl = timeline_events(clicks)
-    s = build_sessions(tl, materialized=True).groupBy(T.USER).agg(F.count(F.lit(1)).alias("sessions"))
-    m = interval_matches(tl, materialized=True).where(F.col("purchaseId").isNotNull()).select(T.USER, "purchaseId")
+    placed = placed_events(clicks)
+    s = numbered_sessions(placed).groupBy(T.USER).agg(F.count(F.lit(1)).alias("sessions"))
+    m = matches(placed).where(F.col("purchaseId").isNotNull()).select(T.USER, "purchaseId")
     led = ledger.where(F.col("purchaseId").isNotNull()).select("purchaseId", "billingCost", "isConfirmed")
     f = m.join(led, "purchaseId").groupBy(T.USER).agg(
         F.count(F.lit(1)).alias("fact_rows"),
@@ -277,8 +277,7 @@ def session_event_counts(clicks: DataFrame, counts: dict[str, F.Column]) -> Data
     Uses per-instant prefix counts and two equi-joins on ``(userId, time)``,
     like :func:`session_summary`; open-ended sessions count 0.
     """
-    tl = timeline_events(clicks)
-    sessions = build_sessions(tl, materialized=True)
+    sessions = build_sessions(clicks)
     ev = clicks.where(F.col("userId").isNotNull() & F.col("eventTime").isNotNull())
     names = list(counts)
     sec = ev.groupBy(T.USER, T.TIME).agg(*[F.count(F.when(counts[n], 1)).alias(f"_c{i}") for i, n in enumerate(names)])
@@ -354,9 +353,7 @@ def session_gaps(clicks: DataFrame) -> DataFrame:
     The previous start is a running maximum over the user's sessions, computed
     with the bounded levels of :func:`timeline.running` on the session start.
     """
-    from clickpath.operators.sessions import sessions_with_num
-
-    s = sessions_with_num(timeline_events(clicks), materialized=True)
+    s = numbered_sessions(placed_events(clicks))
     s = T.running(s, [F.col("num")], [T.Scan("_prev", F.unix_micros("start"), "max", inclusive=False)], time="start")
     gap = F.floor((F.unix_micros("start") - F.col("_prev")) / F.lit(1_000_000)).cast("long")
     return s.select(*SESSION_COLUMNS, gap.alias("gap_s"))

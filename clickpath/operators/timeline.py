@@ -66,47 +66,27 @@ def _before(key: Sequence[str], order: Sequence[Column | str]) -> Window:
     return Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _after(key: Sequence[str], order: Sequence[Column | str]) -> Window:
-    return Window.partitionBy(*key).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-
-
 def seconds_prefix(
     seconds: DataFrame,
     counts: Sequence[str],
     key: str = USER,
     time: str = TIME,
-    next_where: str | None = None,
 ) -> DataFrame:
     """For a table with one row per ``(key, time)``, add ``<c>_before``: the sum of ``c`` over earlier times.
 
-    With ``next_where``, also add ``_next_time``: the first later time of the
-    same key whose ``next_where`` count is positive (NULL when none).
-
     Two bounded windows (instants within an hour, hours within a user) replace
     one window over the whole user.  The hour totals are aggregated from the
     hour-partitioned window output, so they need no extra exchange.
     """
     s = seconds.withColumn(_HOUR, hour_bucket(F.col(time)))
     w_in = _before([key, _HOUR], [time])
-    extra_local, extra_hour, extra_next = [], [], []
-    if next_where is not None:
-        flagged = F.when(F.col(next_where) > 0, F.col(time))
-        extra_local = [F.min(flagged).over(_after([key, _HOUR], [time])).alias("_ln")]
-        extra_hour = [F.min(flagged).alias("_hfirst")]
-    local = s.select("*", *[F.sum(c).over(w_in).alias(f"_lb_{c}") for c in counts], *extra_local)
-    hours = local.groupBy(key, _HOUR).agg(*[F.sum(c).alias(f"_ht_{c}") for c in counts], *extra_hour)
+    local = s.select("*", *[F.sum(c).over(w_in).alias(f"_lb_{c}") for c in counts])
+    hours = local.groupBy(key, _HOUR).agg(*[F.sum(c).alias(f"_ht_{c}") for c in counts])
     w_h = _before([key], [_HOUR])
-    if next_where is not None:
-        extra_next = [F.min("_hfirst").over(_after([key], [_HOUR])).alias("_hn")]
-    hours = hours.select(
-        key, _HOUR, *[F.sum(f"_ht_{c}").over(w_h).alias(f"_ho_{c}") for c in counts], *extra_next
-    )
-    out = local.join(hours, [key, _HOUR])
-    nxt = [F.coalesce(F.col("_ln"), F.col("_hn")).alias("_next_time")] if next_where is not None else []
-    return out.select(
+    hours = hours.select(key, _HOUR, *[F.sum(f"_ht_{c}").over(w_h).alias(f"_ho_{c}") for c in counts])
+    return local.join(hours, [key, _HOUR]).select(
         *[F.col(c) for c in seconds.columns],
         *[_combine("sum", F.col(f"_ho_{c}"), F.col(f"_lb_{c}")).alias(f"{c}_before") for c in counts],
-        *nxt,
     )
 
 

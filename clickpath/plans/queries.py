@@ -186,9 +186,7 @@ def approx_distinct_users_per_campaign(spark: SparkSession, data_dir: str) -> Da
 def attribution_strategy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribution tuples whose counts differ between the interval and the stack rule."""
     tl = S.timeline_events(prepared(spark, data_dir))
-    return R.attribution_strategy_diff(
-        S.attribute_interval(tl, materialized=True), Q.attribute_sequence(tl, materialized=True)
-    )
+    return R.attribution_strategy_diff(S.attribute_interval(tl), Q.attribute_sequence(tl, materialized=True))
 
 
 # --- sessions --------------------------------------------------------------
@@ -230,9 +228,9 @@ def user_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel: sessions started, fact rows and confirmed revenue."""
-    tl = S.timeline_events(prepared(spark, data_dir))
-    facts_ = A.join_purchases(ledger(spark, data_dir), S.attribute_interval(tl, materialized=True))
-    return SM.channel_summary(tl, facts_, materialized=True)
+    clicks = prepared(spark, data_dir)
+    placed = S.placed_events(clicks)
+    return SM.channel_summary(clicks, A.join_purchases(ledger(spark, data_dir), S.matches(placed)), S.numbered_sessions(placed))
 
 
 def user_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:

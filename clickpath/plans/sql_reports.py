@@ -8,21 +8,22 @@ query text.  The SQL form puts the rank column first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clickpath.functions.money import MONEY
+from clickpath.functions.money import as_money
 
 FACT_VIEW = "attributed_purchases"
 
 # Campaigns by exact confirmed revenue; rank() keeps ties at the cut.
-TOP_CAMPAIGNS_SQL = f"""
+TOP_CAMPAIGNS_SQL = """
 SELECT rate, campaignId, revenue
 FROM (
   SELECT campaignId,
          CAST(rev AS DOUBLE) AS revenue,
          CAST(RANK() OVER (ORDER BY rev DESC NULLS LAST) AS INT) AS rate
   FROM (
-    SELECT campaignId, SUM(TRY_CAST(billingCost AS {MONEY})) AS rev
-    FROM {{view}}
+    SELECT campaignId, SUM(amount) AS rev
+    FROM {view}
     WHERE isConfirmed
     GROUP BY campaignId
   ) revenue_per_campaign
@@ -48,7 +49,8 @@ WHERE channelRate <= :k
 
 
 def register_facts(facts: DataFrame, view: str = FACT_VIEW) -> str:
-    facts.createOrReplaceTempView(view)
+    """Register the facts, with their cost as an exact ``amount``, as a view."""
+    facts.withColumn("amount", as_money(F.col("billingCost"))).createOrReplaceTempView(view)
     return view
 
 

@@ -34,9 +34,14 @@ def test_timeline_scan_prunes_columns_and_pushes_filters(spark, data_root):
     assert "IsNotNull(userId)" in pushed and "IsNotNull(eventTime)" in pushed and "eventType" in pushed
 
 
-def test_interval_join_is_an_equi_join_on_user_and_marker_number(spark, data_root):
-    plan = _plan(Q.attribute_interval(spark, os.path.join(data_root, "sf0.001")))
-    assert "num" in plan and ("SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan)
+def test_interval_rule_deals_the_events_out_once(spark, data_root):
+    """One exchange before the events are written, then only those that bring the hours of a user together."""
+    from clickpath.operators.sessions import _hour_places
+
+    folder = os.path.join(data_root, "sf0.001")
+    assert _plan(_hour_places(Q.prepared(spark, folder))).count("Exchange hashpartitioning") == 1
+    plan = _plan(Q.attribute_interval(spark, folder))
+    assert plan.count("Exchange hashpartitioning") <= 4 and plan.count("Join") == 1
 
 
 def test_sequence_plan_has_no_python(spark, data_root):
