@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.lineage import cut_lineage
 from clickpath.operators.sessions import interval_matches
+from clickpath.schemas import SHARED_USER
 
 # Last hex digits of the purchase ids that are held out for scoring.
 HOLDOUT_DIGITS = ("0", "1", "2")
@@ -39,10 +40,6 @@ CHANNEL_PRIOR_WEIGHT = 20.0
 LARGE_AMOUNT = 300.0
 
 
-#: Sent by the app before a user id is known, so many people share it.
-SHARED_USER = "u0000000000"
-
-
 def labelled_rows(clicks: DataFrame, ledger: DataFrame) -> DataFrame:
     """Fact rows with a known confirmation flag, with the purchase event's user and time."""
     m = interval_matches(clicks).where(F.col("purchaseId").isNotNull()).select(

@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.operators import attribution as A
 from clickpath.operators import clicks as C
+from clickpath.operators import journeys as J
 from clickpath.operators import propensity as PR
 from clickpath.operators import quality as QL
+from clickpath.operators import reach as RE
 from clickpath.operators import reports as R
+from clickpath.operators import retention as RT
+from clickpath.operators import rollup as RU
 from clickpath.operators import sequence as Q
 from clickpath.operators import session_metrics as SM
 from clickpath.operators import sessions as S
+from clickpath.operators import trends as TR
 from clickpath.plans import job as JOB
 from clickpath.plans import sql_reports as SQL
 from clickpath.sources import csv_files as CSV
@@ -360,3 +365,47 @@ def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per campaign by the time since the user's previous session."""
     return SM.session_gap_report(prepared(spark, data_dir))
+
+
+# --- journeys, cohorts and trends -------------------------------------------
+
+def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions credited to each channel by the share that would be lost without it."""
+    return J.markov_channel_attribution(prepared(spark, data_dir))
+
+
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed revenue per campaign under first-touch, last-touch and linear credit."""
+    return J.multi_touch_attribution(prepared(spark, data_dir), ledger(spark, data_dir))
+
+
+def frequent_channel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of channels that at least 1% of all journeys contain, and how many of those convert."""
+    return J.frequent_channel_paths(prepared(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of each channel and first week who start sessions in later weeks."""
+    return RT.cohort_retention(prepared(spark, data_dir))
+
+
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of each test user not to open the app in the four weeks after the cutoff."""
+    return RT.churn_risk(app_events(spark, data_dir))
+
+
+def marketing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, users, buyers and revenue at every level of campaign, channel and day."""
+    return RU.marketing_rollup(prepared(spark, data_dir), ledger(spark, data_dir))
+
+
+def reach_by_date_range(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Distinct users of each channel in the 1, 7 and 28 days up to every day, from stored daily summaries."""
+    path = path or JOB.run_folder(spark, "daily-reach")
+    RE.add_openings(prepared(spark, data_dir), path)
+    return RE.reach(spark, path)
+
+
+def revenue_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of each campaign's daily revenue between changes of its level."""
+    return TR.revenue_change_points(daily_campaign_revenue(spark, data_dir))

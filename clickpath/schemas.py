@@ -23,6 +23,9 @@ KNOWN_EVENT_TYPES = (APP_OPEN, SEARCH_PRODUCT, VIEW_PRODUCT_DETAILS, PURCHASE, A
 MARKER_TYPES = (APP_OPEN, APP_CLOSE)
 TIMELINE_TYPES = (APP_OPEN, PURCHASE, APP_CLOSE)
 
+# Sent by the app before a user id is known, so many people share it.
+SHARED_USER = "u0000000000"
+
 # Payload keys read from the event attributes.
 CAMPAIGN_KEY = "campaign_id"
 CHANNEL_KEY = "channel_id"

@@ -6,8 +6,11 @@ import duckdb
 import pytest
 
 from clickpath.operators import clicks as C
+from clickpath.operators import journeys as J
 from clickpath.operators import quality as QL
 from clickpath.operators import reports as R
+from clickpath.operators import retention as RT
+from clickpath.operators import rollup as RU
 from clickpath.operators import session_metrics as SM
 from clickpath.operators import sessions as S
 from clickpath.plans import queries as Q
@@ -51,6 +54,9 @@ CASES = {
     "user_activity_skew": (Q.user_activity_skew, QL.USER_ACTIVITY_SKEW_SQL),
     "payload_quality": (Q.payload_quality, QL.PAYLOAD_QUALITY_SQL),
     "campaign_funnel": (Q.campaign_funnel, SM.CAMPAIGN_FUNNEL_SQL),
+    "multi_touch_attribution": (Q.multi_touch_attribution, J.MULTI_TOUCH_ATTRIBUTION_SQL),
+    "cohort_retention": (Q.cohort_retention, RT.COHORT_RETENTION_SQL),
+    "marketing_rollup": (Q.marketing_rollup, RU.MARKETING_ROLLUP_SQL),
     "session_gap_report": (Q.session_gap_report, SM.SESSION_GAP_REPORT_SQL),
 }
 
