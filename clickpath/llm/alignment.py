@@ -138,10 +138,10 @@ def aligned(text: Column, byte_level: str, pieces: str) -> Column:
             codes, times = np.unique(np.array(left, np.int64) << 32 | np.array(right, np.int64), return_counts=True)
             sizes.append((len(a), len(b), len(groups), len(codes)))
             written.append(";".join(groups))
-            links.append((codes >> 32, codes & 0xFFFFFFFF, times))
+            links.append([column.astype(np.int32) for column in (codes >> 32, codes & 0xFFFFFFFF, times)])
         n = np.array(sizes, np.int64).reshape(-1, 4)
         ends = np.concatenate([[0], np.cumsum(n[:, 3])]).astype(np.int32)
-        flat = [pa.array(np.concatenate([[], *column]).astype(np.int32)) for column in zip(*links, strict=True)] or [pa.array([], pa.int32())] * 3
+        flat = [pa.array(np.concatenate(column)) for column in zip(*links, strict=True)] or [pa.array([], pa.int32())] * 3
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(flat, fields=[*_LINK]))
         columns = [pa.array(n[:, 0]), pa.array(n[:, 1]), pa.array(n[:, 2]), pa.array(written, pa.string()), lists]
         return pa.StructArray.from_arrays(columns, ["n_a", "n_b", "n_groups", "groups", "links"])

@@ -54,19 +54,25 @@ _MOST = 0.85
 _SMOOTH = np.exp(-0.5 * np.square(np.arange(-2, 3)))
 
 
+#: Text, tags before and inside it, and the number of the innermost element around it.
+Block = tuple[str, int, int]
+
+
 class _Blocks(HTMLParser):
-    """Collects the blocks of a page: text, tags before and inside it, and the path of open elements."""
+    """Collects the blocks of a page: text, tags before and inside it, and the number of the element that holds it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # tag, left out, number of the element
         self.parts: list[str] = []
-        self.tags = self.elements = 0
+        self.names: Counter[str] = Counter()  # of the open elements
+        self.tags = 0
+        self.parents = [0]  # of every element; 0 is the page itself
         self.articles: set[int] = set()
         self.containers: set[int] = set()
         self.furniture: set[int] = set()
         self.in_head = False
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
+        self.blocks: list[Block] = []
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers are of no use here
@@ -74,12 +80,12 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((text, self.tags, tuple(number for *_, number in self.open)))
+            self.blocks.append((text, self.tags, self.open[-1][2] if self.open else 0))
             self.tags = 0
         self.parts = []
 
     def left_out(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-        if tag in LEFT_OUT or (tag == "header" and not any(name in ("article", "main") for name, *_ in self.open)):
+        if tag in LEFT_OUT or (tag == "header" and not self.names["article"] + self.names["main"]):
             return True
         if tag in ("html", "body", "main", "article"):
             return False
@@ -87,12 +93,15 @@ class _Blocks(HTMLParser):
 
     def end_head(self) -> None:
         self.close_to({"head"}, {"noscript", "template"})
-        self.in_head = any(name == "head" for name, *_ in self.open)
+        self.in_head = self.names["head"] > 0
 
     def close_to(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``within`` stands in between."""
+        if not any(map(self.names.__getitem__, tags)):
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in tags:
+                self.names.subtract(name for name, *_ in self.open[i:])
                 del self.open[i:]
                 return
             if self.open[i][0] in within:
@@ -110,17 +119,19 @@ class _Blocks(HTMLParser):
         elif tag == "br":
             self.parts.append(" ")
         if tag not in VOID:
-            self.elements += 1
+            number = len(self.parents)
+            self.parents.append(self.open[-1][2] if self.open else 0)
             out = bool(self.open and self.open[-1][1]) or self.left_out(tag, attrs)
-            self.open.append((tag, out, self.elements))
+            self.open.append((tag, out, number))
+            self.names[tag] += 1
             if tag == "head":
                 self.in_head = True
             if not out and _is_furniture(tag, attrs):
-                self.furniture.add(self.elements)
+                self.furniture.add(number)
             if tag == "article":
-                self.articles.add(self.elements)
+                self.articles.add(number)
             elif tag in CONTAINERS:
-                self.containers.add(self.elements)
+                self.containers.add(number)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -165,7 +176,7 @@ def _threshold(ratios: np.ndarray) -> float:
         low, high = means
 
 
-def dense_text(blocks: list[tuple[str, int, tuple[int, ...]]]) -> list[int]:
+def dense_text(blocks: list[Block]) -> list[int]:
     """Length of each block's text, zero for blocks below the threshold."""
     lengths = np.array([len(text) for text, *_ in blocks])
     ratios = lengths / np.maximum(1, [tags for _, tags, _ in blocks])
@@ -174,49 +185,57 @@ def dense_text(blocks: list[tuple[str, int, tuple[int, ...]]]) -> list[int]:
     return np.where(smooth >= _threshold(smooth), lengths, 0).tolist()
 
 
-def _held(blocks: list[tuple[str, int, tuple[int, ...]]], lengths: list[int]) -> Counter[int]:
-    """Sum of the lengths in each element that holds any."""
-    held: Counter[int] = Counter()
-    for (*_, path), length in zip(blocks, lengths, strict=True):
-        if length:
-            for element in path:
-                held[element] += length
+def _held(blocks: list[Block], lengths: list[int], parents: list[int]) -> list[int]:
+    """Sum of the lengths in each element.  An element's number is higher than its parent's."""
+    held = [0] * len(parents)
+    for (*_, element), length in zip(blocks, lengths, strict=True):
+        held[element] += length
+    for element in range(len(parents) - 1, 0, -1):
+        held[parents[element]] += held[element]
     return held
 
 
-def without_furniture(
-    blocks: list[tuple[str, int, tuple[int, ...]]], furniture: set[int], articles: set[int]
-) -> list[tuple[str, int, tuple[int, ...]]]:
+def _inside(marked: set[int], parents: list[int]) -> list[bool]:
+    """Whether each element is or lies in one of ``marked``."""
+    inside = [False] * len(parents)
+    for element in range(1, len(parents)):
+        inside[element] = element in marked or inside[parents[element]]
+    return inside
+
+
+def without_furniture(blocks: list[Block], furniture: set[int], articles: set[int], parents: list[int]) -> list[Block]:
     """Blocks outside of ``furniture``, of which wrappers around the story are no part."""
-    if all(furniture.isdisjoint(path) for *_, path in blocks):
+    inside = _inside(furniture, parents)
+    if not any(inside[element] for *_, element in blocks):
         return blocks
     dense, lengths = dense_text(blocks), [len(text) for text, *_ in blocks]
-    held, held_in_all = _held(blocks, dense), _held(blocks, lengths)
-    wrappers = {
-        element for element in furniture if held[element] >= _MOST * sum(dense) and 2 * held_in_all[element] > sum(lengths)
-    }
-    article = max((element for element in held if element in articles), key=lambda element: (held[element], -element), default=None)
-    outside = sum(length for (*_, path), length in zip(blocks, dense, strict=True) if furniture.isdisjoint(path))
-    if article is not None and held[article] > outside:
-        wrappers.update(next(path[: path.index(article)] for *_, path in blocks if article in path))
-    furniture = furniture - wrappers
+    held, held_in_all = _held(blocks, dense, parents), _held(blocks, lengths, parents)
+    least, half = _MOST * sum(dense), sum(lengths) / 2
+    wrappers = {element for element in furniture if held[element] >= least and held_in_all[element] > half}
+    article = max((element for element in articles if held[element]), key=lambda element: (held[element], -element), default=0)
+    outside = sum(length for (*_, element), length in zip(blocks, dense, strict=True) if not inside[element])
+    if held[article] > outside:
+        while article := parents[article]:
+            wrappers.add(article)
+    inside = _inside(furniture - wrappers, parents)
     kept, tags = [], 0
-    for text, before, path in blocks:
+    for text, before, element in blocks:
         tags += before
-        if furniture.isdisjoint(path):
-            kept.append((text, tags, path))
+        if not inside[element]:
+            kept.append((text, tags, element))
             tags = 0
     return kept
 
 
-def content_region(blocks: list[tuple[str, int, tuple[int, ...]]], articles: set[int], containers: set[int]) -> int | None:
-    """Number of the element whose blocks are the main text, or None for the whole page."""
+def content_region(blocks: list[Block], articles: set[int], containers: set[int], parents: list[int]) -> int:
+    """Number of the element whose blocks are the main text, 0 for the whole page."""
     dense = dense_text(blocks)
-    held = _held(blocks, dense)
-    most = [element for element in held if held[element] >= _MOST * sum(dense)]
+    held = _held(blocks, dense, parents)
+    least = max(1, _MOST * sum(dense))
+    most = [element for element in range(1, len(parents)) if held[element] >= least]
     if found := [element for element in most if element in articles]:
         return min(found)  # of nested articles the outer one
-    return max((element for element in most if element in containers), default=None)  # the innermost has the highest number
+    return max((element for element in most if element in containers), default=0)  # the innermost has the highest number
 
 
 def main_text(html: str) -> str:
@@ -225,11 +244,12 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    blocks = without_furniture(page.blocks, page.furniture, page.articles)
+    blocks = without_furniture(page.blocks, page.furniture, page.articles, page.parents)
     if not blocks:
         return ""
-    region = content_region(blocks, page.articles, page.containers)
-    return "\n\n".join(text for text, _, path in blocks if region is None or region in path)
+    region = content_region(blocks, page.articles, page.containers, page.parents)
+    inside = _inside({region}, page.parents)
+    return "\n\n".join(text for text, _, element in blocks if not region or inside[element])
 
 
 def extract_main_text(html: Column) -> Column:

@@ -6,8 +6,13 @@ domain.  A projected-gradient least-squares fit then finds a rate for each
 document, so that the expected tokens of the domains (rate times tokens times
 share, summed over all documents) match the target weights.  Every step of the
 fit is one distributed sum over all documents; only one number for each domain
-comes back.  Rates never fall below ``min_rate``, and the total is chosen so
-that no domain has to shrink.
+comes back.  The steps add up to one slope for each domain, from which a rate is
+projected to at least ``min_rate``.  With a least rate of one or more, the total is
+chosen so that no domain has to shrink, otherwise it stays as it is.
+
+Domains without a target keep the tokens they have.  A target of a domain that no
+document belongs to can't be met: a warning says so, and the other targets keep
+their proportions.  Without labelled rows there are no domains, and all rates are one.
 
 Null text has no tokens; documents without tokens keep the rate at which the
 fit starts, one.
@@ -15,6 +20,7 @@ fit starts, one.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +52,8 @@ class DomainModel:
     weights: np.ndarray  # a row for each bucket and one for the bias
 
     def shares(self, text: str) -> np.ndarray:
+        if not self.domains:
+            return np.zeros(0)
         scores = byte_pair_profile(text) @ self.weights[:-1] + self.weights[-1]
         shares = np.exp(scores - scores.max())
         return shares / shares.sum()
@@ -66,7 +74,7 @@ def train(texts: list[str], domains: list[str], steps: int = 200, decay: float =
     """Fit the classifier by accelerated gradient descent."""
     names = sorted(set(domains))
     if not names:
-        raise ValueError("no labelled rows to learn the domains from")
+        return DomainModel([], np.zeros((_BUCKETS + 1, 0)))
     x = np.stack([np.append(byte_pair_profile(text), 1.0) for text in texts])
     y = np.array(domains)[:, None] == np.array(names)
     weights = ahead = np.zeros((x.shape[1], len(names)))
@@ -88,34 +96,50 @@ def train_on(docs: DataFrame, labelled: DataFrame, *, key: str = "doc_id", text:
     return train(rows["words"].tolist(), rows["is_domain"].tolist())
 
 
-def rate_of(shares: Column, slopes: list[list[float]], min_rate: float = 1.0) -> Column:
-    """Rate of a document after the steps of the fit, each given by a slope for every domain."""
-    rate = F.lit(1.0)
-    for slope in slopes:
-        rate = F.greatest(F.lit(min_rate), rate + sum(shares[k] * part for k, part in enumerate(slope)))
-    return F.when(F.size(shares) > 0, rate).otherwise(1.0)
+def rate_of(shares: Column, slopes: list[float], min_rate: float = 1.0) -> Column:
+    """Rate of a document, given the slope of every domain."""
+    rate = sum((shares[k] * slope for k, slope in enumerate(slopes)), F.lit(1.0))
+    return F.when(F.size(shares) > 0, F.greatest(F.lit(min_rate), rate)).otherwise(1.0)
+
+
+def goal_of(present: np.ndarray, domains: list[str], targets: dict[str, float], min_rate: float) -> np.ndarray:
+    """Tokens that each domain shall have, given those it has."""
+    wanted = np.array([targets.get(domain, 0.0) for domain in domains])
+    if missing := [name for name, weight in targets.items() if weight > 0 and (name not in domains or not present[domains.index(name)])]:
+        warnings.warn(f"no documents of {', '.join(map(str, missing))}: their targets can't be met", stacklevel=3)
+    named = np.array([domain in targets for domain in domains]) & ((wanted > 0) | (min_rate < 1))
+    wanted = np.where(present > 0, wanted, 0.0)
+    if not wanted.any():
+        return present
+    wanted = wanted / wanted.sum()
+    total = (present[wanted > 0] / wanted[wanted > 0]).max() if min_rate >= 1 else present[named].sum()
+    return np.where(named, wanted * total, present)
 
 
-def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float], *, min_rate: float = 1.0, max_steps: int = 30, tolerance: float = 0.002) -> list[list[float]]:
-    """Steps of the projected-gradient fit for ``rate_of``; ``members`` has ``tokens`` and ``shares``."""
+def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float], *, min_rate: float = 1.0, max_steps: int = 200, tolerance: float = 0.002) -> list[float]:
+    """Slopes for :func:`rate_of`; ``members`` has ``tokens`` and ``shares``.
 
-    def totals(slopes: list[list[float]]) -> np.ndarray:
-        tokens = rate_of(F.col("shares"), slopes, min_rate) * F.col("tokens")
+    Warns if the totals are still off by more than ``tolerance`` after ``max_steps``.
+    """
+    slopes = np.zeros(len(domains))
+    if not domains:
+        return []
+
+    def totals() -> np.ndarray:
+        tokens = rate_of(F.col("shares"), slopes.tolist(), min_rate) * F.col("tokens")
         row = members.agg(*[F.sum(tokens * F.col("shares")[k]) for k in range(len(domains))]).first()
         return np.array([value or 0.0 for value in row])
 
-    now = present = totals([])
-    wanted = np.array([targets.get(domain, 0.0) for domain in domains])
-    if not (wanted > 0).any() or not present[wanted > 0].all():
-        return []  # a domain without documents can't be mixed in
-    wanted = wanted / wanted.sum()
-    goal = wanted * (present[wanted > 0] / wanted[wanted > 0]).max()
-    slopes: list[list[float]] = []
-    while len(slopes) < max_steps and np.abs(now - goal).max() > tolerance * goal.sum():
+    now = present = totals()
+    goal = goal_of(present, domains, targets, min_rate)
+    for _ in range(max_steps):
+        if np.abs(now - goal).max() <= tolerance * goal.sum():
+            return slopes.tolist()
         # In units of the tokens that a domain has, the quadratic is well scaled and a step of one is safe.
-        slopes.append(((goal - now) / np.maximum(present, 1.0)).tolist())
-        now = totals(slopes)
-    return slopes
+        slopes += (goal - now) / np.maximum(present, 1.0)
+        now = totals()
+    warnings.warn(f"targets not met: tokens by domain {dict(zip(domains, now.round().tolist(), strict=True))}", stacklevel=2)
+    return slopes.tolist()
 
 
 def _copies(rate: Column, key: str) -> Column:

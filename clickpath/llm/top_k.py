@@ -16,25 +16,31 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERIES_EACH = 1_000
+#: Every candidate goes to each block of queries, and every query to each block of candidates.
+QUERIES_EACH = 5_000
 CANDIDATES_EACH = 10_000
-#: Components beyond this size count as this size, so that sums stay exact.
-_LARGEST = float(1 << 27)
+_LONG = float(1 << 63)
 
 
 def quantised(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of every component; null for vectors that are null, empty or hold null, NaN or infinity."""
+    """``floor(scale * x)`` of every component; null for vectors that are null, empty or hold null, NaN or infinity.
+
+    A component beyond 64 bits is an error.
+    """
     whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & (F.size(vector) > 0)
-    bounded = F.transform(
-        vector, lambda x: F.greatest(F.lit(-_LARGEST), F.least(F.lit(_LARGEST), F.floor(scale * x.cast("double")).cast("double"))).cast("int")
-    )
-    return F.when(whole, bounded)
+    too_large = F.raise_error(F.lit("a component of a vector is too large for 64 bits"))
+
+    def floor(x: Column) -> Column:
+        scaled = scale * x.cast("double")
+        return F.when(F.abs(scaled) < _LONG, F.floor(scaled)).otherwise(too_large)
+
+    return F.when(whole, F.transform(vector, floor))
 
 
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    out = np.zeros((len(vectors), width), np.int64)
+def _matrix(vectors: pd.Series, width: int, exact: type) -> np.ndarray:
+    out = np.zeros((len(vectors), width), exact)
     for row, vector in zip(out, vectors, strict=True):
-        row[: len(vector)] = vector
+        row[: len(vector)] = vector.tolist()
     return out
 
 
@@ -44,11 +50,14 @@ def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
     candidates = candidates.sort_values("id").drop_duplicates("id")
     ids = candidates["id"].to_numpy()
     width = max(map(len, [*queries["vector"], *candidates["vector"]]))
-    weights = np.ascontiguousarray(_matrix(candidates["vector"], width).T)
+    largest = [max((max(map(abs, vector.tolist()), default=0) for vector in side["vector"]), default=0) for side in (queries, candidates)]
+    # Sums that 64 bits may not hold are worked out with integers of any size.
+    exact = np.int64 if width * largest[0] * largest[1] < 1 << 63 else object
+    weights = np.ascontiguousarray(_matrix(candidates["vector"], width, exact).T)
     postings = [(at, weight[at]) if len(at := np.flatnonzero(weight)) < len(ids) else (slice(None), weight) for weight in weights]
     found = []
-    for query, vector in zip(queries["id"], _matrix(queries["vector"], width), strict=True):
-        scores = np.zeros(len(ids), np.int64)
+    for query, vector in zip(queries["id"], _matrix(queries["vector"], width, exact), strict=True):
+        scores = np.zeros(len(ids), exact)
         for term in np.flatnonzero(vector):
             at, weight = postings[term]
             scores[at] += vector[term] * weight
@@ -67,7 +76,7 @@ def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
 def top_k(queries: DataFrame, candidates: DataFrame, *, key: str = "vec_id", vector: str = "vector", k: int = 5) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` best candidates of each query, itself left out.
 
-    ``vector`` holds arrays of integers; a shorter one counts as filled up
+    ``vector`` holds arrays of integers, and a score beyond 64 bits is an error; a shorter one counts as filled up
     with zeros.  Rows with a null key or vector take no part, and of rows that
     share a key one stands for all.
     """

@@ -6,6 +6,7 @@ All texts, names, numbers and addresses here are made up for the tests.
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -155,6 +156,19 @@ def test_top_k_equals_sorting_all_scores(spark, monkeypatch):
     assert found == sorted(expected)
 
 
+@pytest.mark.parametrize("unit", [256, 1 << 22, 1 << 34])
+def test_scores_of_large_components_are_exact(spark, unit):
+    vectors = [[600_000.0, 1.0], [700_000.0, -1.0], [700_000.0, 0.0], [-3.0, 2.0]]
+    whole = [[int(256 * x) * (unit // 256) for x in vector] for vector in vectors]
+    table = spark.createDataFrame([(i, [x * (unit // 256) for x in vector]) for i, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    table = table.select("vec_id", top_k.quantised(F.col("embedding")).alias("vector"))
+    assert [row["vector"] for row in table.orderBy("vec_id").collect()] == whole
+    scores = {i: sum(a * b for a, b in zip(whole[3], whole[i], strict=True)) for i in range(3)}
+    if max(map(abs, scores.values())) < 1 << 63:
+        found = top_k.top_k(table.where("vec_id = 3"), table).orderBy("rank").collect()
+        assert [(row["vec_id"], row["score"]) for row in found] == sorted(scores.items(), key=lambda one: -one[1])
+
+
 def test_licence_rules_need_their_sentences_in_order(spark):
     sentences = licenses.SENTENCES
     notice = "\n\n".join(["Copyright 2001 Nobody", *(sentences[name][0] for name in ("bsd-grant", "bsd-source", "bsd-binary"))])
@@ -202,6 +216,28 @@ def test_mixing_reaches_the_target_weights(spark):
     assert mixed.select("doc_id").distinct().count() == 364
 
 
+def _weights(rates):
+    expected = np.stack(rates["shares"]) * (rates["tokens"] * rates["rate"]).to_numpy()[:, None]
+    return expected.sum(axis=0) / expected.sum()
+
+
+def test_mixing_without_some_documents_or_targets(spark):
+    english, german, french = "the quick brown fox jumps over the lazy dog ", "der schnelle braune Fuchs springt über den faulen Hund ", "le renard brun saute par-dessus le chien "
+    texts = [text * k for text in (english, german, french) for k in range(1, 9)]
+    model = mixing.train(texts, ["en"] * 8 + ["de"] * 8 + ["fr"] * 8)
+    docs = _docs(spark, [english * 3] * 40 + [german * 3] * 20)
+    with pytest.warns(UserWarning, match="no documents of it"):
+        rates = mixing.document_rates(docs, model, {"en": 0.4, "de": 0.4, "it": 0.2}).toPandas()
+    de, en, _ = _weights(rates)
+    assert abs(de - en) < 0.01
+    # An unwanted domain can only go if rates may fall to zero.
+    assert _weights(mixing.document_rates(docs, model, {"en": 1, "de": 0}, min_rate=0).toPandas())[0] < 0.01
+    assert mixing.document_rates(docs, model, {"en": 1, "de": 0}).toPandas()["rate"].between(0.99, 1.01).all()
+    assert mixing.document_rates(_docs(spark, []), model, {"fr": 1}).count() == 0
+    nothing = mixing.train([], [])
+    assert mixing.mixed(docs, nothing, {"en": 1}).count() == 60
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -272,6 +308,15 @@ def test_main_text_holds_the_whole_story_whatever_its_elements():
     assert main_text.main_text(f"<body><article><h1>Title</h1><div>{STORY}</div></article></body>") == f"Title\n\n{STORY_TEXT}"
 
 
+def test_main_text_of_elements_that_never_end():
+    start = time.monotonic()
+    for element in ("<div>word ", "<b>word "):
+        # The region is the innermost element with nearly all of the text.
+        assert main_text.main_text(element * 100_000).count("word") >= 85_000
+    assert main_text.main_text("<section><a>word</i> " * 100_000)
+    assert time.monotonic() - start < 60
+
+
 def test_toxic_words_are_learnt_from_labelled_documents(spark):
     rng = random.Random(4)
     words = ["".join(rng.choice("aeioulmnrst") for _ in range(5)) for _ in range(300)]
