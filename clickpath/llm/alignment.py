@@ -18,6 +18,7 @@ import functools
 import os
 from collections.abc import Callable
 from itertools import accumulate
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,23 @@ PAIRS_BROADCAST = 1_000_000
 _ALIGNED = "struct<n_a: long, n_b: long, n_groups: long, groups: string, links: array<struct<a: int, b: int, times: int>>>"
 _LINK = pa.struct({"a": pa.int32(), "b": pa.int32(), "times": pa.int32()})
 
-#: Ids of a text, and the bytes of each id.
-Encoder = tuple[Callable[[str], list[int]], list[bytes]]
+#: Ids of a text, the bytes of each id, and how many they are.
+Encoder = tuple[Callable[[str], list[int]], list[bytes], list[int]]
+
+
+class _Written(dict):
+    """Ids as text with an ``end``, written once each; a vocabulary bounds the number."""
+
+    def __init__(self, end: str):
+        super().__init__()
+        self.end = end
+
+    def __missing__(self, i: int) -> str:
+        self[i] = text = f"{i}{self.end}"
+        return text
+
+
+_LEFT, _PLAIN = _Written("|"), _Written("")
 
 
 @functools.cache
@@ -49,7 +65,7 @@ def byte_level_encoder(path: str) -> Encoder:
     for token, rank in ranks.items():
         tokens[rank] = token
     known = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return known.encode_ordinary, tokens
+    return known.encode_ordinary, tokens, [*map(len, tokens)]
 
 
 @functools.cache
@@ -61,7 +77,8 @@ def piece_encoder(path: str) -> Encoder:
         name = model.id_to_piece(i)
         return bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace("▁", " ").encode()
 
-    return functools.partial(model.encode, num_threads=1), [piece(i) for i in range(len(model))]
+    tokens = [piece(i) for i in range(len(model))]
+    return functools.partial(model.encode, num_threads=1), tokens, [*map(len, tokens)]
 
 
 def run_length(a: list[int], i: int, b: list[int], j: int) -> int:
@@ -88,19 +105,21 @@ def align(a: list[int], ends_a: list[int], b: list[int], ends_b: list[int]) -> t
     i = j = 0
     while i < len(a):
         if n := run_length(ends_a, i, ends_b, j):
-            left += a[i : i + n]
-            right += b[j : j + n]
-            groups += map("{}|{}".format, a[i : i + n], b[j : j + n])
+            one, other = a[i : i + n], b[j : j + n]
+            left += one
+            right += other
+            groups += map(add, map(_LEFT.__getitem__, one), map(_PLAIN.__getitem__, other))
             i, j = i + n, j + n
-            continue
-        first, other, end, stop = i, j, 0, -1
+            if i == len(a):
+                break
+        first, second, end, stop = i, j, 0, -1
         while end != stop:
             left.append(a[i])
             right.append(b[j])
             end, stop = ends_a[i], ends_b[j]
             i += end <= stop
             j += stop <= end
-        groups.append(",".join(map(str, a[first:i])) + "|" + ",".join(map(str, b[other:j])))
+        groups.append(",".join(map(_PLAIN.__getitem__, a[first:i])) + "|" + ",".join(map(_PLAIN.__getitem__, b[second:j])))
     return groups, left, right
 
 
@@ -110,12 +129,11 @@ def tokens(text: str, one: Encoder, other: Encoder) -> tuple[list[int], list[int
     The first encoder reads the text after a space, the second adds one itself.
     """
     spaced = " " + text
-    (encode_a, bytes_a), (encode_b, bytes_b) = one, other
+    (encode_a, bytes_a, sizes_a), (encode_b, bytes_b, sizes_b) = one, other
     a, b = encode_a(spaced), encode_b(text)
-    parts_a, parts_b = [*map(bytes_a.__getitem__, a)], [*map(bytes_b.__getitem__, b)]
-    if not text or not b"".join(parts_a) == b"".join(parts_b) == spaced.encode():
+    if not text or not b"".join(map(bytes_a.__getitem__, a)) == b"".join(map(bytes_b.__getitem__, b)) == spaced.encode():
         return [], [], [], []
-    return a, [*accumulate(map(len, parts_a))], b, [*accumulate(map(len, parts_b))]
+    return a, [*accumulate(map(sizes_a.__getitem__, a))], b, [*accumulate(map(sizes_b.__getitem__, b))]
 
 
 def aligned(text: Column, byte_level: str, pieces: str) -> Column:
