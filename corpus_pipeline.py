@@ -36,21 +36,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     out differently when the input is read again.
     """
     path = os.path.join(ensure_checkpoint_dir(spark), f"numbered-{uuid.uuid4().hex}")
-    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("row_number")).write.parquet(path)
     rows = spark.read.parquet(path)
-    classes = simhash.near_duplicates(rows, key="row_number", words_each=3, max_bits=2)
+    ids = rows.select("row_number", "row.doc_id")
+    classes = simhash.near_duplicates(rows.select("row_number", "row.text"), key="row_number", words_each=3, max_bits=2)
     # A missing id comes after all others.
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
-    first = classes.join(rows.select("row_number", "doc_id"), "row_number").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first.row_number"), "row_number", "left_semi").select(*docs.columns)
+    first = classes.join(ids, "row_number").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row_number"), "row_number", "left_semi").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts with every span of personal data replaced by its kind."""
     # The whole row goes along with its spans, as ids may be missing or occur twice.
     found = personal_data.find_personal_data(docs.select(F.struct(*docs.columns).alias("row"), "text"), key="row")
-    masked = found.select("row.*", "spans").withColumn("text", personal_data.masked(F.col("text"), F.col("spans")))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    text = personal_data.masked(F.col("row.text"), F.col("spans"))
+    masked = found.select(F.col("row").withField("text", text).alias("row"))
+    return masked.select(F.col("row").withField("n_chars", F.length("row.text").cast("long")).alias("row")).select("row.*").select(*docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
