@@ -26,3 +26,12 @@ def test_each_row_is_masked_by_its_own_spans(spark):
     assert masked.columns == docs.columns
     found = sorted(((row["doc_id"], row["text"], row["n_chars"]) for row in masked.collect()), key=str)
     assert found == [(5, "ask [email] now", 15), (5, "nothing to hide in this row", 27), (5, None, None), (None, "write to [email]", 16)]
+
+
+def test_columns_named_like_those_of_the_stages(spark):
+    docs = _docs(spark, [(1, "write to ann@example.org"), (2, "write to ann@example.org")])
+    for name in ("spans", "row_number", "row", "base", "component_id", "fingerprint"):
+        docs = docs.selectExpr("*", f"concat('kept ', doc_id) AS {name}")
+    kept = corpus_pipeline.mask_personal_data(spark, corpus_pipeline.drop_near_duplicates(spark, docs, ""), "")
+    assert kept.columns == docs.columns
+    assert [tuple(row)[:2] + tuple(row)[5:] for row in kept.collect()] == [(1, "write to [email]", *["kept 1"] * 6)]
