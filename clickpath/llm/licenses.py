@@ -5,7 +5,9 @@ known sentences get an identifier.  A rule is the sequence of identifiers that
 makes up one licence notice; it matches where its sentences follow each other
 with at most ``GAP`` other sentences between two of them.  Longer rules are
 tried first, and a sentence serves one match only.  A known sentence that
-completes no rule is reported as a fragment of its licence.
+completes no rule is reported as a fragment of its licence.  A known sentence may
+hold a slot for a name.  Where a list of conditions goes on after the last one of a
+rule, the licence isn't the rule's, so its match isn't whole.
 
 Null and empty texts have no licences.
 """
@@ -18,6 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Stands for a name of up to ``NAME_WORDS`` words in a known sentence.
+NAME = "<name>"
+NAME_WORDS = 20
+
 #: Licence sentences by identifier, as in the published notices.
 SENTENCES = {
     "mit-short": ["Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License."],
@@ -34,7 +40,14 @@ SENTENCES = {
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."],
-    "bsd-names": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
+    "bsd-names": [
+        f"Neither the name of {NAME} nor the names of {whose} contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+        for whose in ("its", "his", "her", "their", "other", "the")
+    ] + [
+        f"{opening} {NAME} may not be used to endorse or promote products derived from this software without specific prior written permission."
+        for opening in ("The name of", "The names of", "Neither the name of")
+    ],
+    "bsd-adverts": ["All advertising materials mentioning features or use of this software must display the following acknowledgement:"],
     "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
     "cc-by-nc-4-short": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "cc-by-4-short": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
@@ -43,6 +56,7 @@ SENTENCES = {
 
 #: Licence and the sentences of its notice, in order.
 RULES = [
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-adverts", "bsd-names")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache-2-short", "apache-2-use", "apache-2-copy")),
@@ -129,29 +143,48 @@ _WORDS = re.compile(r"[a-z0-9]+")
 #: A sentence ends at ". ", "; ", ": " or an empty line, but a single line break may be a wrapped line.
 _END = re.compile(r"[.;:!?][\"')\]]*(?=\s|$)|\n[ \t]*\n")
 
+#: The mark of a list's next item, and the end of a text in which one was just set.
+_ITEM = r"(?:\(?(?:[0-9]{1,2}|[a-z])[.)]|[*•-])[ \t]+"
+_MARK = re.compile(rf"[ \t]*\n\s*{_ITEM}", re.IGNORECASE)
+_MARKED = re.compile(rf"(?:^|\s){_ITEM}$", re.IGNORECASE)
+
 
 def normalised(sentence: str) -> str:
     return " ".join(_WORDS.findall(sentence.lower()))
 
 
 #: Every known sentence holds one of these, so other texts need no closer look.
-SIGNS = ("licen", "copyright", "permission", "redistribution", "warranty", "released", "distributed", "cc0")
+SIGNS = ("licen", "copyright", "permission", "redistribution", "warranty", "released", "distributed", "cc0", "advertising materials")
 
 
 class Notices:
     """Sentences by identifier and rules over them, ready for the search."""
 
     def __init__(self, sentences: dict[str, list[str]], rules: list[tuple[str, tuple[str, ...]]]) -> None:
-        self.known = {normalised(sentence): name for name, those in sentences.items() for sentence in those}
+        pairs = [(sentence, name) for name, those in sentences.items() for sentence in those]
+        self.known = {normalised(sentence): name for sentence, name in pairs if NAME not in sentence}
         self.known.pop("", None)
+        #: The words before and after the slot of a name.
+        self.named = [(*map(normalised, sentence.split(NAME)), name) for sentence, name in pairs if NAME in sentence]
         self.rules = sorted(rules, key=lambda rule: -len(rule[1]))
-        self.openings = re.compile("|".join(sorted({r"\W+".join(sentence.split()[:3]) for sentence in self.known})) or r"(?!)", re.IGNORECASE)
-        self.longest = max(map(len, self.known), default=0)
-        self.signs = SIGNS if all(any(sign in sentence for sign in SIGNS) for sentence in self.known) else ("",)
+        fixed = [*self.known, *(f"{before} {after}" for before, after, _ in self.named)]
+        openings = {r"\W+".join(sentence.split()[:3]) for sentence in [*self.known, *(before for before, *_ in self.named)]}
+        self.openings = re.compile("|".join(sorted(openings)) or r"(?!)", re.IGNORECASE)
+        self.longest = max(map(len, fixed), default=0) + (20 * NAME_WORDS if self.named else 0)
+        self.signs = SIGNS if all(any(sign in sentence for sign in SIGNS) for sentence in fixed) else ("",)
+
+    def identifier(self, sentence: str) -> str | None:
+        """The identifier of a normalised sentence, if it is known."""
+        if sentence in self.known:
+            return self.known[sentence]
+        for before, after, name in self.named:
+            if sentence.startswith(f"{before} ") and sentence.endswith(f" {after}"):
+                if 0 < len(sentence[len(before) : -len(after)].split()) <= NAME_WORDS:
+                    return name
+        return None
 
 
 _STANDARD = Notices(SENTENCES, RULES)
-_KNOWN = _STANDARD.known
 
 
 def known_sentences(text: str, notices: Notices = _STANDARD) -> list[tuple[int, int, int, str]]:
@@ -171,10 +204,11 @@ def known_sentences(text: str, notices: Notices = _STANDARD) -> list[tuple[int,
             continue
         for end in _END.finditer(text, start):
             sentence = normalised(text[start : end.end()])
-            if sentence in notices.known:
+            name = notices.identifier(sentence)
+            if name:
                 number += sum(1 for _ in _END.finditer(text, done, start)) + 1
                 done = end.end()
-                found.append((number, start, done, notices.known[sentence]))
+                found.append((number, start, done, name))
                 break
             if len(sentence) > notices.longest:
                 break
@@ -191,7 +225,9 @@ def licences(text: str, notices: Notices = _STANDARD) -> list[dict]:
             part = sentences[i : i + len(rule)]
             near = all(b[0] - a[0] <= GAP + 1 for a, b in zip(part, part[1:], strict=False))
             if near and tuple(sentence[3] for sentence in part) == rule:
-                found.append({"licence": name, "start": part[0][1], "end": part[-1][2], "whole": True})
+                # A list of conditions that goes on holds one the rule doesn't know.
+                goes_on = len(rule) > 2 and _MARKED.search(text[max(0, part[-1][1] - 12) : part[-1][1]]) and _MARK.match(text[part[-1][2] : part[-1][2] + 24])
+                found.append({"licence": name, "start": part[0][1], "end": part[-1][2], "whole": not goes_on})
                 del sentences[i : i + len(rule)]
             else:
                 i += 1

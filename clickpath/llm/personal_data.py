@@ -162,7 +162,7 @@ def learn_votes(counts: dict[tuple[str, int, int, int], int], rounds: int = 50)
         found = 1 / (1 + np.exp(-x @ coefficients))
         bend = x.T @ (x * (weight * found * (1 - found))[:, None]) + 0.1 * np.eye(x.shape[1])
         coefficients += np.linalg.solve(bend, x.T @ (weight * (posterior - found)) - 0.1 * coefficients)
-    return {pattern for pattern, score in zip(counts, x @ coefficients, strict=True) if score > 0 and sum(pattern[1:]) >= 2}
+    return {pattern for pattern, score in zip(counts, x @ coefficients, strict=True) if score > 0}
 
 
 def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -15,9 +15,11 @@ agree.  A text is rejected when its squared Mahalanobis distance is beyond the
 chi-square quantile of ``confidence``.
 
 All rows of a group count, in aggregates that Spark combines before the
-shuffle.  Groups under ``min_group_rows`` rows are judged together with the
-other small groups of their language.  Null language or source is a group
-value like any other, and null text is an empty text.
+shuffle.  A few rows say little about their group, so each estimate is blended
+with that of the whole language, which counts like ``language_rows`` rows of the
+group: the fewer rows a group has, the more it is judged by its language, with no
+size at which verdicts turn.  Null language or source is a group value like any
+other, and null text is an empty text.
 """
 
 from __future__ import annotations
@@ -129,11 +131,11 @@ def _estimates(moments: DataFrame, size: int) -> DataFrame:
                 inverses.append(np.linalg.inv(spread).ravel())
                 determinants.append(np.linalg.slogdet(spread)[1])
                 centres.append(centre)
-            found = batch[["language", "origin", "start", "before"]]
+            found = batch[["language", "origin", "start", "before", "total"]]
             yield found.assign(centre=centres, precision=inverses, determinant=determinants)
 
     return moments.mapInPandas(
-        invert, "language string, origin string, start int, before double, centre array<double>, precision array<double>, determinant double"
+        invert, "language string, origin string, start int, before double, total bigint, centre array<double>, precision array<double>, determinant double"
     )
 
 
@@ -168,7 +170,7 @@ def _starts(vectors: DataFrame, x: list[Column]) -> DataFrame:
 
 
 def group_standards(vectors: DataFrame) -> DataFrame:
-    """Minimum covariance determinant estimate of each group.
+    """Minimum covariance determinant estimate of each group, and its number of rows, ``total``.
 
     ``vectors`` has ``language``, ``origin`` and the array ``x``.
     """
@@ -194,13 +196,37 @@ def group_standards(vectors: DataFrame) -> DataFrame:
         found = cut_lineage(_estimates(moments, size))
         moving = F.col("determinant") < F.col("before") - _SETTLED
         settled.append(found.where(~moving))
-        going = found.where(moving).drop("before")
+        going = found.where(moving).drop("before", "total")
     if not settled:
-        return going.select("language", "origin", "centre", "precision")
-    best = F.min_by(F.struct("centre", "precision"), F.struct("determinant", "start")).alias("best")
+        return going.select("language", "origin", F.lit(0).cast("bigint").alias("total"), "centre", "precision")
+    best = F.min_by(F.struct("total", "centre", "precision"), F.struct("determinant", "start")).alias("best")
     return cut_lineage(reduce(DataFrame.unionByName, settled).groupBy("language", "origin").agg(best).select("language", "origin", "best.*"))
 
 
+def blended_standards(standards: DataFrame, language_rows: int) -> DataFrame:
+    """Standards of the groups, each blended with the one of its language, whose ``origin`` is null.
+
+    Centre and spread are those of a mixture of both, weighted by ``total`` and ``language_rows``.
+    """
+    size = len(_LEAST_SPREAD)
+
+    def blend(batches):
+        for batch in batches:
+            centres, inverses = [], []
+            for own, total in zip(batch.itertuples(), batch["total"], strict=True):
+                share = total / (total + language_rows)
+                apart = np.asarray(own.centre) - np.asarray(own.wide_centre)
+                spreads = [np.linalg.inv(np.asarray(p, float).reshape(size, size)) for p in (own.precision, own.wide_precision)]
+                spread = share * spreads[0] + (1 - share) * spreads[1] + share * (1 - share) * np.outer(apart, apart)
+                centres.append(own.wide_centre + share * apart)
+                inverses.append(np.linalg.inv(spread).ravel())
+            yield batch[["language", "origin"]].assign(centre=centres, precision=inverses)
+
+    wide = standards.where("origin is null").select("language", F.col("centre").alias("wide_centre"), F.col("precision").alias("wide_precision"))
+    pairs = _by_group(standards.where("origin is not null"), wide, ("language",))
+    return pairs.mapInPandas(blend, "language string, origin string, centre array<double>, precision array<double>")
+
+
 def quality_verdicts(
     docs: DataFrame,
     *,
@@ -210,7 +236,7 @@ def quality_verdicts(
     source: str = "source",
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    min_group_rows: int = 200,
+    language_rows: int = 200,
     confidence: float = 0.99999,
 ) -> DataFrame:
     """One row for each row of ``docs``: its key, counts, ``base_failed``, ``distance`` and ``kept``.
@@ -227,16 +253,12 @@ def quality_verdicts(
             (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
         )
     )
-    sizes = counted.where("not base_failed").groupBy("language", "source").count().where(F.col("count") >= min_group_rows)
-    large = sizes.select("language", F.col("source").alias("origin"), F.lit(True).alias("large"))
-    judged = (
-        counted.alias("r")
-        .join(large.alias("g"), F.expr("r.language <=> g.language and r.source <=> g.origin"), "left")
-        .select("r.*", F.when(F.col("large"), F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).alias("origin"))
-        .withColumn("x", F.when(~F.col("base_failed"), F.array(*_rates())))
-    )
-    judged = cut_lineage(judged)
-    standards = group_standards(judged.where("not base_failed").select("language", "origin", "x"))
+    origin = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    judged = counted.withColumn("origin", origin).withColumn("x", F.when(~F.col("base_failed"), F.array(*_rates())))
+    # Every vector counts for its group and, with a null origin, for its language.
+    both = F.explode(F.array("origin", F.lit(None))).alias("origin")
+    standards = group_standards(judged.where("not base_failed").select("language", both, "x"))
+    standards = cut_lineage(blended_standards(standards, language_rows))
     x = [F.col("x")[i] for i in range(len(_LEAST_SPREAD))]
     limit = chi_square_quantile(confidence, len(_LEAST_SPREAD))
     same = F.expr("r.language <=> g.language and r.origin <=> g.origin")

@@ -105,6 +105,26 @@ def test_quality_rules_reject_junk_that_is_a_third_of_a_group(spark, copies):
     assert sum(kept[i] for i in range(300)) >= 297 and not any(kept[i] for i in range(300, 450))
 
 
+def test_small_groups_have_a_standard_of_their_own(spark):
+    """Texts in capitals are usual in one small source and outliers in another; the language alone can't tell."""
+    rng = random.Random(7)
+    prose = [" ".join("".join(rng.choices("aeinrst", k=rng.randint(2, 9))) for _ in range(rng.randint(60, 200))) for _ in range(460)]
+    rows = [(i, text.upper() if i < 150 or i == 459 else text, "en", "headlines" if i < 150 else "letters") for i, text in enumerate(prose)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {row["doc_id"]: row["kept"] for row in quality_rules.quality_verdicts(docs).collect()}
+    assert sum(kept[i] for i in range(459)) >= 456 and not kept[459]
+
+
+def test_blended_standards_are_those_of_a_mixture(spark):
+    rng = np.random.default_rng(2)
+    own, wide = rng.normal(1, 2, (90, 5)), rng.normal(0, 1, (30, 5))
+    row = lambda origin, x: ("en", origin, len(x), x.mean(0).tolist(), np.linalg.inv(np.cov(x.T, bias=True)).ravel().tolist())
+    standards = spark.createDataFrame([row("=a", own), row(None, wide)], "language string, origin string, total long, centre array<double>, precision array<double>")
+    found = quality_rules.blended_standards(standards, 30).first()
+    both = np.concatenate([own, wide])
+    assert np.allclose(found["centre"], both.mean(0)) and np.allclose(np.linalg.inv(np.reshape(found["precision"], (5, 5))), np.cov(both.T, bias=True))
+
+
 def _classes(fingerprints, max_bits=2):
     """Smallest index of each class, over all pairs."""
     root = list(range(len(fingerprints)))
@@ -175,7 +195,44 @@ def test_licence_rules_need_their_sentences_in_order(spark):
     texts = [notice, sentences["mit-notice"][0], "Some prose. Licensed under\nthe  APACHE License, version 2.0. More.", "A license is a text."]
     found = [(row["doc_id"], row["licence"], row["whole"]) for row in licenses.licence_matches(_docs(spark, [*texts, *ODD_TEXTS])).collect()]
     assert sorted(found) == [(0, "BSD-2-Clause", True), (1, "mit-notice", False), (2, "Apache-2.0", True)]
-    assert all(any(sign in sentence for sign in licenses.SIGNS) for sentence in licenses._KNOWN)
+    assert licenses.Notices(sentences, licenses.RULES).signs == licenses.SIGNS
+
+
+def test_bsd_notices_with_names_and_further_conditions():
+    known = licenses.SENTENCES
+    two = f"{known['bsd-grant'][0]}\n\n1. {known['bsd-source'][0]}\n2. {known['bsd-binary'][0]}\n"
+    end = "\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS \"AS IS\"."
+    names = known["bsd-names"][0]
+    adverts = f"3. {known['bsd-adverts'][0]}\n   This product includes software developed by Alder Mills.\n"
+    found = lambda text: [(match["licence"], match["whole"]) for match in licenses.licences(text)]
+    assert found(two + end) == [("BSD-2-Clause", True)]
+    for name in ("the copyright holder", "Alder Mills, Inc.", "the University of Nowhere, Department of Looms"):
+        assert found(f"{two}3. {names.replace(licenses.NAME, name)}\n{end}") == [("BSD-3-Clause", True)]
+    assert found(f"{two}{adverts}4. {names.replace(licenses.NAME, 'Alder Mills')}\n{end}") == [("BSD-4-Clause", True)]
+    assert found(f"{two}3. The software must not be used on Sundays.\n{end}") == [("BSD-2-Clause", False)]
+    assert found(f"{two}3. {names.replace(licenses.NAME, 'word ' * 30)}\n{end}") == [("BSD-2-Clause", False)]
+
+
+def test_licence_rules_equal_a_search_from_every_sentence():
+    rng = random.Random(3)
+    sentences = {name: [f"{name} {name} licensed."] for name in "abc"}
+    rules = [("AB", ("a", "b")), ("ABC", ("a", "b", "c")), ("C", ("c",))]
+    notices = licenses.Notices(sentences, rules)
+    for _ in range(300):
+        order = rng.choices("abcx", k=rng.randint(0, 12))
+        left = [(i, name) for i, name in enumerate(order) if name != "x"]
+        expected = []
+        for licence, rule in sorted(rules, key=lambda rule: -len(rule[1])):
+            fits = [
+                run for run in (left[i : i + len(rule)] for i in range(len(left) - len(rule) + 1))
+                if tuple(name for _, name in run) == rule and all(b[0] - a[0] <= licenses.GAP + 1 for a, b in zip(run, run[1:], strict=False))
+            ]
+            # No rule here repeats a sentence, so its matches never overlap.
+            expected += [(run[0][0], licence) for run in fits]
+            left = [one for one in left if not any(one in run for run in fits)]
+        expected += left
+        text = " ".join(sentences.get(name, ["Other words."])[0] for name in order)
+        assert [match["licence"] for match in licenses.licences(text, notices)] == [name for _, name in sorted(expected)], order
 
 
 def test_licence_notices_of_common_licences():
@@ -264,6 +321,15 @@ def test_plain_patterns_equal_simple_ones(spark):
         assert row["base"] == ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans)), text
 
 
+def test_the_classifier_weighs_the_votes():
+    """Where context alone tells most of the spans apart, its single vote is enough; where it says nothing, two votes are needed."""
+    telling = {("name", 1, 1, 1): 400, ("name", 0, 0, 0): 900, ("name", 0, 0, 1): 60, ("name", 1, 0, 1): 200, ("name", 0, 1, 1): 200}
+    accepted = personal_data.learn_votes(telling)
+    assert ("name", 0, 0, 1) in accepted and ("name", 0, 0, 0) not in accepted
+    even = {("name", a, b, c): 10 for a in (0, 1) for b in (0, 1) for c in (0, 1)}
+    assert personal_data.learn_votes(even) == {pattern for pattern in even if sum(pattern[1:]) >= 2}
+
+
 def test_voted_spans_and_masking(spark):
     texts = ["Please call my phone (212) 555-0187 today"] * 30 + ["Figures 12 345 6789 and 99 100 1000 grew", None]
     found = personal_data.find_personal_data(_docs(spark, texts))
