@@ -9,7 +9,9 @@ built.  The names match the operators they run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickpath.functions.timeutil import utc_date
 from clickpath.operators import attribution as A
 from clickpath.operators import clicks as C
 from clickpath.operators import journeys as J
@@ -17,11 +19,13 @@ from clickpath.operators import propensity as PR
 from clickpath.operators import quality as QL
 from clickpath.operators import reach as RE
 from clickpath.operators import reports as R
+from clickpath.operators import restatements as RS
 from clickpath.operators import retention as RT
 from clickpath.operators import rollup as RU
 from clickpath.operators import sequence as Q
 from clickpath.operators import session_metrics as SM
 from clickpath.operators import sessions as S
+from clickpath.operators import shared_id as SH
 from clickpath.operators import trends as TR
 from clickpath.plans import job as JOB
 from clickpath.plans import sql_reports as SQL
@@ -409,3 +413,15 @@ def reach_by_date_range(spark: SparkSession, data_dir: str, path: str | None = N
 def revenue_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of each campaign's daily revenue between changes of its level."""
     return TR.revenue_change_points(daily_campaign_revenue(spark, data_dir))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed revenue of each billing day as every later daily report gives it."""
+    events = app_events(spark, data_dir)
+    last = events.agg(F.max(utc_date(F.col("receivedAt"))))
+    return RS.revenue_restatements(C.prepare_clicks(events, keep=["receivedAt"]), ledger(spark, data_dir), last)
+
+
+def shared_id_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated confirmed revenue per campaign from purchases under the shared id of unknown users."""
+    return SH.shared_id_revenue(prepared(spark, data_dir), ledger(spark, data_dir))
