@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickpath.functions.timeutil import utc_date
 from clickpath.operators import attribution as A
 from clickpath.operators import clicks as C
+from clickpath.operators import forecast as FC
 from clickpath.operators import journeys as J
 from clickpath.operators import propensity as PR
 from clickpath.operators import quality as QL
@@ -425,3 +426,8 @@ def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_id_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated confirmed revenue per campaign from purchases under the shared id of unknown users."""
     return SH.shared_id_revenue(prepared(spark, data_dir), ledger(spark, data_dir))
+
+
+def campaign_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected confirmed revenue of each campaign in the four weeks from the cutoff."""
+    return FC.campaign_revenue_forecast(prepared(spark, data_dir), ledger(spark, data_dir))
