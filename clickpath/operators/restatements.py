@@ -6,35 +6,81 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions.money import as_money, to_double
-from clickpath.functions.timeutil import utc_date
+from clickpath.functions.timeutil import MICROS_PER_HOUR, utc_date
 from clickpath.operators.clicks import filter_confirmed, sessionizable
 from clickpath.operators.sessions import interval_matches
+from clickpath.operators.timeline import hour_bucket, is_marker
+from clickpath.schemas import APP_OPEN, PURCHASE
 
 _NEVER = "9999-12-31"
 
 
+def _reopened(rows: DataFrame) -> DataFrame:
+    """The days that brought news of each user, ``at``, and the part of the user's history that the news can change.
+
+    News from hour ``h`` on leaves alone the purchases before ``_from``, the last hour
+    ahead of ``h`` with a known marker: they already have a next marker.  Purchases from
+    ``_from`` on need the markers from ``_start`` on, the hour with markers before that.
+    ``_odd`` tells whether the number of known markers before ``_start`` is odd.
+    Days on which no known purchase is from ``_from`` or later are left out.
+    """
+    cells = rows.groupBy("userId", "_received", "_hour").agg(
+        F.count(F.when(is_marker(), 1)).alias("_n"), F.max(F.when(~is_marker(), F.col("_hour"))).alias("_bought")
+    )
+    news = cells.groupBy("userId", F.col("_received").alias("at")).agg(F.min("_hour").alias("_news"), F.max("_bought").alias("_bought"))
+    news = news.withColumn("_bought", F.max("_bought").over(Window.partitionBy("userId").orderBy("at"))).where("_bought IS NOT NULL")
+    known = cells.where("_n > 0").select(F.col("userId").alias("_user"), "_received", "_hour", "_n")
+    earlier = (F.col("userId") == F.col("_user")) & (F.col("_received") <= F.col("at")) & (F.col("_hour") < F.col("_news"))
+    hours = news.join(known, earlier, "left").groupBy("userId", "at", "_news", "_bought", "_hour").agg(F.sum("_n").alias("_n"))
+    latest_first = Window.partitionBy("userId", "at").orderBy(F.desc("_hour"))
+    hours = hours.withColumn("_place", F.row_number().over(latest_first))
+    found = hours.groupBy("userId", "at", "_bought").agg(
+        F.coalesce(F.max("_hour"), F.max("_news")).alias("_from"),
+        F.coalesce(F.min(F.when(F.col("_place") <= 2, F.col("_hour"))), F.max("_news")).alias("_start"),
+        (F.coalesce(F.sum(F.when(F.col("_place") > 2, F.col("_n"))), F.lit(0)) % 2 == 1).alias("_odd"),
+    )
+    return found.where("_bought >= _from").drop("_bought")
+
+
 def known_histories(clicks: DataFrame) -> DataFrame:
-    """What was known of each user on every day that brought something new.
+    """What was known of each user on every day that brought something new, as far as the news can matter.
 
-    ``clicks`` has ``receivedAt``.  Each such day has the user's events received up
-    to it, under a user id of its own: the day, the next such day and the user.
-    A user's events are copied once for each later day with news of that user.
+    ``clicks`` has ``receivedAt``.  Each such day has events under a user id of its own:
+    the day and the user.  The settled part of a history is left out; one marker
+    without an event id stands for it if it has an odd number of markers.  The event id of a
+    purchase is the next day that looks at this purchase again.
     """
-    rows = sessionizable(clicks).withColumn("_received", utc_date(F.col("receivedAt")))
-    latest_first = Window.partitionBy("userId").orderBy(F.desc("_received"))
-    days = rows.select("userId", "_received").distinct()
-    days = days.withColumn("_next", F.coalesce(F.lag("_received").over(latest_first), F.lit(_NEVER).cast("date")))
-    # One row for each pair of days, so that the events are joined by user and day and a busy user spreads out.
-    days = days.withColumn("_known", F.collect_list(F.struct(F.col("_received").alias("at"), "_next")).over(latest_first))
-    pairs = days.select("userId", "_received", F.explode("_known").alias("_known"))
-    name = F.concat_ws("|", F.col("_known.at").cast("string"), F.col("_known._next").cast("string"), F.col("userId"))
-    return rows.join(pairs, ["userId", "_received"]).withColumn("userId", name).drop("_received", "_known")
+    rows = sessionizable(clicks).where((F.col("eventType") != PURCHASE) | F.col("purchaseId").isNotNull())
+    rows = rows.select("userId", "eventId", "eventTime", "eventType", "purchaseId", utc_date(F.col("receivedAt")).alias("_received"))
+    rows = rows.withColumn("_hour", hour_bucket(F.col("eventTime")))
+    days = _reopened(rows)
+    # One row for each user and day of arrival, so that a busy user's events spread out.
+    latest_first = Window.partitionBy("userId").orderBy(F.desc("at"))
+    last_hours = rows.groupBy("userId", F.col("_received").alias("at")).agg(F.max("_hour").alias("_last"))
+    known = last_hours.join(days, ["userId", "at"], "left")
+    looks = F.when(F.col("_from").isNotNull(), F.struct("at", "_from", "_start"))
+    known = known.withColumn("_known", F.collect_list(looks).over(latest_first)).select(
+        "userId", F.col("at").alias("_received"), F.array_sort(F.filter("_known", lambda day: day["_start"] <= F.col("_last"))).alias("_known")
+    )
+    is_purchase = F.col("eventType") == PURCHASE
+    seen = F.filter("_known", lambda day: F.when(is_purchase, day["_from"]).otherwise(day["_start"]) <= F.col("_hour"))
+    copies = rows.join(known, ["userId", "_received"]).withColumn("_days", F.transform(seen, lambda day: day["at"]))
+    copies = copies.select("*", F.posexplode("_days").alias("_k", "at"))
+    until = F.coalesce(F.get("_days", F.col("_k") + 1), F.lit(_NEVER).cast("date")).cast("string")
+    copies = copies.withColumn("eventId", F.when(is_purchase, until).otherwise(F.col("eventId")))
+    settled = days.where("_odd").select(
+        "userId", "at", F.timestamp_micros(F.col("_start") * MICROS_PER_HOUR - 1).alias("eventTime"), F.lit(APP_OPEN).alias("eventType")
+    )
+    found = copies.select("userId", "at", "eventId", "eventTime", "eventType", "purchaseId").unionByName(settled, allowMissingColumns=True)
+    # Payloads only order repeated openings, which are alike here.
+    unused = {name: F.lit(None).cast("string") for name in ("attributes", "campaignId", "channelId")}
+    return found.withColumn("userId", F.concat_ws("|", F.col("at").cast("string"), "userId")).drop("at").withColumns(unused)
 
 
 def attribution_changes(clicks: DataFrame) -> DataFrame:
     """Days on which the number of sessions that hold a purchase changes: ``purchaseId, at, change``."""
-    found = interval_matches(known_histories(clicks)).where(F.col("purchaseId").isNotNull())
-    since, until = (F.substring("userId", start, 10).cast("date") for start in (1, 12))
+    found = interval_matches(known_histories(clicks))
+    since, until = F.substring("userId", 1, 10).cast("date"), F.col("eventId").cast("date")
     steps = F.inline(F.array(F.struct(since.alias("at"), F.lit(1).alias("change")), F.struct(until.alias("at"), F.lit(-1).alias("change"))))
     changes = found.select("purchaseId", steps).where(F.col("at") < F.lit(_NEVER).cast("date"))
     return changes.groupBy("purchaseId", "at").agg(F.sum("change").alias("change")).where("change != 0")

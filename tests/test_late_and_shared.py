@@ -66,6 +66,15 @@ def test_a_late_marker_takes_revenue_away(spark):
     assert RS.revenue_restatements(clicks.where(F.lit(False)), bills, last).count() == 0
 
 
+def test_settled_history_is_not_copied(spark):
+    """Forty days with a visit each, all received at once: a day looks back at two visits, not at all of them."""
+    rows = [event for k in range(40) for event in (
+        open_("ann", f"a{k}", k * DAY), buy("ann", f"b{k}", k * DAY + 60, f"o{k}"), close("ann", f"c{k}", k * DAY + 90))]
+    clicks = prepare_clicks(events_df(spark, rows), keep=["receivedAt"])
+    assert RS.known_histories(clicks).count() <= 4 * len(rows)
+    assert {(row["purchaseId"], row["change"]) for row in RS.attribution_changes(clicks).collect()} == {(f"o{k}", 1) for k in range(40)}
+
+
 def _shared_log(seed, within):
     rng = random.Random(seed)
     rows = [event for k in range(30) for event in (open_("ann", f"s{k}", 10_000 * k), close("ann", f"c{k}", 10_000 * k + rng.randint(0, within + 40)))]
