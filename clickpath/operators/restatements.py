@@ -13,6 +13,7 @@ from clickpath.operators.timeline import hour_bucket, is_marker
 from clickpath.schemas import APP_OPEN, PURCHASE
 
 _NEVER = "9999-12-31"
+_PAYLOAD = ("attributes", "campaignId", "channelId")
 
 
 def _reopened(rows: DataFrame) -> DataFrame:
@@ -42,16 +43,18 @@ def _reopened(rows: DataFrame) -> DataFrame:
     return found.where("_bought >= _from").drop("_bought")
 
 
-def known_histories(clicks: DataFrame) -> DataFrame:
+def known_histories(clicks: DataFrame, payload: bool = False) -> DataFrame:
     """What was known of each user on every day that brought something new, as far as the news can matter.
 
     ``clicks`` has ``receivedAt``.  Each such day has events under a user id of its own:
     the day and the user.  The settled part of a history is left out; one marker
     without an event id stands for it if it has an odd number of markers.  The event id of a
-    purchase is the next day that looks at this purchase again.
+    purchase is the next day that looks at this purchase again.  Campaigns and channels
+    are only kept with ``payload``.
     """
     rows = sessionizable(clicks).where((F.col("eventType") != PURCHASE) | F.col("purchaseId").isNotNull())
-    rows = rows.select("userId", "eventId", "eventTime", "eventType", "purchaseId", utc_date(F.col("receivedAt")).alias("_received"))
+    kept = ["eventId", "eventTime", "eventType", "purchaseId", *(_PAYLOAD if payload else ())]
+    rows = rows.select("userId", *kept, utc_date(F.col("receivedAt")).alias("_received"))
     rows = rows.withColumn("_hour", hour_bucket(F.col("eventTime")))
     days = _reopened(rows)
     # One row for each user and day of arrival, so that a busy user's events spread out.
@@ -71,17 +74,29 @@ def known_histories(clicks: DataFrame) -> DataFrame:
     settled = days.where("_odd").select(
         "userId", "at", F.timestamp_micros(F.col("_start") * MICROS_PER_HOUR - 1).alias("eventTime"), F.lit(APP_OPEN).alias("eventType")
     )
-    found = copies.select("userId", "at", "eventId", "eventTime", "eventType", "purchaseId").unionByName(settled, allowMissingColumns=True)
-    # Payloads only order repeated openings, which are alike here.
-    unused = {name: F.lit(None).cast("string") for name in ("attributes", "campaignId", "channelId")}
+    found = copies.select("userId", "at", *kept).unionByName(settled, allowMissingColumns=True)
+    # Without campaigns, repeated openings that payloads would put in order are alike.
+    unused = {name: F.lit(None).cast("string") for name in _PAYLOAD if not payload}
     return found.withColumn("userId", F.concat_ws("|", F.col("at").cast("string"), "userId")).drop("at").withColumns(unused)
 
 
+def dated_attributions(clicks: DataFrame, payload: bool = False) -> DataFrame:
+    """Every interval attribution that held on some day, from the day ``since`` to the one before ``until``.
+
+    Columns: ``userId, purchaseId, sessionId, campaignId, channelId, since, until``.  The
+    rows of one day ``d``, ``since <= d < until``, are the attributions of the events received until
+    its end.  Campaigns and channels are only known with ``payload``.
+    """
+    return interval_matches(known_histories(clicks, payload)).select(
+        F.expr("substring(userId, 12)").alias("userId"), "purchaseId", "sessionId", "campaignId", "channelId",
+        F.substring("userId", 1, 10).cast("date").alias("since"), F.col("eventId").cast("date").alias("until"),
+    )
+
+
 def attribution_changes(clicks: DataFrame) -> DataFrame:
     """Days on which the number of sessions that hold a purchase changes: ``purchaseId, at, change``."""
-    found = interval_matches(known_histories(clicks))
-    since, until = F.substring("userId", 1, 10).cast("date"), F.col("eventId").cast("date")
-    steps = F.inline(F.array(F.struct(since.alias("at"), F.lit(1).alias("change")), F.struct(until.alias("at"), F.lit(-1).alias("change"))))
+    found = dated_attributions(clicks)
+    steps = F.inline(F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("change")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("change"))))
     changes = found.select("purchaseId", steps).where(F.col("at") < F.lit(_NEVER).cast("date"))
     return changes.groupBy("purchaseId", "at").agg(F.sum("change").alias("change")).where("change != 0")
 
