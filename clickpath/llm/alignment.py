@@ -1,13 +1,13 @@
 """Tokens of two tokenizers aligned by the bytes they stand for.
 
 Both tokenizers cut the same bytes.  Where a token of each ends at the same byte,
-a group ends; most groups are one token against one.  The ends of both
-are compared at the current shift between the two lists, in stretches that
-double in length while they agree, so long one-to-one stretches cost a few
-comparisons.  At the first difference the irregular group is followed token by
-token to the next common end, which gives the new shift.
+a group ends; most groups are one token against one.  Many texts are aligned at once, joined
+as if they were one, since the end of a text is an end for both tokenizers.  The ends of each
+are marked in an array with a place for every byte, which tells at once whether
+the other tokenizer has the same end.
 
-Two tokens whose bytes overlap are linked.  How often two ids are linked in a
+Two tokens whose bytes overlap are linked: there is one link from each end, of either
+tokenizer, to the next.  How often two ids are linked in a
 whole corpus tells how well they correspond (:func:`with_link_counts`).
 """
 
@@ -16,12 +16,13 @@ from __future__ import annotations
 import base64
 import functools
 import os
-from collections.abc import Callable
-from itertools import accumulate
-from operator import add
+from collections.abc import Callable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
@@ -36,24 +37,24 @@ PAIRS_BROADCAST = 1_000_000
 
 _ALIGNED = "struct<n_a: long, n_b: long, n_groups: long, groups: string, links: array<struct<a: int, b: int, times: int>>>"
 _LINK = pa.struct({"a": pa.int32(), "b": pa.int32(), "times": pa.int32()})
+_BYTES_AT_ONCE = 1 << 19
+#: What follows an id: more ids of its side, the other side, the next group, or nothing.
+_MARKS = (",", "|", ";", "")
 
-#: Ids of a text, the bytes of each id, and how many they are.
-Encoder = tuple[Callable[[str], list[int]], list[bytes], list[int]]
 
+class Encoder(NamedTuple):
+    """A tokenizer: what gives the ids of a text, and the bytes of each id."""
 
-class _Written(dict):
-    """Ids as text with an ``end``, written once each; a vocabulary bounds the number."""
+    encode: Callable[[str], list[int]]
+    tokens: pa.Array
 
-    def __init__(self, end: str):
-        super().__init__()
-        self.end = end
 
-    def __missing__(self, i: int) -> str:
-        self[i] = text = f"{i}{self.end}"
-        return text
+class Tokens(NamedTuple):
+    """Ids of texts joined to one array, the byte at which each token ends, and where the ids of each text start, with the last end."""
 
-
-_LEFT, _PLAIN = _Written("|"), _Written("")
+    ids: np.ndarray
+    ends: np.ndarray
+    cuts: np.ndarray
 
 
 @functools.cache
@@ -65,7 +66,7 @@ def byte_level_encoder(path: str) -> Encoder:
     for token, rank in ranks.items():
         tokens[rank] = token
     known = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return known.encode_ordinary, tokens, [*map(len, tokens)]
+    return Encoder(known.encode_ordinary, pa.array(tokens, pa.binary()))
 
 
 @functools.cache
@@ -77,63 +78,97 @@ def piece_encoder(path: str) -> Encoder:
         name = model.id_to_piece(i)
         return bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace("▁", " ").encode()
 
-    tokens = [piece(i) for i in range(len(model))]
-    return functools.partial(model.encode, num_threads=1), tokens, [*map(len, tokens)]
+    return Encoder(functools.partial(model.encode, num_threads=1), pa.array([*map(piece, range(len(model)))], pa.binary()))
+
+
+@functools.cache
+def _written(size: int) -> pa.Array:
+    """The ids below ``size`` as text, each with every mark."""
+    return pa.array([f"{i}{mark}" for i in range(size) for mark in _MARKS])
+
+
+def _taken(values: pa.Array, at: np.ndarray) -> tuple[np.ndarray, pa.Buffer]:
+    """Where each of the taken values starts and the last ends, and their bytes in one piece."""
+    _, starts, data = values.take(pa.array(at)).buffers()
+    return np.frombuffer(starts, np.int32, len(at) + 1) if len(at) else np.zeros(1, np.int32), data or pa.py_buffer(b"")
+
 
+def _before(counts: np.ndarray | list[int]) -> np.ndarray:
+    """The sum of the counts before each one, and of all."""
+    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
-def run_length(a: list[int], i: int, b: list[int], j: int) -> int:
-    """How many values of ``a`` from ``i`` on equal those of ``b`` from ``j`` on, one by one."""
-    n, step = 0, 1
-    most = min(len(a) - i, len(b) - j)
-    while n < most and a[i + n : i + n + step] == b[j + n : j + n + step]:
-        n, step = n + step, 2 * step
-    while step > 1:
-        step //= 2
-        if n < most and a[i + n : i + n + step] == b[j + n : j + n + step]:
-            n += step
-    return min(n, most)
+
+def _parts(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in lists of about ``_BYTES_AT_ONCE`` bytes; null is an empty text."""
+    through = np.cumsum(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
+    _, starts = np.unique(through // _BYTES_AT_ONCE, return_index=True)
+    for start, stop in zip([0, *starts[1:]], [*starts[1:], len(texts)], strict=True):
+        yield [text or "" for text in texts[start:stop].to_pylist()]
+
+
+def tokens(texts: list[str], one: Encoder, other: Encoder) -> tuple[Tokens, Tokens]:
+    """Tokens of the texts by both encoders; a text has none if either doesn't keep its bytes.
+
+    The first encoder reads each text after a space, the second adds one itself.
+    """
+    spaced = [" " + text for text in texts]
+    kept = np.array([*map(bool, texts)], bool)
+    sides = []
+    for encoder, given in ((one, spaced), (other, texts)):
+        found = [*map(encoder.encode, given)]
+        counts = np.array([*map(len, found)], np.int64)
+        ids = np.fromiter(chain.from_iterable(found), np.int32, counts.sum())
+        starts, data = _taken(encoder.tokens, ids)
+        cuts, data = starts[_before(counts)].tolist(), data.to_pybytes()
+        kept &= [data[a:b] == text.encode() for a, b, text in zip(cuts, cuts[1:], spaced, strict=False)]
+        sides.append((ids, np.diff(starts), counts))
+    one_side, other_side = [
+        Tokens(ids[held := np.repeat(kept, counts)], np.cumsum(sizes[held], dtype=np.int64), _before(counts * kept)) for ids, sizes, counts in sides
+    ]
+    return one_side, other_side
+
+
+def align_texts(a: Tokens, b: Tokens) -> pa.StructArray:
+    """A row for each text, as :func:`aligned` describes it."""
+    texts = len(a.cuts) - 1
+    size = 1 << int(max(a.ids.max(initial=0), b.ids.max(initial=0))).bit_length()
+    at_a, at_b = np.zeros((2, a.ends.max(initial=0) + 1), bool)
+    at_a[a.ends] = at_b[b.ends] = True
+    last_a, last_b = at_b[a.ends], at_a[b.ends]  # of their group
+    groups_a, groups_b = _before(last_a), _before(last_b)
+    n_groups = np.diff(groups_a[a.cuts])
+
+    # Of each group, the ids of the first side are written before those of the second.
+    marked = np.empty(len(a.ids) + len(b.ids), np.int32)
+    behind_a, behind_b = np.flatnonzero(last_a) + 1, np.concatenate([[0], np.flatnonzero(last_b) + 1])
+    marked[np.arange(len(a.ids)) + behind_b[groups_a[:-1]]] = len(_MARKS) * a.ids + last_a
+    marked[np.arange(len(b.ids)) + behind_a[groups_b[:-1]]] = len(_MARKS) * b.ids + 2 * last_b
+    cuts = a.cuts + b.cuts
+    marked[cuts[cuts > 0] - 1] |= 3  # nothing follows the last id of a text
+    starts, written = _taken(_written(size), marked)
+    groups = pa.StringArray.from_buffers(texts, pa.py_buffer(starts[cuts]), written)
+
+    ends = np.flatnonzero(at_a | at_b)
+    left, right = (side.ids[np.cumsum(at[ends]) - at[ends]] for side, at in ((a, at_a), (b, at_b)))
+    text = np.repeat(np.arange(texts), np.diff(cuts) - n_groups)
+    shape = (texts + 1, size, size)
+    codes, times = np.unique(np.ravel_multi_index((text, left, right), shape), return_counts=True)
+    text, *pairs = np.unravel_index(codes, shape)
+    flat = pa.StructArray.from_arrays([pa.array(column.astype(np.int32)) for column in (*pairs, times)], fields=[*_LINK])
+    links = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(texts + 1)).astype(np.int32)), flat)
+    counts = [pa.array(n) for n in (np.diff(a.cuts), np.diff(b.cuts), n_groups)]
+    return pa.StructArray.from_arrays([*counts, groups, links], ["n_a", "n_b", "n_groups", "groups", "links"])
 
 
 def align(a: list[int], ends_a: list[int], b: list[int], ends_b: list[int]) -> tuple[list[str], list[int], list[int]]:
-    """Groups of two lists of ids that end at the same byte, and the linked ids of each list.
+    """Groups of the ids of one text that end at the same byte, and the linked ids of each list.
 
     A group is written as ``a1,a2|b1``.
     """
-    groups: list[str] = []
-    left: list[int] = []
-    right: list[int] = []
-    i = j = 0
-    while i < len(a):
-        if n := run_length(ends_a, i, ends_b, j):
-            one, other = a[i : i + n], b[j : j + n]
-            left += one
-            right += other
-            groups += map(add, map(_LEFT.__getitem__, one), map(_PLAIN.__getitem__, other))
-            i, j = i + n, j + n
-            if i == len(a):
-                break
-        first, second, end, stop = i, j, 0, -1
-        while end != stop:
-            left.append(a[i])
-            right.append(b[j])
-            end, stop = ends_a[i], ends_b[j]
-            i += end <= stop
-            j += stop <= end
-        groups.append(",".join(map(_PLAIN.__getitem__, a[first:i])) + "|" + ",".join(map(_PLAIN.__getitem__, b[second:j])))
-    return groups, left, right
-
-
-def tokens(text: str, one: Encoder, other: Encoder) -> tuple[list[int], list[int], list[int], list[int]]:
-    """Ids and ends in bytes by both encoders; none if either doesn't keep the bytes of the text.
-
-    The first encoder reads the text after a space, the second adds one itself.
-    """
-    spaced = " " + text
-    (encode_a, bytes_a, sizes_a), (encode_b, bytes_b, sizes_b) = one, other
-    a, b = encode_a(spaced), encode_b(text)
-    if not text or not b"".join(map(bytes_a.__getitem__, a)) == b"".join(map(bytes_b.__getitem__, b)) == spaced.encode():
-        return [], [], [], []
-    return a, [*accumulate(map(sizes_a.__getitem__, a))], b, [*accumulate(map(sizes_b.__getitem__, b))]
+    sides = [Tokens(np.array(ids, np.int32), np.array(ends, np.int64), np.array([0, len(ids)])) for ids, ends in ((a, ends_a), (b, ends_b))]
+    found = align_texts(*sides)[0].as_py()
+    left, right = [[link[side] for link in found["links"] for _ in range(link["times"])] for side in ("a", "b")]
+    return found["groups"].split(";") if a else [], left, right
 
 
 def aligned(text: Column, byte_level: str, pieces: str) -> Column:
@@ -147,22 +182,10 @@ def aligned(text: Column, byte_level: str, pieces: str) -> Column:
     """
 
     @F.arrow_udf(_ALIGNED)
-    def aligned_tokens(texts: pa.Array) -> pa.Array:
+    def aligned_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoders = byte_level_encoder(byte_level), piece_encoder(pieces)
-        sizes, written, links = [], [], []
-        for text in texts:
-            a, ends_a, b, ends_b = tokens(text.as_py() or "", *encoders)
-            groups, left, right = align(a, ends_a, b, ends_b)
-            codes, times = np.unique(np.array(left, np.int64) << 32 | np.array(right, np.int64), return_counts=True)
-            sizes.append((len(a), len(b), len(groups), len(codes)))
-            written.append(";".join(groups))
-            links.append([column.astype(np.int32) for column in (codes >> 32, codes & 0xFFFFFFFF, times)])
-        n = np.array(sizes, np.int64).reshape(-1, 4)
-        ends = np.concatenate([[0], np.cumsum(n[:, 3])]).astype(np.int32)
-        flat = [pa.array(np.concatenate(column)) for column in zip(*links, strict=True)] or [pa.array([], pa.int32())] * 3
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(flat, fields=[*_LINK]))
-        columns = [pa.array(n[:, 0]), pa.array(n[:, 1]), pa.array(n[:, 2]), pa.array(written, pa.string()), lists]
-        return pa.StructArray.from_arrays(columns, ["n_a", "n_b", "n_groups", "groups", "links"])
+        for part in chain.from_iterable(map(_parts, batches)):
+            yield align_texts(*tokens(part, *encoders))  # one at a time, as the rows are several times as long as the texts
 
     return aligned_tokens(text)
 
